@@ -46,11 +46,10 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
 def rows_at_max(df: DataFrame, measure: str) -> DataFrame:
     """Every row whose ``measure`` equals the column's maximum (all tied rows).
 
-    The maximum comes from a one-row global aggregate that is cross-joined as a
-    scalar, so the frame is only scanned once more by the aggregate.
+    The maximum is an uncorrelated scalar subquery over the same frame, so
+    the frame is only scanned once more by a one-row aggregate.
     """
-    top = df.agg(F.max(measure).alias("_top"))
-    return df.join(F.broadcast(top), F.col(measure) == F.col("_top")).drop("_top")
+    return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())
 
 
 def spread_null_key(key: Column, salt: Column) -> Column:

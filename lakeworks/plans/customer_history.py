@@ -71,10 +71,9 @@ def customer_history_scd2(snapshots: DataFrame) -> DataFrame:
 def customers_dropped_from_latest(snapshots: DataFrame) -> DataFrame:
     """Clients without a kept row in the newest snapshot, with the last snapshot that had them."""
     kept = retail.customers_cleaned(snapshots)
-    latest = kept.agg(F.max("snapshot_date").alias("_latest"))
+    latest = kept.agg(F.max("snapshot_date")).scalar()
     last_seen = kept.groupBy("client_id").agg(F.max("snapshot_date").alias("last_seen"))
-    return (last_seen.crossJoin(F.broadcast(latest))
-            .where(F.col("last_seen") < F.col("_latest")).select("client_id", "last_seen"))
+    return last_seen.where(F.col("last_seen") < latest)
 
 
 def new_customers_per_snapshot(snapshots: DataFrame) -> DataFrame:

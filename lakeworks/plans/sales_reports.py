@@ -197,11 +197,9 @@ def customer_segments(sales: DataFrame, reference_day=None) -> DataFrame:
     per_client = sales.groupBy("client_id").agg(
         F.max("purchase_date").alias("last_purchase"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("monetary"))
-    if reference_day is None:
-        ref_day = per_client.agg(F.max("last_purchase").alias("_ref"))
-        per_client = per_client.crossJoin(F.broadcast(ref_day))
-    else:
-        per_client = per_client.withColumn("_ref", F.lit(reference_day))
+    ref = (per_client.agg(F.max("last_purchase")).scalar() if reference_day is None
+           else F.lit(reference_day))
+    per_client = per_client.withColumn("_ref", ref)
     per_client = per_client.withColumn("recency_days", F.datediff("_ref", "last_purchase")).drop("_ref")
     qs = [0.2, 0.4, 0.6, 0.8]
     cuts = per_client.agg(
@@ -210,10 +208,10 @@ def customer_segments(sales: DataFrame, reference_day=None) -> DataFrame:
         F.percentile_approx("monetary", qs, 1000).alias("m_cut"))
 
     def score(col: str, cut: str, lower_is_better: bool) -> F.Column:
-        above = F.size(F.filter(F.col(cut), lambda c: F.col(col) > c))
+        above = F.size(F.filter(cuts.select(cut).scalar(), lambda c: F.col(col) > c))
         return (F.lit(5) - above) if lower_is_better else (above + F.lit(1))
 
-    scored = per_client.crossJoin(F.broadcast(cuts)).select(
+    scored = per_client.select(
         "client_id", "recency_days", "frequency", "monetary",
         score("recency_days", "r_cut", True).alias("r_score"),
         score("frequency", "f_cut", False).alias("f_score"),
