@@ -208,7 +208,7 @@ def customer_segments(sales: DataFrame, reference_day=None) -> DataFrame:
         F.percentile_approx("monetary", qs, 1000).alias("m_cut"))
 
     def score(col: str, cut: str, lower_is_better: bool) -> F.Column:
-        above = F.size(F.filter(cuts.select(cut).scalar(), lambda c: F.col(col) > c))
+        above = sum((F.col(col) > cuts.select(F.col(cut)[i]).scalar()).cast("int") for i in range(len(qs)))
         return (F.lit(5) - above) if lower_is_better else (above + F.lit(1))
 
     scored = per_client.select(
