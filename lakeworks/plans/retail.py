@@ -227,9 +227,10 @@ def profiles_raw_to_silver_job(spark: SparkSession, root: str, out: str | None =
 
 
 def gold_profiles_enriched_job(spark: SparkSession, root: str,
-                               table: str = "gold.user_profiles_enriched") -> DataFrame:
+                               table: str = "gold.user_profiles_enriched",
+                               location: str | None = None) -> DataFrame:
     """Drop and rebuild the gold table from silver customers and profiles, and return it."""
-    rebuild_table(gold_from(spark, root), table)
+    rebuild_table(gold_from(spark, root), table, location or run_dir(spark, "gold_profiles_enriched"))
     return spark.table(table)
 
 

@@ -37,14 +37,21 @@ def write_day_partitioned(df: DataFrame, path: str, key: str, copy_column: str |
     return path
 
 
-def rebuild_table(df: DataFrame, name: str) -> str:
-    """Drop and recreate the catalog table ``name`` from ``df`` (a full rebuild)."""
+def rebuild_table(df: DataFrame, name: str, location: str | None = None) -> str:
+    """Drop and recreate the catalog table ``name`` from ``df`` (a full rebuild).
+
+    With ``location`` the table's files live there (shared storage) and the
+    overwrite replaces them; otherwise they go to the catalog's warehouse.
+    """
     spark = df.sparkSession
     schema = name.split(".")[0] if "." in name else None
     if schema:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
     return name
 
 
