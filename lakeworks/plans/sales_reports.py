@@ -32,6 +32,11 @@ def sales_daily_summary(sales: DataFrame) -> DataFrame:
     per_client = sales.groupBy("purchase_date", "client_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"),
         F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced"))
+    return daily_summary_from_pairs(per_client)
+
+
+def daily_summary_from_pairs(per_client: DataFrame) -> DataFrame:
+    """Day totals from per (purchase_date, client_id) totals ``n``, ``spent`` and ``unpriced``."""
     return per_client.groupBy("purchase_date").agg(
         F.sum("n").cast("bigint").alias("purchases"),
         F.count(F.lit(1)).alias("buyers"),
