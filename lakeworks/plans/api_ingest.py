@@ -228,3 +228,23 @@ def sales_api_to_avro_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["RECORD_COLUMNS", "ingest_sales_api", "resume_ingest", "stage_sales_avro", "sales_api_to_avro"]
+
+
+def sales_api_fetch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every captured shop-day through the paged-API client, replaying the captured responses.
+
+    One fetch per shop (the API serves one shop), each date its own task;
+    dates the client rejects are reported in ``error`` instead of failing the
+    whole run. Replay needs no real token, so a fixed placeholder is passed.
+    """
+    from lakeworks.sources.sales_api import ReplayTransport, fetch_sales
+
+    pages = _pages(spark, root)
+    path = f"{root.rstrip('/')}/api_sale_pages.parquet"
+    out = None
+    for shop in sorted(r[0] for r in pages.select("shop_id").distinct().collect()):
+        dates = sorted(r[0] for r in pages.where(F.col("shop_id") == shop).select("batch_date").distinct().collect())
+        got = fetch_sales(spark, dates, ReplayTransport(path, shop), token="replay",
+                          report_errors=True).select(F.lit(shop).cast("bigint").alias("shop_id"), "*")
+        out = got if out is None else out.unionByName(got)
+    return out
