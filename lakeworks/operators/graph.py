@@ -101,42 +101,51 @@ def bfs_hops(nodes: DataFrame, members: DataFrame, source, node: str = "actor_id
     return visited.select(node, F.col("hops").cast("int").alias("hops"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 200, node: str = "actor_id") -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+             max_rounds: int = 500, node: str = "actor_id") -> DataFrame:
     """PageRank on an undirected, unweighted graph; dangling nodes spread evenly.
 
     ``edges`` holds each undirected edge once as (actor_a, actor_b). The rank
     of a node with no edge is redistributed over all N nodes every round, so
-    ranks always sum to 1. Iterates until the total absolute change is below
-    ``tol``.
+    ranks always sum to 1. Iterates until no node's rank changes by more than
+    ``tol`` relative to itself; the remaining error of every node is then below
+    ``tol * damping / (1 - damping)`` relative, whatever the number of nodes.
+
+    The edge list and the rank table are hash-partitioned the same way on the
+    source node and kept so, so each round shuffles only the per-destination
+    contributions; one small aggregate per round gives both the convergence
+    test and the next round's dangling mass.
     """
+    spark = nodes.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = nodes.select(F.col(node).alias("v")).distinct()
-    both = (edges.select(F.col("actor_a").alias("src"), F.col("actor_b").alias("dst"))
-            .unionByName(edges.select(F.col("actor_b").alias("src"), F.col("actor_a").alias("dst"))))
-    deg = both.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    n = v.agg(F.count(F.lit(1)).cast("double")).scalar()
-    state = (v.join(deg.withColumnRenamed("src", "v"), "v", "left")
-             .select("v", F.coalesce("deg", F.lit(0)).alias("deg"), n.alias("n"))
-             .withColumn("rank", F.lit(1.0) / F.col("n")))
-    state = _cut(state, 0)
-    out_edges = both.select(F.col("src").alias("v"), "dst")
-    previous = None
+    both = (edges.select(F.col("actor_a").alias("v"), F.col("actor_b").alias("dst"))
+            .unionByName(edges.select(F.col("actor_b").alias("v"), F.col("actor_a").alias("dst"))))
+    out_edges = both.repartition(parts, "v").cache()
+    deg = out_edges.groupBy("v").agg(F.count(F.lit(1)).alias("deg"))
+    n = float(v.count())
+    state = (v.join(deg, "v", "left").select("v", F.coalesce("deg", F.lit(0)).alias("deg"),
+                                             F.lit(1.0 / n).alias("rank"))
+             .repartition(parts, "v"))
+    state = _cut(state, 0).cache()
+    held = state
+    dangling = state.agg(F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
     for round_no in range(1, max_rounds + 1):
         share = state.where(F.col("deg") > 0).select("v", (F.col("rank") / F.col("deg")).alias("share"))
         incoming = (out_edges.join(share, "v").groupBy("dst").agg(F.sum("share").alias("inc"))
                     .withColumnRenamed("dst", "v"))
-        dangling = state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        base = (1 - damping) / n + damping * dangling / n
         new = (state.join(incoming, "v", "left")
-               .select("v", "deg", "n", "rank",
-                       ((1 - damping) / F.col("n")
-                        + damping * (F.coalesce("inc", F.lit(0.0)) + dangling / F.col("n")))
-                       .alias("new_rank")))
+               .select("v", "deg", F.col("rank").alias("old"),
+                       (F.lit(base) + damping * F.coalesce("inc", F.lit(0.0))).alias("rank")))
         new = _cut(new, round_no).cache()
-        delta = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank")))).first()[0] or 0.0
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        state = new.select("v", "deg", "n", F.col("new_rank").alias("rank"))
-        if delta < tol:
+        delta, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0))).first()
+        held.unpersist()
+        held = new
+        state = new.select("v", "deg", "rank")
+        if (delta or 0.0) < tol:
             break
+    out_edges.unpersist()
     return state.select(F.col("v").alias(node), "rank")

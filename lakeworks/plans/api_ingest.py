@@ -47,7 +47,9 @@ def ingest_sales_api(pages: DataFrame, out: str, days=None) -> DataFrame:
     days_df = _days_frame(spark, days)
     shared_dir(spark)
     verdicts, records = api_pages.ingest(pages, days_df)
-    verdicts = verdicts.checkpoint(eager=True)
+    cached = verdicts.persist()
+    verdicts = cached.checkpoint(eager=True)
+    cached.unpersist()
     landing.land_days(records, verdicts, out)
     return verdicts
 
@@ -80,15 +82,15 @@ def stage_days(spark: SparkSession, landing_root: str, days: DataFrame | None =
     files = landing.read_landing(spark, landing_root)
     if days is not None:
         files = files.join(days, DAY, "left_semi")
-    files = files.select(
-        *DAY, "file", "file_name",
-        F.expr("try_variant_get(try_parse_json(text), '$', 'array<variant>')").alias("_items"))
-    per_file = files.select(*DAY, "file", "file_name", (F.col("_items").isNull()).alias("_bad_file"),
-                            api_pages.variant_records("_items").alias("_recs"))
+    length = F.json_array_length("text")
+    per_file = files.select(*DAY, "file", "file_name", length.isNull().alias("_bad_file"),
+                            F.coalesce(length, F.lit(0)).alias("_len"),
+                            api_pages.parse_sales(F.col("text")).alias("_recs"))
     empty = landing.empty_files(spark, landing_root)
     if days is not None:
         empty = empty.join(days, DAY, "left_semi")
     per_file = per_file.unionByName(empty.select(*DAY, "file", "file_name", F.lit(True).alias("_bad_file"),
+                                                 F.lit(0).alias("_len"),
                                                  F.lit(None).cast(per_file.schema["_recs"].dataType)
                                                  .alias("_recs")))
     dir_date = F.regexp_extract(F.col("_first"), _SALES_FILE, 1)
@@ -107,7 +109,11 @@ def stage_days(spark: SparkSession, landing_root: str, days: DataFrame | None =
     invalid = (F.col("r").isNull() | F.col("r.client").isNull() | F.col("r.purchase_date").isNull()
                | F.col("r.product").isNull() | F.col("r.price").isNull()
                | (F.col("r.purchase_date") != F.col("stage_date")))
-    bad_recs = recs.where(invalid).groupBy(*DAY).agg(F.count(F.lit(1)).alias("bad_records"))
+    # A valid array whose elements are not all objects parses to NULL: all its records are bad.
+    unreadable = (per_file.where(~F.col("_bad_file") & F.col("_recs").isNull() & (F.col("_len") > 0))
+                  .select(*DAY, F.col("_len").cast("bigint").alias("n")))
+    bad_recs = (recs.where(invalid).select(*DAY, F.lit(1).cast("bigint").alias("n")).unionByName(unreadable)
+                .groupBy(*DAY).agg(F.sum("n").alias("bad_records")))
     counts = recs.groupBy(*DAY).agg(F.count(F.lit(1)).alias("records"))
     verdicts = (all_days.join(per_day.select(*DAY, "bad_file"), DAY, "left")
                 .join(bad_recs, DAY, "left").join(counts, DAY, "left")
@@ -135,7 +141,9 @@ def stage_sales_avro(spark: SparkSession, landing_root: str, stage_root: str, da
     _require(stage_root, "an output path")
     shared_dir(spark)
     good, verdicts, _ = stage_days(spark, landing_root, _days_frame(spark, days))
-    verdicts = verdicts.checkpoint(eager=True)
+    cached = verdicts.persist()
+    verdicts = cached.checkpoint(eager=True)
+    cached.unpersist()
     landing.write_avro_days(good, stage_root)
     # Days that pass with no records: their number is bounded by the number of
     # landed days, and each needs only an empty file.

@@ -8,10 +8,10 @@ other JSON shape, or a page number never captured before the end fails the day.
 A day that ends cleanly still fails when a record's ``purchase_date`` is missing
 or differs from the batch date.
 
-The plan keeps the bodies where they are: each body is parsed once (Spark's
-VARIANT parser) into a small classification row, the verdicts are computed over
-those small rows, and the records of passing pages are exploded from the parsed
-bodies joined to the (small) list of chosen pages.
+The plan keeps the bodies where they are: each body is classified and parsed
+where it is read, the verdicts are computed over small body-less rows, and the
+records of passing pages are exploded from the parsed bodies joined to the
+(small) list of chosen pages.
 """
 
 from __future__ import annotations
@@ -23,63 +23,58 @@ DAY = ["shop_id", "batch_date"]
 RECORD_FIELDS = ["client", "purchase_date", "product", "price"]
 RECORD_COLUMNS = DAY + RECORD_FIELDS
 
-# Integer JSON numbers parse to these VARIANT types; anything else is not an integer price.
-_INTEGER_VARIANTS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
+# The sale record as read from JSON: non-integer prices read as NULL.
+SALE_ARRAY = "array<struct<client:string,purchase_date:string,product:string,price:int>>"
+SALE_ENVELOPE = f"struct<data:{SALE_ARRAY}>"
 
 
-def variant_records(items: str) -> Column:
-    """``array<variant>`` of sale objects → array of (client, purchase_date, product, price).
+def parse_sales(text: Column, envelope: bool = False) -> Column:
+    """Sale records of a JSON array (or of an object's ``data`` array) with the codegen'd JSON reader.
 
-    Missing or null fields give NULL; a non-integer price gives NULL; an element
-    that is not an object gives a NULL record (which callers treat as a bad shape).
+    Missing fields give NULL and extra keys are ignored; an array holding a
+    non-object element parses to NULL as a whole (callers treat that as a bad
+    shape or bad records).
     """
-    return F.expr(f"""transform({items}, e ->
-        CASE WHEN try_variant_get(e, '$', 'map<string,variant>') IS NULL THEN NULL ELSE named_struct(
-          'client', try_variant_get(e, '$.client', 'string'),
-          'purchase_date', try_variant_get(e, '$.purchase_date', 'string'),
-          'product', try_variant_get(e, '$.product', 'string'),
-          'price', CASE WHEN schema_of_variant(variant_get(e, '$.price')) IN {_INTEGER_VARIANTS}
-                        THEN try_variant_get(e, '$.price', 'int') END) END)""")
+    if envelope:
+        return F.from_json(text, SALE_ENVELOPE)["data"]
+    return F.from_json(text, SALE_ARRAY)
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct response with ``kind`` and the parsed ``records``.
 
     ``kind`` is ``end``, ``records``, ``status``, ``json`` or ``shape``.
-    Identical captured copies (same ``response_id``) count once.
+    Identical captured copies (same ``response_id``) count once. Shapes are
+    told apart with the cheap JSON functions (array length, object keys, the
+    ``data`` member); the full VARIANT parser only runs to tell invalid JSON
+    from another JSON value, and records are read by the JSON reader.
     """
-    parsed = pages.dropDuplicates(["response_id"]).select(
-        *DAY, "page", "status", "response_id", "fetched_at",
-        F.expr("try_parse_json(body)").alias("_v"))
-    parsed = parsed.select(
-        "*",
-        F.expr("try_variant_get(_v, '$', 'array<variant>')").alias("_arr"),
-        F.expr("try_variant_get(_v, '$', 'map<string,variant>')").alias("_obj"),
-    ).select(
-        "*",
-        F.expr("try_variant_get(_obj['data'], '$', 'array<variant>')").alias("_darr"),
-        F.expr("_obj IS NOT NULL AND map_contains_key(_obj, 'data') AND is_variant_null(_obj['data'])")
-        .alias("_dnull"),
-    )
-    items = F.coalesce(F.col("_arr"), F.col("_darr"))
-    parsed = parsed.withColumn("_items", items)
-    recs = variant_records("_items")
-    bad_shape = F.exists(recs, lambda r: r.isNull())
+    body = F.col("body")
+    arr_len = F.json_array_length(body)
+    keys = F.json_object_keys(body)
+    data = F.get_json_object(body, "$.data")
+    has_data = F.array_contains(keys, "data")
+    data_len = F.json_array_length(data)
+    recs = (F.when(arr_len.isNotNull(), parse_sales(body))
+            .otherwise(parse_sales(body, envelope=True)))
+    valid_json = F.expr("try_parse_json(body)").isNotNull()
     kind = (F.when(F.col("status").isin(204, 404), "end")
             .when(F.col("status") != 200, "status")
-            .when(F.col("_v").isNull(), "json")
-            .when(F.col("_arr").isNotNull(),
-                  F.when(F.size("_arr") == 0, "end").when(bad_shape, "shape").otherwise("records"))
-            .when(F.col("_obj").isNotNull(),
-                  F.when(F.size("_obj") == 0, "end")
-                  .when(~F.expr("map_contains_key(_obj, 'data')"), "shape")
-                  .when(F.col("_dnull"), "end")
-                  .when(F.col("_darr").isNull(), "shape")
-                  .when(F.size("_darr") == 0, "end")
-                  .when(bad_shape, "shape").otherwise("records"))
+            .when(arr_len.isNotNull(),
+                  F.when(arr_len == 0, "end").when(F.col("_recs").isNull(), "shape").otherwise("records"))
+            .when(keys.isNotNull(),
+                  F.when(F.size(keys) == 0, "end")
+                  .when(~has_data, "shape")
+                  .when(data.isNull(), "end")
+                  .when(data_len.isNull(), "shape")
+                  .when(data_len == 0, "end")
+                  .when(F.col("_recs").isNull(), "shape").otherwise("records"))
+            .when(body.isNull() | ~valid_json, "json")
             .otherwise("shape"))
+    parsed = (pages.dropDuplicates(["response_id"])
+              .select(*DAY, "page", "status", "response_id", "fetched_at", "body", recs.alias("_recs")))
     return parsed.select(*DAY, "page", "status", "response_id", "fetched_at", kind.alias("kind"),
-                         F.when(kind == "records", recs).alias("records"))
+                         F.when(kind == "records", F.col("_recs")).alias("records"))
 
 
 def _bad_dates(records: Column, batch_date: Column) -> Column:

@@ -1,9 +1,10 @@
 """JSON landing area for API sale days, and Avro staging.
 
 Layout: ``<root>/shop_id=<id>/batch_date=<yyyy-MM-dd>/<name>.json``; every file
-is one JSON array of sale objects. A day is landed as one file per API page
-(a page is the API's own bounded chunk, so no task ever holds more than a page
-per file), or as a single ``[]`` file when the day has no records. Days are
+is one JSON array of sale objects. A day is landed as one file per run of
+``PAGES_PER_FILE`` consecutive API pages (a page is the API's own bounded
+chunk, so a file, and the task building it, never holds more than that many
+pages), or as a single ``[]`` file when the day has no records. Days are
 written with dynamic partition overwrite: a landed day's directory is replaced
 as a whole and days not in the write keep their files. After the files are in
 place, the days are appended to a ``_landed`` manifest; a day counts as
@@ -18,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.sources.api_pages import DAY, RECORD_FIELDS, variant_records
+from lakeworks.sources.api_pages import DAY, RECORD_FIELDS, parse_sales
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 # The staged sale record: namespace sales.etl, record Sale, four non-null fields.
@@ -32,6 +33,7 @@ SALE_AVRO_SCHEMA = """{
   ]
 }"""
 MANIFEST = "_landed"
+PAGES_PER_FILE = 64
 _DAY_PATH = r"shop_id=([^/]+)/batch_date=([^/]+)/[^/]*$"
 
 
@@ -50,15 +52,16 @@ def _glob(spark: SparkSession, pattern: str) -> list:
 def land_days(records: DataFrame, verdicts: DataFrame, root: str) -> DataFrame:
     """Land every passing day of ``verdicts`` under ``root``; return the landed days.
 
-    ``records`` carries ``page`` and ``pos`` so each page becomes one JSON array
-    in its original order. Failed days are not written, so their earlier output
+    ``records`` carries ``page`` and ``pos`` so each file's JSON array keeps
+    the records in their original page order. Failed days are not written, so their earlier output
     stays intact.
     """
     spark = records.sparkSession
     passing = verdicts.where("passed").select(*DAY, "records")
     rec = F.struct(*[F.col(f) for f in RECORD_FIELDS])
-    arrays = (records.groupBy(*DAY, "page")
-              .agg(F.sort_array(F.collect_list(F.struct("pos", rec.alias("r")))).alias("_rs"))
+    chunk = F.floor((F.col("page") - 1) / PAGES_PER_FILE)
+    arrays = (records.groupBy(*DAY, chunk.alias("_chunk"))
+              .agg(F.sort_array(F.collect_list(F.struct("page", "pos", rec.alias("r")))).alias("_rs"))
               .select(*DAY, F.to_json(F.transform("_rs", lambda x: x["r"])).alias("value")))
     empty = passing.where(F.col("records") == 0).select(*DAY, F.lit("[]").alias("value"))
     files = arrays.unionByName(empty)
@@ -136,9 +139,8 @@ def empty_files(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_records(spark: SparkSession, root: str) -> DataFrame:
     """All records of the landing area, as (shop_id, batch_date, client, purchase_date, product, price)."""
-    files = read_landing(spark, root).select(
-        *DAY, F.expr("try_variant_get(try_parse_json(text), '$', 'array<variant>')").alias("_items"))
-    recs = files.select(*DAY, F.explode(variant_records("_items")).alias("r"))
+    files = read_landing(spark, root).select(*DAY, parse_sales(F.col("text")).alias("_recs"))
+    recs = files.select(*DAY, F.explode("_recs").alias("r"))
     return recs.select(*DAY, *[F.col("r")[f].alias(f) for f in RECORD_FIELDS])
 
 
