@@ -161,10 +161,12 @@ def failures_report(verdicts: DataFrame) -> DataFrame:
 
 def daily_totals(verdicts: DataFrame, records: DataFrame) -> DataFrame:
     """Per landed day: records, distinct clients, revenue and records without a price."""
-    per_day = records.groupBy(*DAY).agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("client").alias("clients"),
-        F.sum("price").cast("bigint").alias("revenue"),
-        F.count(F.when(F.col("price").isNull(), 1)).alias("missing_price"))
+    per_client = records.groupBy(*DAY, "client").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"),
+        F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced"))
+    per_day = per_client.groupBy(*DAY).agg(
+        F.sum("n").alias("records"), F.count("client").alias("clients"),
+        F.sum("spent").cast("bigint").alias("revenue"), F.sum("unpriced").alias("missing_price"))
     return (verdicts.where("passed").select(*DAY).join(per_day, DAY, "left")
             .select(*DAY, F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                     F.coalesce("clients", F.lit(0)).cast("bigint").alias("clients"), "revenue",

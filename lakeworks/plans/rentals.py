@@ -258,9 +258,10 @@ def films_never_rented(film, inventory, rental) -> DataFrame:
 def store_category_stock(inventory, film_category, category) -> DataFrame:
     """Copies and distinct films per store and category name."""
     names = film_category_names(film_category, category).distinct()
-    return (inventory.select("inventory_id", "film_id", "store_id").join(names, "film_id")
-            .groupBy("store_id", F.col("name").alias("category"))
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("film_id").alias("films")))
+    per_film = (inventory.groupBy("store_id", "film_id").agg(F.count(F.lit(1)).alias("n"))
+                .join(names, "film_id"))
+    return (per_film.groupBy("store_id", F.col("name").alias("category"))
+            .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("films")))
 
 
 def top_films_per_category(film, film_category, category, inventory, rental, k: int = 3) -> DataFrame:
