@@ -43,12 +43,18 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def rows_at_max(df: DataFrame, measure: str) -> DataFrame:
+def rows_at_max(df: DataFrame, measure: str, bounded: bool = False) -> DataFrame:
     """Every row whose ``measure`` equals the column's maximum (all tied rows).
 
-    The maximum is an uncorrelated scalar subquery over the same frame, so
-    the frame is only scanned once more by a one-row aggregate.
+    By default the maximum is an uncorrelated scalar subquery over the same
+    frame (a one-row partial aggregate). When ``df`` is known to be small
+    (``bounded``: e.g. one row per category of a fixed category table), the
+    maximum is a window over the whole frame instead, which computes the
+    frame's plan once rather than once more for the subquery.
     """
+    if bounded:
+        top = F.max(measure).over(Window.partitionBy())
+        return df.withColumn("_top", top).where(F.col(measure) == F.col("_top")).drop("_top")
     return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())
 
 

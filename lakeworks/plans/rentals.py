@@ -172,9 +172,13 @@ def category_revenue(payment, rental, inventory, film_category, category,
 
 
 def top_revenue_categories(category, film_category, film, inventory, rental, payment) -> DataFrame:
-    """Every category name tied for the highest unrounded payment total."""
+    """Every category name tied for the highest unrounded payment total.
+
+    The totals have one row per category name, bounded by the fixed category
+    table, so the maximum is taken over them in one pass.
+    """
     return rows_at_max(category_revenue(payment, rental, inventory, film_category, category, film),
-                       "amount")
+                       "amount", bounded=True)
 
 
 def top_revenue_category(payment, rental, inventory, film_category, category) -> DataFrame:
