@@ -9,6 +9,8 @@ no join task receives the hot client's raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,32 +197,38 @@ def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 42,
 def customer_segments(sales: DataFrame, reference_day=None) -> DataFrame:
     """Recency, frequency and monetary (RFM) segments of buying clients.
 
-    Each measure is scored 1-5 against global quintile cut points that come
-    from one approximate-percentile aggregate (a single tiny row, broadcast),
-    so scoring is a map-only step; no global sort or single-task window.
+    Each measure is scored 1-5 against global quintile cut points. The cut
+    points and the reference day come from one aggregate over the per-client
+    totals (a single row of a dozen numbers, read on the driver), so scoring
+    is a map-only step: no global sort and no single-task window.
     """
     per_client = sales.groupBy("client_id").agg(
         F.max("purchase_date").alias("last_purchase"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("monetary"))
-    ref = (per_client.agg(F.max("last_purchase")).scalar() if reference_day is None
-           else F.lit(reference_day))
-    per_client = per_client.withColumn("_ref", ref)
-    per_client = per_client.withColumn("recency_days", F.datediff("_ref", "last_purchase")).drop("_ref")
+    day_no = F.datediff("last_purchase", F.lit("1970-01-01"))
     qs = [0.2, 0.4, 0.6, 0.8]
-    cuts = per_client.agg(
-        F.percentile_approx("recency_days", qs, 1000).alias("r_cut"),
+    stats = per_client.agg(
+        F.max(day_no).alias("last_day"),
+        F.percentile_approx(day_no, qs, 1000).alias("day_cut"),
         F.percentile_approx("frequency", qs, 1000).alias("f_cut"),
-        F.percentile_approx("monetary", qs, 1000).alias("m_cut"))
-
-    def score(col: str, cut: str, lower_is_better: bool) -> F.Column:
-        above = sum((F.col(col) > cuts.select(F.col(cut)[i]).scalar()).cast("int") for i in range(len(qs)))
+        F.percentile_approx("monetary", qs, 1000).alias("m_cut")).first()
+    if stats["last_day"] is None:
+        return per_client.select("client_id", F.lit(None).cast("int").alias("recency_days"), "frequency",
+                                 "monetary", *[F.lit(None).cast("int").alias(c)
+                                               for c in ("r_score", "f_score", "m_score")],
+                                 F.lit(None).cast("string").alias("segment"))
+    ref_no = (reference_day - dt.date(1970, 1, 1)).days if reference_day else stats["last_day"]
+    recency_cut = sorted(ref_no - d for d in stats["day_cut"])
+
+    def score(col: str, cuts: list, lower_is_better: bool) -> F.Column:
+        above = sum((F.col(col) > F.lit(c)).cast("int") for c in cuts)
         return (F.lit(5) - above) if lower_is_better else (above + F.lit(1))
 
-    scored = per_client.select(
+    scored = per_client.withColumn("recency_days", F.lit(ref_no) - day_no).select(
         "client_id", "recency_days", "frequency", "monetary",
-        score("recency_days", "r_cut", True).alias("r_score"),
-        score("frequency", "f_cut", False).alias("f_score"),
-        score("monetary", "m_cut", False).alias("m_score"))
+        score("recency_days", recency_cut, True).alias("r_score"),
+        score("frequency", list(stats["f_cut"]), False).alias("f_score"),
+        score("monetary", list(stats["m_cut"]), False).alias("m_score"))
     fm = (F.col("f_score") + F.col("m_score")) / 2
     segment = (F.when((F.col("r_score") >= 4) & (fm >= 4), "champions")
                .when((F.col("r_score") >= 3) & (fm >= 3), "loyal")
