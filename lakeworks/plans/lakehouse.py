@@ -139,38 +139,66 @@ def _empty_partitions(spark: SparkSession, path: str, days: list) -> None:
     try:
         for day in days:
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (purchase_date = DATE '{day}') "
-                      f"SELECT client_id, product_name, price, purchase_date_value FROM {name} WHERE false")
+                      f"SELECT CAST(NULL AS BIGINT), CAST(NULL AS STRING), CAST(NULL AS DECIMAL(10,2)), "
+                      f"CAST(NULL AS DATE) WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _infer(spark: SparkSession, path: str, fmt: str, types: bool = True):
+    reader = spark.read.option("recursiveFileLookup", "true").option("samplingRatio", "1.0")
+    if fmt == "csv":
+        return (reader.option("header", "true").option("inferSchema", str(types).lower())
+                .option("multiLine", "true").option("escape", '"').csv(path).schema)
+    return reader.json(path).schema
+
+
+def _newest_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder holding the most recently written data file below ``path`` (a listing only)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    newest, when = None, -1
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")) and status.getModificationTime() > when:
+            newest, when = status.getPath().getParent().toString(), status.getModificationTime()
+    return newest
+
+
 def register_raw_zone(spark: SparkSession, raw_root: str, datasets: dict[str, str],
                       database: str = "default") -> DataFrame:
     """Infer each raw dataset's schema and register it as ``raw_<name>``; report changes.
 
     ``datasets`` maps a dataset directory name below ``raw_root`` to its file
-    format (``csv`` or ``json``). A table that already exists keeps its
-    registered schema; differences from the newly inferred schema are reported
-    as added, removed or retyped columns, never applied.
+    format (``csv`` or ``json``). A new table is registered with the schema
+    inferred from all its files. A table that already exists keeps its
+    registered schema; the schema of the newest data is compared with it and
+    differences are reported as added, removed or retyped columns, never
+    applied. JSON inference merges every record of every file; a CSV header
+    comes from one file, so for CSV the header of the newest folder is compared
+    by column names.
     """
     rows = []
     for name, fmt in datasets.items():
         path = f"{raw_root}/{name}"
-        reader = spark.read.option("recursiveFileLookup", "true").option("samplingRatio", "1.0")
-        if fmt == "csv":
-            inferred = reader.option("header", "true").option("inferSchema", "true") \
-                .option("multiLine", "true").option("escape", '"').csv(path).schema
-        else:
-            inferred = reader.json(path).schema
         table = f"{database}.raw_{name}"
-        new = {f.name: f.dataType.simpleString() for f in inferred.fields}
         if spark.catalog.tableExists(table):
             old = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
+            if fmt == "csv":
+                # A CSV header names columns only; a subset of files cannot judge their types.
+                probe = _newest_folder(spark, path) or path
+                new = {f.name: old.get(f.name, "string") for f in _infer(spark, probe, fmt, types=False).fields}
+            else:
+                new = {f.name: f.dataType.simpleString() for f in _infer(spark, path, fmt).fields}
             changes = ([f"added {c} {t}" for c, t in new.items() if c not in old]
                        + [f"removed {c}" for c in old if c not in new]
                        + [f"retyped {c} {old[c]} -> {t}" for c, t in new.items() if c in old and old[c] != t])
             rows.append((table, path, "changed" if changes else "unchanged", changes))
         else:
+            inferred = _infer(spark, path, fmt)
             options = {"path": path, "recursiveFileLookup": "true"}
             if fmt == "csv":
                 options.update({"header": "true", "multiLine": "true", "escape": '"'})
