@@ -20,12 +20,23 @@ BUCKET = "_bucket"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
+    """``partition_by`` names a key column to partition by instead of a hash bucket (e.g. a day),
+    so reading the rows of a few keys' partitions prunes all others."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16,
+                 partition_by: str | None = None):
         self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), list(keys), buckets
+        self.partition_by = partition_by
 
     def _bucket(self) -> F.Column:
+        if self.partition_by:
+            return F.col(self.partition_by)
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
+    def read_partitions(self, values: list) -> DataFrame:
+        """The rows stored in the given partitions (bucket numbers or ``partition_by`` values)."""
+        return self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(values)).drop(BUCKET)
+
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)

@@ -53,22 +53,24 @@ def sales_daily_totals_stream(raw_sales: DataFrame, out: str, checkpoint: str,
     """Running per-day totals from streaming raw sales rows; late rows update their day.
 
     State: per (purchase_date, client) totals. Each micro-batch upserts the
-    changed pairs into ``<out>/day_client`` and recomputes the totals of the
-    days it touched into ``<out>/daily`` (distinct buyers stay exact).
+    changed pairs into ``<out>/day_client`` (partitioned by day) and recomputes
+    the totals of the days it touched, reading only those day partitions, into
+    ``<out>/daily`` (distinct buyers stay exact).
     """
     spark = raw_sales.sparkSession
     pairs = (retail.sales_silver(retail.sales_bronze(raw_sales))
              .groupBy("purchase_date", "client_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"),
                   F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced")))
-    pair_table = KeyedTable(spark, f"{out}/day_client", ["purchase_date", "client_id"])
+    pair_table = KeyedTable(spark, f"{out}/day_client", ["purchase_date", "client_id"],
+                            partition_by="purchase_date")
     daily = KeyedTable(spark, f"{out}/daily", ["purchase_date"], buckets=4)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         pair_table.upsert(df)
-        days = df.select("purchase_date").distinct()
-        touched = pair_table.read().join(days, "purchase_date", "left_semi")
-        daily.upsert(sales_reports.daily_summary_from_pairs(touched))
+        days = [r[0] for r in df.select("purchase_date").distinct().collect()]
+        if days:
+            daily.upsert(sales_reports.daily_summary_from_pairs(pair_table.read_partitions(days)))
 
     return _start(pairs, _persisted(batch), checkpoint, "sales_daily_totals", available_now)
 
