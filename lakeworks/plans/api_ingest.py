@@ -39,18 +39,25 @@ def ingest_sales_api(pages: DataFrame, out: str, days=None) -> DataFrame:
     """Judge the requested days, land the passing ones under ``out`` and return the verdicts.
 
     Arguments are checked before anything is read. The verdicts are a small
-    per-day table; they are checkpointed into the shared folder so landing,
-    manifest and the returned frame do not re-parse the pages.
+    per-day table; they are checkpointed into the shared folder so the
+    returned frame does not depend on the pages any more.
     """
     _require(out, "an output path")
     spark = pages.sparkSession
     days_df = _days_frame(spark, days)
     shared_dir(spark)
-    verdicts, records = api_pages.ingest(pages, days_df)
+    if days_df is not None:
+        pages = pages.join(days_df.select(*DAY).distinct(), DAY, "left_semi")
+    # Parsed pages are kept (memory, spilling to disk) so the verdicts and the
+    # landed records come from one parse of each body.
+    classified = api_pages.classify_pages(pages).persist()
+    verdicts, chosen = api_pages.day_verdicts(classified)
+    records = api_pages.day_records(classified, chosen)
     cached = verdicts.persist()
     verdicts = cached.checkpoint(eager=True)
     cached.unpersist()
     landing.land_days(records, verdicts, out)
+    classified.unpersist()
     return verdicts
 
 
