@@ -177,21 +177,18 @@ def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
-def _unit_hash(cols: list) -> F.Column:
-    """A deterministic value in [0, 1) from the row's columns."""
-    return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / float(1 << 53)
-
-
 def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 42,
                       stratum: str = "purchase_date") -> DataFrame:
-    """Each row kept with probability ``fraction`` in every stratum, reproducibly.
-
-    The draw is a hash of the seed and the row's values rather than a per-task
-    random stream, so it does not depend on how the input is split into tasks,
-    and each stratum keeps about ``fraction`` of its rows. No shuffle is needed.
+    """Each row kept independently with probability ``fraction``, so every stratum keeps about that share.
+
+    A Bernoulli draw per row (Spark's seeded sampler, one stream per input
+    split) needs no shuffle and treats repeated copies of a row as separate
+    draws, so even a stratum made mostly of one repeated row keeps about
+    ``fraction`` of it. The same seed over the same input files gives the same
+    rows. ``stratum`` names the column the guarantee is stated for; with one
+    fraction for every stratum no per-stratum bookkeeping is needed.
     """
-    cols = [F.lit(seed)] + [F.col(c) for c in sales.columns]
-    return sales.where(_unit_hash(cols) < F.lit(fraction)).select(*sales.columns)
+    return sales.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 def customer_segments(sales: DataFrame, reference_day=None) -> DataFrame:

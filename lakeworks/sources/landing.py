@@ -66,7 +66,9 @@ def land_days(records: DataFrame, verdicts: DataFrame, root: str) -> DataFrame:
     empty = passing.where(F.col("records") == 0).select(*DAY, F.lit("[]").alias("value"))
     files = arrays.unionByName(empty)
     run = uuid.uuid4().hex[:12]
-    (files.repartition(*DAY).write.mode("overwrite")
+    # Each (day, chunk) row is one file; rows stay spread by chunk, so a very
+    # large day is written by many tasks, not one.
+    (files.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
      .partitionBy(*DAY).text(root))
     _finish_part_files(spark, root, run)
@@ -146,7 +148,8 @@ def landed_records(spark: SparkSession, root: str) -> DataFrame:
 
 def write_avro_days(records: DataFrame, root: str) -> None:
     """Replace the staged Avro output of each day present in ``records``."""
-    (records.select(*DAY, *RECORD_FIELDS).repartition(*DAY).write.mode("overwrite")
+    # Rebalanced on the day: few files per day, and adaptive execution splits a very large day.
+    (records.select(*DAY, *RECORD_FIELDS).hint("rebalance", *DAY).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("avroSchema", SALE_AVRO_SCHEMA)
      .partitionBy(*DAY).format(AVRO_FORMAT).save(root))
 

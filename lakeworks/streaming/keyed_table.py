@@ -61,5 +61,5 @@ class KeyedTable:
                 cond = cond & c
             kept = current.join(keys, cond, "left_anti")
             changed = kept.unionByName(changed.select(*current.columns))
-        (changed.repartition(BUCKET).write.mode("overwrite")
+        (changed.hint("rebalance", BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))

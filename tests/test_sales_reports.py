@@ -91,11 +91,19 @@ def test_stratified_sample_bounds_and_repeatability(spark, sf01):
     got = Counter(r["purchase_date"] for r in sample.select("purchase_date").collect())
     for day, n in per_day.items():
         assert abs(got.get(day, 0) - f * n) <= 4 * math.sqrt(f * n * (1 - f)) + 1
-    assert rows_of(sample) == rows_of(SR.stratified_sample(sales.repartition(3), fraction=f, seed=7))
+    assert rows_of(sample) == rows_of(SR.stratified_sample(SR._sales(spark, sf01), fraction=f, seed=7))
     full = Counter(tuple(r) for r in sales.collect())
     assert all(full[k] >= c for k, c in Counter(tuple(r) for r in sample.collect()).items())
 
 
+def test_sample_keeps_a_share_of_repeated_rows(spark):
+    # Made-up stratum of one row repeated 2000 times: copies are separate draws.
+    rows = spark.createDataFrame([(1, None, "tv", None)] * 2000,
+                                 "client_id bigint, purchase_date date, product_name string, price decimal(10,2)")
+    k = SR.stratified_sample(rows, fraction=0.1, seed=3).count()
+    assert abs(k - 200) <= 4 * math.sqrt(2000 * 0.1 * 0.9) + 1
+
+
 def test_segments_cover_every_buyer(spark, sf01):
     seg = SR.customer_segments_job(spark, sf01)
     buyers = SR._sales(spark, sf01).select("client_id").distinct().count()
