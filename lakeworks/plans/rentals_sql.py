@@ -194,3 +194,8 @@ WHERE end_at > due_at
 RENTAL_TABLE_COUNTS = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
     for t in ["film", "category", "film_category", "actor", "film_actor", "inventory", "rental", "payment"])
+
+CATEGORY_REVENUE = f"""
+SELECT category, CAST(sum(revenue) AS DECIMAL(15,2)) AS revenue, sum(payments) AS payments
+FROM ({CATEGORY_REVENUE_BY_MONTH}) GROUP BY category
+"""
