@@ -16,7 +16,7 @@ records of passing pages are exploded from the parsed bodies joined to the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY = ["shop_id", "batch_date"]
@@ -94,27 +94,30 @@ def day_verdicts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     small = classified.where(F.col("page") >= 1).select(
         *DAY, "page", "kind", "response_id", "fetched_at",
         F.coalesce(F.size("records"), F.lit(0)).alias("n"),
-        F.coalesce(_bad_dates(F.col("records"), F.col("batch_date")), F.lit(0)).alias("n_bad"),
-    ).repartition(*DAY)
+        F.coalesce(_bad_dates(F.col("records"), F.col("batch_date")), F.lit(0)).alias("n_bad"))
     # One response per page: the earliest capture if different responses share a page.
-    pick = Window.partitionBy(*DAY, "page").orderBy("fetched_at", "response_id")
-    one = small.withColumn("_dup", F.row_number().over(pick) > 1).where(~F.col("_dup")).drop("_dup")
-    walk = Window.partitionBy(*DAY).orderBy("page")
-    whole = Window.partitionBy(*DAY)
-    walked = one.select(
-        "*",
-        F.row_number().over(walk).alias("_rn"),
-        F.min(F.when(F.col("kind") != "records", F.col("page"))).over(whole).alias("_stop"),
-    )
-    per_day = walked.groupBy(*DAY).agg(
-        F.min(F.when(F.col("page") != F.col("_rn"), F.col("_rn"))).alias("_gap"),
-        F.max("_rn").alias("_pages"),
-        F.first("_stop").alias("_stop"),
-        F.min(F.when(F.col("page") == F.col("_stop"), F.col("kind"))).alias("_stop_kind"),
-        F.sum(F.when(F.col("page") < F.col("_stop"), F.col("n_bad"))).alias("_bad"),
-        F.sum(F.when(F.col("page") < F.col("_stop"), F.col("n"))).alias("_n"),
-    )
-    gap = F.coalesce(F.col("_gap"), F.col("_pages") + 1)
+    # Everything below is an aggregation or a join keyed by (day, page) or by day,
+    # with map-side partial aggregation, so a day with very many pages is not
+    # sorted by a single task.
+    one = (small.groupBy(*DAY, "page")
+           .agg(F.min_by(F.struct("kind", "response_id", "n", "n_bad"),
+                         F.struct("fetched_at", "response_id")).alias("w"))
+           .select(*DAY, "page", "w.*"))
+    ends = (one.where(F.col("kind") != "records").groupBy(*DAY)
+            .agg(F.min(F.struct("page", "kind")).alias("s"))
+            .select(*DAY, F.col("s.page").alias("_stop"), F.col("s.kind").alias("_stop_kind")))
+    # The first page never captured: 1 when page 1 is missing, else the smallest
+    # p + 1 that is missing for a captured page p (the end of the first run).
+    present = one.select(*DAY, "page")
+    after = (present.select(*DAY, (F.col("page") + 1).alias("page"))
+             .join(present, [*DAY, "page"], "left_anti"))
+    first_missing = (present.groupBy(*DAY).agg(F.min("page").alias("_low"))
+                     .where(F.col("_low") > 1).select(*DAY, F.lit(1).alias("page")))
+    gaps = after.unionByName(first_missing).groupBy(*DAY).agg(F.min("page").alias("_gap"))
+    sums = (one.join(ends.select(*DAY, "_stop"), DAY).where(F.col("page") < F.col("_stop"))
+            .groupBy(*DAY).agg(F.sum("n_bad").alias("_bad"), F.sum("n").alias("_n")))
+    per_day = gaps.join(ends, DAY, "left").join(sums, DAY, "left")
+    gap = F.col("_gap")
     stop = F.col("_stop")
     missing = stop.isNull() | (gap < stop)
     reason = (F.when(missing, "missing_page")
