@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, and an optional dot followed by digits.
-_ID_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+_ID_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 # A four-digit year, then a one- or two-digit month and day, nothing else.
-_YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # A four-digit year, a two-digit month and a one- or two-digit day.
 _SNAPSHOT_DIR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{1,2}$"
 # 'yyyy', 'yyyy-M' or 'yyyy-M-d', optionally followed by a space or 'T' and anything.
-_LOOSE_DATE_PATTERN = r"(?s)^([0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?)([ T].*)?$"
+_LOOSE_DATE_PATTERN = r"(?s)^([0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?)([ T].*)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -58,7 +58,7 @@ def clean_price(c: str | Column) -> Column:
 def clean_purchase_date(c: str | Column) -> Column:
     """Date from untrimmed ``yyyy-M-d`` text; any other shape or an impossible date is NULL."""
     c = _col(c)
-    return F.when(c.rlike(_YMD_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(_YMD_PATTERN), c.try_cast("date"))
 
 
 def clean_loose_date(c: str | Column) -> Column:

@@ -14,6 +14,8 @@ checkpoint instead of from the first round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def costar_pairs(members: DataFrame, node: str = "actor_id", group: str = "film_
 
 
 def connected_components(nodes: DataFrame, members: DataFrame, node: str = "actor_id",
-                         group: str = "film_id", max_rounds: int = 200) -> DataFrame:
+                         group: str = "film_id") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Two nodes are connected when they share a group. Each round pushes the
@@ -56,7 +58,7 @@ def connected_components(nodes: DataFrame, members: DataFrame, node: str = "acto
     m = members.select(node, group).distinct()
     labels = nodes.select(F.col(node).alias("v")).distinct().withColumn("label", F.col("v"))
     labels = _cut(labels, 0)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         via_group = (m.join(labels.withColumnRenamed("v", node), node)
                      .groupBy(group).agg(F.min("label").alias("g_label")))
         pushed = (m.join(via_group, group).groupBy(node).agg(F.min("g_label").alias("cand"))
@@ -76,7 +78,7 @@ def connected_components(nodes: DataFrame, members: DataFrame, node: str = "acto
 
 
 def bfs_hops(nodes: DataFrame, members: DataFrame, source, node: str = "actor_id",
-             group: str = "film_id", max_rounds: int = 10_000) -> DataFrame:
+             group: str = "film_id") -> DataFrame:
     """Least number of co-membership links from ``source`` to every reachable node.
 
     Frontier expansion: the frontier's groups, then those groups' unvisited
@@ -86,7 +88,7 @@ def bfs_hops(nodes: DataFrame, members: DataFrame, source, node: str = "actor_id
     src = nodes.select(node).distinct().where(F.col(node) == F.lit(source))
     visited = src.select(F.col(node), F.lit(0).alias("hops"))
     frontier = src.select(node)
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         groups = m.join(frontier, node, "left_semi").select(group).distinct()
         reached = (m.join(groups, group, "left_semi").select(node).distinct()
                    .join(visited.select(node), node, "left_anti"))
@@ -102,7 +104,7 @@ def bfs_hops(nodes: DataFrame, members: DataFrame, source, node: str = "actor_id
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_rounds: int = 500, node: str = "actor_id") -> DataFrame:
+             node: str = "actor_id") -> DataFrame:
     """PageRank on an undirected, unweighted graph; dangling nodes spread evenly.
 
     ``edges`` holds each undirected edge once as (actor_a, actor_b). The rank
@@ -130,7 +132,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     state = _cut(state, 0).cache()
     held = state
     dangling = state.agg(F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         share = state.where(F.col("deg") > 0).select("v", (F.col("rank") / F.col("deg")).alias("share"))
         incoming = (out_edges.join(share, "v").groupBy("dst").agg(F.sum("share").alias("inc"))
                     .withColumnRenamed("dst", "v"))

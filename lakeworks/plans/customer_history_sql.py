@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the customer history jobs, used to test them."""
 
-from lakeworks.plans.retail_sql import CUSTOMERS_CTE, GOLD_CTE, PROFILES_CTE
+from lakeworks.plans.retail_sql import CUSTOMERS_CTE, PROFILES_CTE
 
 _PER_DATE = f"""
 {CUSTOMERS_CTE},
@@ -79,10 +79,3 @@ SELECT email, count(*) AS profiles,
 FROM silver_profiles GROUP BY email HAVING count(*) >= 2
 """
 
-ENRICHMENT_COVERAGE = f"""
-WITH {CUSTOMERS_CTE}, {PROFILES_CTE}, {GOLD_CTE}
-SELECT state, count(DISTINCT client_id) AS customers, count(*) AS gold_rows,
-       count(DISTINCT CASE WHEN birth_date IS NOT NULL THEN client_id END) AS with_birth_date,
-       count(DISTINCT CASE WHEN phone_number IS NOT NULL THEN client_id END) AS with_phone
-FROM gold GROUP BY state
-"""

@@ -10,6 +10,7 @@ datasets and reports later schema changes without applying them.
 
 from __future__ import annotations
 
+import csv
 import uuid
 from collections.abc import Iterable
 
@@ -145,27 +146,21 @@ def _empty_partitions(spark: SparkSession, path: str, days: list) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _infer(spark: SparkSession, path: str, fmt: str, types: bool = True):
+def _infer(spark: SparkSession, path: str, fmt: str):
     reader = spark.read.option("recursiveFileLookup", "true").option("samplingRatio", "1.0")
     if fmt == "csv":
-        return (reader.option("header", "true").option("inferSchema", str(types).lower())
+        return (reader.option("header", "true").option("inferSchema", "true")
                 .option("multiLine", "true").option("escape", '"').csv(path).schema)
     return reader.json(path).schema
 
 
-def _newest_folder(spark: SparkSession, path: str) -> str | None:
-    """The folder holding the most recently written data file below ``path`` (a listing only)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    newest, when = None, -1
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")) and status.getModificationTime() > when:
-            newest, when = status.getPath().getParent().toString(), status.getModificationTime()
-    return newest
+def _csv_headers(spark: SparkSession, path: str) -> list[list[str]]:
+    """The distinct header rows of all CSV files below ``path``; only these few reach the driver."""
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line")))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    return [next(csv.reader([r["header"]])) for r in first.select("header").distinct().collect()]
 
 
 def register_raw_zone(spark: SparkSession, raw_root: str, datasets: dict[str, str],
@@ -175,11 +170,11 @@ def register_raw_zone(spark: SparkSession, raw_root: str, datasets: dict[str, st
     ``datasets`` maps a dataset directory name below ``raw_root`` to its file
     format (``csv`` or ``json``). A new table is registered with the schema
     inferred from all its files. A table that already exists keeps its
-    registered schema; the schema of the newest data is compared with it and
-    differences are reported as added, removed or retyped columns, never
-    applied. JSON inference merges every record of every file; a CSV header
-    comes from one file, so for CSV the header of the newest folder is compared
-    by column names.
+    registered schema; all files are compared with it and differences are
+    reported as added, removed or retyped columns, never applied. JSON inference
+    merges every record of every file. For CSV the header of every file counts:
+    a column is removed when some file lacks it, and types are compared when all
+    headers agree, as inference reads columns by position.
     """
     rows = []
     for name, fmt in datasets.items():
@@ -187,14 +182,15 @@ def register_raw_zone(spark: SparkSession, raw_root: str, datasets: dict[str, st
         table = f"{database}.raw_{name}"
         if spark.catalog.tableExists(table):
             old = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
-            if fmt == "csv":
-                # A CSV header names columns only; a subset of files cannot judge their types.
-                probe = _newest_folder(spark, path) or path
-                new = {f.name: old.get(f.name, "string") for f in _infer(spark, probe, fmt, types=False).fields}
+            headers = _csv_headers(spark, path) if fmt == "csv" else []
+            if len(headers) > 1:
+                new = {c: old.get(c, "string") for header in headers for c in header}
+                lacking = {c for header in headers for c in old if c not in header}
             else:
                 new = {f.name: f.dataType.simpleString() for f in _infer(spark, path, fmt).fields}
+                lacking = {c for c in old if c not in new}
             changes = ([f"added {c} {t}" for c, t in new.items() if c not in old]
-                       + [f"removed {c}" for c in old if c not in new]
+                       + [f"removed {c}" for c in old if c in lacking]
                        + [f"retyped {c} {old[c]} -> {t}" for c, t in new.items() if c in old and old[c] != t])
             rows.append((table, path, "changed" if changes else "unchanged", changes))
         else:

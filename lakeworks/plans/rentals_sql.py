@@ -14,77 +14,10 @@ WHERE fc.film_id IS NOT NULL
 GROUP BY c.name
 """
 
-TOP_ACTOR_NAMES_BY_RENTALS = """
-SELECT a.first_name, a.last_name, count(r.rental_id) AS rental_count
-FROM actor a JOIN film_actor fa ON a.actor_id = fa.actor_id
-JOIN inventory i ON fa.film_id = i.film_id
-JOIN rental r ON i.inventory_id = r.inventory_id
-GROUP BY a.first_name, a.last_name
-ORDER BY rental_count DESC, a.first_name, a.last_name
-LIMIT 10
-"""
-
-TOP_ACTORS_BY_RENTALS = """
-SELECT a.actor_id, a.first_name, a.last_name, count(r.rental_id) AS rentals_cnt
-FROM actor a JOIN film_actor fa ON a.actor_id = fa.actor_id
-JOIN inventory i ON fa.film_id = i.film_id
-JOIN rental r ON i.inventory_id = r.inventory_id
-GROUP BY a.actor_id, a.first_name, a.last_name
-ORDER BY rentals_cnt DESC, a.actor_id
-LIMIT 10
-"""
-
-TOP_REVENUE_CATEGORIES = """
-WITH totals AS (
-  SELECT c.name, CAST(sum(p.amount) AS DECIMAL(15,2)) AS amount
-  FROM category c JOIN film_category fc ON c.category_id = fc.category_id
-  JOIN film f ON fc.film_id = f.film_id
-  JOIN inventory i ON f.film_id = i.film_id
-  JOIN rental r ON i.inventory_id = r.inventory_id
-  JOIN payment p ON r.rental_id = p.rental_id
-  GROUP BY c.name)
-SELECT name, amount FROM totals WHERE amount = (SELECT max(amount) FROM totals)
-"""
-
-TOP_REVENUE_CATEGORY = """
-SELECT c.name AS category, CAST(round(sum(p.amount), 2) AS DECIMAL(15,2)) AS total_amount
-FROM payment p JOIN rental r ON p.rental_id = r.rental_id
-JOIN inventory i ON r.inventory_id = i.inventory_id
-JOIN film_category fc ON i.film_id = fc.film_id
-JOIN category c ON fc.category_id = c.category_id
-GROUP BY c.name
-ORDER BY total_amount DESC, category
-LIMIT 1
-"""
-
-UNSTOCKED_TITLES = """
-SELECT f.title FROM film f LEFT JOIN inventory i ON f.film_id = i.film_id WHERE i.inventory_id IS NULL
-"""
-
 UNSTOCKED_FILMS = """
 SELECT film_id, title FROM film WHERE film_id NOT IN (SELECT film_id FROM inventory) ORDER BY film_id
 """
 
-TOP_ACTOR_NAMES_IN_CATEGORY = """
-SELECT a.first_name, a.last_name, count(*) AS film_count
-FROM actor a JOIN film_actor fa ON a.actor_id = fa.actor_id
-JOIN film_category fc ON fa.film_id = fc.film_id
-WHERE fc.category_id = (SELECT category_id FROM category WHERE name = 'Children')
-GROUP BY a.first_name, a.last_name
-ORDER BY film_count DESC, a.first_name, a.last_name
-LIMIT 3
-"""
-
-TOP_ACTORS_IN_CATEGORY = """
-SELECT a.actor_id, a.first_name, a.last_name, count(fa.film_id) AS appearances_cnt
-FROM film_category fc JOIN category c ON fc.category_id = c.category_id AND c.name = 'Children'
-JOIN film_actor fa ON fc.film_id = fa.film_id
-JOIN actor a ON fa.actor_id = a.actor_id
-GROUP BY a.actor_id, a.first_name, a.last_name
-ORDER BY appearances_cnt DESC, a.actor_id
-LIMIT 3
-"""
-
 ACTOR_APPEARANCES_PER_CATEGORY = """
 SELECT a.actor_id, a.first_name, a.last_name, c.name AS category, count(*) AS appearances
 FROM actor a JOIN film_actor fa ON a.actor_id = fa.actor_id

@@ -177,18 +177,15 @@ def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
-def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 42,
-                      stratum: str = "purchase_date") -> DataFrame:
-    """Each row kept independently with probability ``fraction``, so every stratum keeps about that share.
-
-    A Bernoulli draw per row (Spark's seeded sampler, one stream per input
-    split) needs no shuffle and treats repeated copies of a row as separate
-    draws, so even a stratum made mostly of one repeated row keeps about
-    ``fraction`` of it. The same seed over the same input files gives the same
-    rows. ``stratum`` names the column the guarantee is stated for; with one
-    fraction for every stratum no per-stratum bookkeeping is needed.
+def stratified_sample(rows: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Each row kept with probability ``fraction``, so every group of rows keeps about that share.
+
+    ``rows`` comes straight from files: a row is drawn by a hash of the seed, its file's name and its
+    place in the file. The same seed and files therefore give the same rows however the scan is
+    split, repeated copies of a row are separate draws, and nothing is shuffled.
     """
-    return sales.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1_000_000))
+    return rows.where(draw < round(fraction * 1_000_000))
 
 
 def customer_segments(sales: DataFrame, reference_day=None) -> DataFrame:
@@ -298,7 +295,7 @@ def approx_top_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_stratified_sample_job(spark: SparkSession, root: str) -> DataFrame:
-    return stratified_sample(_sales(spark, root))
+    return retail.sales_silver(stratified_sample(load_table(spark, root, "raw_sales")))
 
 
 def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:

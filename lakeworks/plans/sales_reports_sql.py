@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the sales reports, used to test them."""
 
-from lakeworks.plans.retail_sql import CUSTOMERS_CTE, GOLD_CTE, PROFILES_CTE, SILVER_SALES_CTE
+from lakeworks.plans.retail_sql import CUSTOMERS_CTE, PROFILES_CTE, SILVER_SALES_CTE
 
 _KEPT_RAW = r"""
 kept_raw AS (
@@ -50,15 +50,6 @@ SELECT c.state, CAST(count(DISTINCT s.client_id) AS DOUBLE) AS buyers_estimate
 FROM silver_sales s JOIN silver_customers c ON s.client_id = c.client_id GROUP BY c.state
 """
 
-BUYER_AGE_BANDS_BY_STATE = f"""
-WITH {SILVER_SALES_CTE}, {CUSTOMERS_CTE}, {PROFILES_CTE}, {GOLD_CTE}
-SELECT e.state,
-       CAST(floor((year(s.purchase_date) - year(e.birth_date)) / 10.0) * 10 AS INTEGER) AS age_band,
-       count(*) AS purchases
-FROM silver_sales s JOIN gold e ON s.client_id = e.client_id
-WHERE e.birth_date IS NOT NULL GROUP BY 1, 2
-"""
-
 REGISTRATION_COHORT_PURCHASES = f"""
 WITH {SILVER_SALES_CTE}, {CUSTOMERS_CTE}
 SELECT strftime(c.registration_date, '%Y-%m') AS cohort, strftime(s.purchase_date, '%Y-%m') AS month,

@@ -57,17 +57,24 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     data_len = F.json_array_length(data)
     recs = (F.when(arr_len.isNotNull(), parse_sales(body))
             .otherwise(parse_sales(body, envelope=True)))
+    # The JSON functions stop after the first value, so text behind it is looked for separately.
+    one_value = ((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+                 & (F.size(F.json_object_keys(F.concat(F.lit('{"p":'), body, F.lit("}")))) == 1))
     valid_json = F.expr("try_parse_json(body)").isNotNull()
+    # A text such as "[]" reads like an array; only these rare answers need the full parser.
+    quoted = F.expr("schema_of_variant(try_variant_get(try_parse_json(body), '$.data', 'variant'))") == "STRING"
     kind = (F.when(F.col("status").isin(204, 404), "end")
             .when(F.col("status") != 200, "status")
+            .when(~F.coalesce(one_value, F.lit(False)), "json")
             .when(arr_len.isNotNull(),
                   F.when(arr_len == 0, "end").when(F.col("_recs").isNull(), "shape").otherwise("records"))
             .when(keys.isNotNull(),
                   F.when(F.size(keys) == 0, "end")
                   .when(~has_data, "shape")
                   .when(data.isNull(), "end")
-                  .when(data_len.isNull(), "shape")
-                  .when(data_len == 0, "end")
+                  .when((data_len == 0) | (F.size(F.json_object_keys(data)) == 0),
+                        F.when(quoted, "shape").otherwise("end"))
+                  .when(data_len.isNull() | F.get_json_object(body, "$.data[0]").isNull(), "shape")
                   .when(F.col("_recs").isNull(), "shape").otherwise("records"))
             .when(body.isNull() | ~valid_json, "json")
             .otherwise("shape"))

@@ -197,3 +197,14 @@ def test_rerun_is_stable_counts(spark, sf01, workdir):
     b = A.sales_api_to_avro(spark, A._pages(spark, sf01), f"{workdir}/l", f"{workdir}/s", f"{workdir}/r")
     assert Counter(tuple(r) for r in b.collect()) == first
     assert spark.read.parquet(f"{workdir}/r").where(F.col("step") == "ingest").count() > 0
+
+
+@pytest.mark.parametrize("body,kind", [
+    ('[{"client": "a"}] more', "json"), ('{"data": []} {}', "json"), ('{"data": "[]"}', "shape"), ('{"data": "{}"}', "shape"),
+    ('{"data": "[{}]"}', "shape"), ('{"data": {}}', "end"), ('{"data": []}', "end"), ("[]", "end"), ("{}", "end"),
+    ('{"data": {"x": 1}}', "shape"), ('{"data": [{"client": "a"}]}', "records"), ("3", "shape"), ("[{", "json")])
+def test_kind_of_a_body(spark, body, kind):
+    # Made-up responses.
+    page = spark.createDataFrame([(1, 1, "2023-01-31", 1, 200, body)], "response_id long, shop_id long, batch_date string, "
+                                 "page int, status int, body string").withColumn("fetched_at", F.current_timestamp())
+    assert api_pages.classify_pages(page).first()["kind"] == kind

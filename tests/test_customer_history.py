@@ -17,7 +17,6 @@ CASES = {
     "new_customers_per_snapshot": (H.new_customers_per_snapshot_job, S.NEW_CUSTOMERS_PER_SNAPSHOT),
     "customers_without_profile": (H.customers_without_profile_job, S.CUSTOMERS_WITHOUT_PROFILE),
     "profile_email_conflicts": (H.profile_email_conflicts_job, S.PROFILE_EMAIL_CONFLICTS),
-    "enrichment_coverage": (H.enrichment_coverage_job, S.ENRICHMENT_COVERAGE),
 }
 
 

@@ -72,6 +72,7 @@ def test_raw_zone_reports_changes_without_applying(spark, workdir):
     assert [r.status for r in first.collect()] == ["created"]
     spark.createDataFrame([("2", "b", "x")], "id string, name string, extra string").write.mode("append") \
         .option("header", True).csv(f"{raw}/things/later")
+    spark.createDataFrame([("3", "c")], "id string, name string").write.option("header", True).csv(f"{raw}/things/newest")
     second = lakehouse.register_raw_zone(spark, raw, {"things": "csv"}, database="default").collect()
     assert second[0].status == "changed" and any("extra" in c for c in second[0].changes)
     assert "extra" not in spark.table("default.raw_things").columns

@@ -12,14 +12,7 @@ from lakeworks.plans import rentals_sql as S
 CASES = {
     "films_per_category": (R.films_per_category_job, S.FILMS_PER_CATEGORY),
     "film_links_per_category": (R.film_links_per_category_job, S.FILM_LINKS_PER_CATEGORY),
-    "top_actor_names_by_rentals": (R.top_actor_names_by_rentals_job, S.TOP_ACTOR_NAMES_BY_RENTALS),
-    "top_actors_by_rentals": (R.top_actors_by_rentals_job, S.TOP_ACTORS_BY_RENTALS),
-    "top_revenue_categories": (R.top_revenue_categories_job, S.TOP_REVENUE_CATEGORIES),
-    "top_revenue_category": (R.top_revenue_category_job, S.TOP_REVENUE_CATEGORY),
-    "unstocked_titles": (R.unstocked_titles_job, S.UNSTOCKED_TITLES),
     "unstocked_films": (R.unstocked_films_job, S.UNSTOCKED_FILMS),
-    "top_actor_names_in_category": (R.top_actor_names_in_category_job, S.TOP_ACTOR_NAMES_IN_CATEGORY),
-    "top_actors_in_category": (R.top_actors_in_category_job, S.TOP_ACTORS_IN_CATEGORY),
     "actor_appearances_per_category": (R.actor_appearances_per_category_job, S.ACTOR_APPEARANCES_PER_CATEGORY),
     "top_actors_per_category": (R.top_actors_per_category_job, S.TOP_ACTORS_PER_CATEGORY),
     "category_revenue_by_month": (R.category_revenue_by_month_job, S.CATEGORY_REVENUE_BY_MONTH),
@@ -88,6 +81,17 @@ def test_namesakes_orphans_and_ties(spark):
                                          name="CHILDREN").count() == 0
 
 
+def test_actor_ranks_and_unstocked_films(spark):
+    actor, film, _, _, film_actor, inventory, rental, _ = _tiny(spark)
+    # Film 10 was rented once with all three actors, film 11 once with BO KIM alone.
+    assert [tuple(r) for r in R.top_actors_by_rentals(actor, film_actor, inventory, rental).collect()] == [
+        (3, "BO", "KIM", 2), (1, "ANN", "LEE", 1), (2, "ANN", "LEE", 1)]
+    assert [tuple(r) for r in R.top_actor_names_by_rentals(actor, film_actor, inventory, rental).collect()] == [
+        ("ANN", "LEE", 2), ("BO", "KIM", 2)]
+    assert rows_of(R.unstocked_titles(film, inventory)) == [("C",)]
+    assert rows_of(R.unstocked_films(film, inventory)) == [(12, "C")]
+
+
 def test_duplicate_category_name_fails(spark):
     actor, film, category, film_category, film_actor, *_ = _tiny(spark)
     doubled = category.unionByName(spark.createDataFrame([(4, "Children")], "category_id bigint, name string"))

@@ -17,9 +17,6 @@ CASES = [
     ("sales_silver", lambda s, r: retail.silver_sales_from(s, r), retail_sql.SALES_BRONZE_TO_SILVER),
     ("customers_silver", lambda s, r: retail.silver_customers_from(s, r), retail_sql.CUSTOMERS_RAW_TO_SILVER),
     ("profiles_silver", lambda s, r: retail.silver_profiles_from(s, r), retail_sql.PROFILES_RAW_TO_SILVER),
-    ("gold", lambda s, r: retail.gold_from(s, r), retail_sql.GOLD_PROFILES_ENRICHED),
-    ("tv_by_state", retail.tv_purchases_by_state_job, retail_sql.TV_PURCHASES_BY_STATE),
-    ("top_state", retail.top_state_tv_purchases_job, retail_sql.TOP_STATE_TV_PURCHASES),
 ]
 
 
@@ -56,6 +53,11 @@ def test_cleaning_edge_cases(spark):
     ]
 
 
+def test_text_with_a_line_break_is_not_an_id_or_date(spark):
+    df = spark.createDataFrame([("12\n", "2022\n", "2022-09-01\n")], "i string, r string, d string")
+    assert tuple(df.select(C.clean_id("i"), C.clean_loose_date("r"), C.clean_purchase_date("d")).first()) == (None,) * 3
+
+
 def test_name_rules(spark):
     df = spark.createDataFrame([("Cher",), ("Ann  Lee",), ("Mary Jo Park",), ("\tHana Lee",), (None,)],
                                "n string")

@@ -29,14 +29,15 @@ class FakeTransport:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def test_pages_until_empty(spark):
-    # Made-up responses: two pages of sales without product or price, then an empty page.
-    t = FakeTransport({("2022-08-09", 1): (200, json.dumps([{"client": "A", "purchase_date": "2022-08-09"}])),
-                       ("2022-08-09", 2): (200, json.dumps({"data": [{"client": "B"}]})),
-                       ("2022-08-09", 3): (200, "[]")})
-    rows = list(sales_api.fetch_date(t, "2022-08-09", "tok"))
-    assert [r[2] for r in rows] == ["A", "B"] and rows[0][4] is None and rows[0][5] is None
-    assert [c[1] for c in t.calls] == [1, 2, 3] and all(c[2] == "tok" for c in t.calls)
+def test_reads_pages_in_order_up_to_the_first_end(spark):
+    # Made-up responses: an envelope, a bare array, an end, and a page behind it that must not be asked for.
+    sale = {"client": "user_7", "purchase_date": "2023-01-31", "product": "lamp", "price": 12}
+    t = FakeTransport({("2023-01-31", 1): (200, json.dumps({"data": [sale, {**sale, "client": "user_8"}]})),
+                       ("2023-01-31", 2): (200, json.dumps([{**sale, "client": "user_9"}])),
+                       ("2023-01-31", 3): (204, None), ("2023-01-31", 4): (200, json.dumps([sale]))})
+    rows = list(sales_api.fetch_date(t, "2023-01-31", "secret"))
+    assert [r[2] for r in rows] == ["user_7", "user_8", "user_9"]
+    assert t.calls == [("2023-01-31", page, "secret") for page in (1, 2, 3)]
 
 
 @pytest.mark.parametrize("status,body", [(500, None), (202, "[]"), (200, "[{"), (200, '{"x": 1}')])

@@ -6,9 +6,11 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck_rows, rows_of
-from lakeworks.plans import retail_sql
+from lakeworks.plans import retail, retail_sql
+from lakeworks.session import load_table
 from lakeworks.plans import sales_reports as SR
 from lakeworks.plans import sales_reports_sql as S
 
@@ -19,7 +21,6 @@ CASES = {
     "top_products_per_state": (SR.top_products_per_state_job, S.TOP_PRODUCTS_PER_STATE),
     "approx_distinct_buyers_per_state": (SR.approx_distinct_buyers_per_state_job,
                                          S.APPROX_DISTINCT_BUYERS_PER_STATE),
-    "buyer_age_bands_by_state": (SR.buyer_age_bands_by_state_job, S.BUYER_AGE_BANDS_BY_STATE),
     "registration_cohort_purchases": (SR.registration_cohort_purchases_job, S.REGISTRATION_COHORT_PURCHASES),
     "sales_quarantine": (SR.sales_quarantine_job, S.SALES_QUARANTINE),
     "sales_late_arrivals": (SR.sales_late_arrivals_job, S.SALES_LATE_ARRIVALS),
@@ -83,25 +84,27 @@ def test_top_products_bounds(spark, data_root, scale):
     assert must <= {r["product"] for r in got}
 
 
-def test_stratified_sample_bounds_and_repeatability(spark, sf01):
-    sales = SR._sales(spark, sf01)
-    f = 0.1
-    sample = SR.stratified_sample(sales, fraction=f, seed=7)
-    per_day = Counter(r["purchase_date"] for r in sales.select("purchase_date").collect())
-    got = Counter(r["purchase_date"] for r in sample.select("purchase_date").collect())
+def test_sample_keeps_its_share_of_every_day(spark, sf01):
+    raw, f = load_table(spark, sf01, "raw_sales"), 0.1
+    sample = retail.sales_silver(SR.stratified_sample(raw, fraction=f, seed=7)).collect()
+    sales = retail.sales_silver(raw).collect()
+    got, per_day = Counter(r["purchase_date"] for r in sample), Counter(r["purchase_date"] for r in sales)
     for day, n in per_day.items():
         assert abs(got.get(day, 0) - f * n) <= 4 * math.sqrt(f * n * (1 - f)) + 1
-    assert rows_of(sample) == rows_of(SR.stratified_sample(SR._sales(spark, sf01), fraction=f, seed=7))
-    full = Counter(tuple(r) for r in sales.collect())
-    assert all(full[k] >= c for k, c in Counter(tuple(r) for r in sample.collect()).items())
-
-
-def test_sample_keeps_a_share_of_repeated_rows(spark):
-    # Made-up stratum of one row repeated 2000 times: copies are separate draws.
-    rows = spark.createDataFrame([(1, None, "tv", None)] * 2000,
-                                 "client_id bigint, purchase_date date, product_name string, price decimal(10,2)")
-    k = SR.stratified_sample(rows, fraction=0.1, seed=3).count()
-    assert abs(k - 200) <= 4 * math.sqrt(2000 * 0.1 * 0.9) + 1
+    assert not Counter(map(tuple, sample)) - Counter(map(tuple, sales))
+
+
+def test_sample_does_not_depend_on_scan_splits(spark, workdir):
+    # Made-up table of one row repeated 20000 times: copies are separate draws.
+    path = f"{workdir}/rows"
+    rows = spark.range(20000).select(F.lit("tv").alias("product"), "id")
+    rows.coalesce(1).write.option("parquet.block.size", 16384).parquet(path)
+    found = []
+    for size in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(rows_of(SR.stratified_sample(spark.read.parquet(path), fraction=0.1, seed=3)))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and abs(len(found[0]) - 2000) <= 4 * math.sqrt(20000 * 0.1 * 0.9)
 
 
 def test_segments_cover_every_buyer(spark, sf01):
