@@ -1,13 +1,15 @@
 """Fingerprints that tell which passages differ between two versions of a text.
 
-A fingerprint is an invertible Bloom lookup table: the digest of every passage is added
-to one cell in each of three rows. Subtracting two tables leaves the passages that only
-one version has; peeling recovers them from cells that hold a single digest. If digests
-remain entangled, both tables are built anew with more cells.
+A fingerprint is an invertible Bloom lookup table: the digest of every passage is XORed
+into one cell in each of three rows. Subtracting two tables cancels what both versions have;
+peeling recovers the differing digests from cells that hold a single one, which a check
+inside each digest tells. If digests remain entangled, both tables are built anew with more cells.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,87 +19,151 @@ from lakeworks.session import load_table
 
 # A passage ends with its line, or with its sentence.
 PASSAGE_END = r"(?<=[.!?])[\x20\x09-\x0D]+|[\x0A-\x0D]+"
-# Cells per row of a table: the first size is the fingerprint's, each retry takes the next.
+# Cells per row of a fingerprint. Tables for comparing have more: at least so many per passage,
+# and eight times as many with each retry.
 ROW_CELLS = 8
-SIZES = tuple(ROW_CELLS * 8 ** retry for retry in range(7))
-PEEL_ROUNDS = 12
-CELLS = "array<struct<at: bigint, count: bigint, digests: bigint, checks: bigint>>"
+CELLS_PER_PASSAGE = 64
+RETRIES = 5
+PEEL_ROUNDS = 10
+CHECK_BITS = 24
+CELLS = "array<struct<at: bigint, digests: bigint>>"
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and use it several times in ``body``."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _check(digest: Column) -> Column:
+    return F.xxhash64(F.shiftrightunsigned(digest, CHECK_BITS)).bitwiseAND((1 << CHECK_BITS) - 1)
+
+
+def passages(text: Column) -> Column:
+    """A text's distinct passages."""
+    return F.array_distinct(F.array_remove(F.split(text, PASSAGE_END), ""))
+
+
+def passage_digest(passage: Column) -> Column:
+    """40 bits of a passage's hash and 24 bits that check them."""
+    high = F.shiftleft(F.shiftrightunsigned(F.xxhash64(passage), CHECK_BITS), CHECK_BITS)
+    return high.bitwiseOR(_check(high))
 
 
 def passage_digests(text: Column) -> Column:
-    """64-bit digests of a text's distinct passages."""
-    passages = F.filter(F.split(text, PASSAGE_END), lambda p: p != "")
-    return F.transform(F.array_distinct(passages), lambda p: F.xxhash64(p))
+    """The digests of a text's distinct passages."""
+    return F.transform(passages(text), passage_digest)
 
 
-def _cell(at: Column, count: Column, digests: Column, checks: Column) -> Column:
-    return F.struct(at.cast("bigint").alias("at"), count.cast("bigint").alias("count"),
-                    digests.alias("digests"), checks.alias("checks"))
+def _row_cells(most: Column) -> Column:
+    """Cells per row for texts of at most so many passages, a power of two."""
+    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(most, F.lit(1)) * CELLS_PER_PASSAGE))).cast("bigint")
 
 
-def _entries(digest: Column, count: Column, row_cells: Column) -> Column:
-    """The three single-digest cells of a passage, one per row, placed by separate bits of its digest."""
-    return F.array(*[_cell(row * row_cells + F.shiftrightunsigned(digest, 20 * row).bitwiseAND(row_cells - 1),
-                           count, digest, F.xxhash64(digest)) for row in range(3)])
+def _entries(digest: Column, row_cells: Column) -> Column:
+    """The three cells of a passage, one per row."""
+    return F.array(*[F.struct(
+        (row * row_cells + F.xxhash64(digest, F.lit(row)).bitwiseAND(row_cells - 1)).alias("at"),
+        digest.alias("digests")) for row in range(3)])
 
 
 def _added(cells: Column) -> Column:
     """Add up cells with the same place and leave out those that become empty."""
     def step(table: Column, cell: Column) -> Column:
-        last = F.try_element_at(table, F.lit(-1))
-        total = _cell(cell.at, last["count"] + cell["count"], last.digests.bitwiseXOR(cell.digests),
-                      last.checks.bitwiseXOR(cell.checks))
-        return F.when(last.at == cell.at, F.concat(F.slice(table, 1, F.size(table) - 1), F.array(total))).otherwise(
-            F.concat(table, F.array(cell)))
+        return _with(F.try_element_at(table, F.lit(-1)), lambda last: F.when(last.at == cell.at, F.concat(
+            F.slice(table, 1, F.size(table) - 1),
+            F.array(F.struct(cell.at.alias("at"), last.digests.bitwiseXOR(cell.digests).alias("digests")))))
+            .otherwise(F.concat(table, F.array(cell))))
 
-    table = F.aggregate(F.array_sort(cells), F.array().cast(CELLS), step)
-    return F.filter(table, lambda c: (c["count"] != 0) | (c.digests != 0))
+    return F.filter(F.aggregate(F.sort_array(cells), F.array().cast(CELLS), step), lambda c: c.digests != 0)
 
 
 def lookup_table(digests: Column, row_cells: Column) -> Column:
-    """The non-empty cells of the table that holds all digests."""
-    return _added(F.flatten(F.transform(digests, lambda d: _entries(d, F.lit(1), row_cells))))
+    """The cells in use of the table that holds all digests; ``row_cells`` is a power of two."""
+    return _added(F.flatten(F.transform(digests, lambda d: _entries(d, row_cells))))
 
 
 def subtract(left: Column, right: Column) -> Column:
-    """The table of what only one side holds: count 1 for the left side, -1 for the right."""
-    return _added(F.concat(left, F.transform(right, lambda c: _cell(c.at, -c["count"], c.digests, c.checks))))
+    """The table of the digests that only one of two tables holds."""
+    return _added(F.concat(left, right))
 
 
 def peel(table: Column, row_cells: Column) -> Column:
-    """The digests in a table as structs (digest, count), or null if some stay entangled."""
+    """All digests in a table, or null if some stay entangled."""
     def step(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.transform(
-            F.filter(state.cells, lambda c: (F.abs(c["count"]) == 1) & (c.checks == F.xxhash64(c.digests))),
-            lambda c: F.struct(c.digests.alias("digest"), c["count"].alias("count"))))
-        rest = F.flatten(F.transform(single, lambda s: _entries(s.digest, -s["count"], row_cells)))
-        return F.when(F.size(state.cells) == 0, state).otherwise(F.struct(
-            _added(F.concat(state.cells, rest)).alias("cells"), F.concat(state.found, single).alias("found")))
-
-    start = F.struct(table.alias("cells"), F.array().cast("array<struct<digest: bigint, count: bigint>>").alias("found"))
+        single = F.array_distinct(F.transform(F.filter(
+            state.cells, lambda c: _check(c.digests) == c.digests.bitwiseAND((1 << CHECK_BITS) - 1)), lambda c: c.digests))
+        rest = lambda found: _added(F.concat(state.cells, F.flatten(F.transform(found, lambda d: _entries(d, row_cells)))))
+        return F.when(F.size(state.cells) == 0, state).otherwise(_with(single, lambda found: F.struct(
+            F.when(F.size(found) == 0, state.cells).otherwise(rest(found)).alias("cells"),
+            F.concat(state.found, found).alias("found"))))
+
+    start = F.struct(table.alias("cells"), F.array().cast("array<bigint>").alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, step,
                        lambda state: F.when(F.size(state.cells) == 0, state.found))
 
 
 def differing_passages(left: Column, right: Column) -> Column:
     """Digests that only one of two digest arrays has, found through tables of growing size."""
-    def attempt(found: Column, row_cells: Column) -> Column:
-        return F.coalesce(found, peel(subtract(lookup_table(left, row_cells), lookup_table(right, row_cells)), row_cells))
+    first = _row_cells(F.greatest(F.size(left), F.size(right)))
 
-    return F.aggregate(F.array(*[F.lit(size).cast("bigint") for size in SIZES]),
-                       F.lit(None).cast("array<struct<digest: bigint, count: bigint>>"), attempt)
+    def attempt(found: Column, retry: Column) -> Column:
+        cells = first * F.pow(F.lit(8), retry).cast("bigint")
+        return F.coalesce(found, _with(cells, lambda n: peel(subtract(lookup_table(left, n), lookup_table(right, n)), n)))
 
+    return F.aggregate(F.sequence(F.lit(0), F.lit(RETRIES)), F.lit(None).cast("array<bigint>"), attempt)
 
-def likeness(left: Column, right: Column) -> Column:
+
+def _likeness(left: Column, right: Column, differing: Column) -> Column:
     """Shared passages over all passages of two texts, from 0 to 1; two empty texts are alike."""
-    both, differing = F.size(left) + F.size(right), F.size(differing_passages(left, right))
-    return F.when(both == 0, F.lit(1.0)).otherwise((both - differing) / (both + differing))
+    return F.when(left + right == 0, F.lit(1.0)).otherwise((left + right - differing) / (left + right + differing))
+
 
+def compare_versions(texts: DataFrame, versions: list[str]) -> DataFrame:
+    """Fingerprint the text columns ``versions`` and compare the first with each other one.
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest table as text: place, count and digests of each cell in use."""
-    return F.array_join(F.transform(lookup_table(digests, F.lit(ROW_CELLS).cast("bigint")), lambda c: F.concat(
-        F.hex(c.at), F.lit("."), F.hex(c["count"]), F.lit("."), F.hex(c.digests))), " ")
+    ``texts`` has one row per doc_id and texts that are not null; partitioned by doc_id, it is not
+    shuffled again. All tables are filled and subtracted in grouped aggregations; the first round of
+    peeling recovers nearly all of them, and only rows whose digests stay entangled are peeled one
+    by one, retrying larger. Adds print_<version> for each and near_<version> for each but the first.
+    """
+    sides = range(len(versions))
+    found = [passages(F.col(v)) for v in versions]
+    digests = (texts.select("doc_id", F.array(*found).alias("found"))
+               .withColumn("row_cells", _row_cells(F.greatest(*[F.size(F.col("found")[i]) for i in sides])))
+               .select("doc_id", "row_cells", F.posexplode("found").alias("side", "passages"))
+               .select("doc_id", "row_cells", "side", F.explode("passages").alias("passage"))
+               .select("doc_id", "row_cells", "side", passage_digest(F.col("passage")).alias("digest")))
+    slots = [(row, cell) for row in range(3) for cell in range(ROW_CELLS)]
+    place = lambda row, cells: F.xxhash64("digest", F.lit(row)).bitwiseAND(cells - 1)
+    prints = digests.groupBy("doc_id", "side").agg(
+        F.count(F.lit(1)).alias("size"),
+        *[F.bit_xor(F.when(place(row, ROW_CELLS) == cell, F.col("digest")).otherwise(F.lit(0).cast("bigint")))
+          .alias(f"cell_{row}_{cell}") for row, cell in slots])
+    line = F.concat_ws(".", *[F.hex(f"cell_{row}_{cell}") for row, cell in slots])
+    of_side = lambda value, side: F.max(F.when(F.col("side") == side, value))
+    prints = prints.select("doc_id", "side", "size", line.alias("print")).groupBy("doc_id").agg(
+        *[of_side(F.col(c), i).alias(f"{c}_{versions[i]}") for i in sides for c in ("size", "print")])
+    # The first version's digests go into every difference, the others' into their own.
+    pairs = F.when(F.col("side") == 0, F.array(*map(F.lit, sides[1:]))).otherwise(F.array("side"))
+    row = F.explode(F.array(*[(F.lit(r) * F.col("row_cells") + place(r, F.col("row_cells"))) for r in range(3)]))
+    cells = (digests.withColumn("pair", F.explode(pairs)).select("doc_id", "pair", "row_cells", "digest", row.alias("at"))
+             .groupBy("doc_id", "pair", "row_cells", "at").agg(F.bit_xor("digest").alias("digests")).where("digests != 0"))
+    single = _check(F.col("digests")) == F.col("digests").bitwiseAND((1 << CHECK_BITS) - 1)
+    peeled = (cells.groupBy("doc_id", "pair", F.when(single, F.col("digests")).alias("single"))
+              .agg(F.bit_xor(F.when(F.col("at") < F.col("row_cells"), F.col("digests"))).alias("first_row"))
+              .groupBy("doc_id", "pair").agg(F.count("single").alias("count"), F.bit_xor("single").alias("recovered"),
+                                             F.bit_xor("first_row").alias("all")))
+    # The first row holds every digest once: what was recovered is complete if it adds up to the same.
+    peeled = peeled.select("doc_id", "pair", F.when(F.col("recovered") == F.col("all"), F.col("count")).otherwise(-1)
+                           .alias("differing")).groupBy("doc_id").agg(
+        *[F.max(F.when(F.col("pair") == i, F.col("differing"))).alias(f"differing_{versions[i]}") for i in sides[1:]])
+    joined = texts.join(prints, "doc_id", "left").join(peeled, "doc_id", "left")
+    size = lambda v: F.coalesce(f"size_{v}", F.lit(0))
+    one_by_one = lambda v: F.size(differing_passages(passage_digests(F.col(versions[0])), passage_digests(F.col(v))))
+    differing = lambda v: F.when(F.col(f"differing_{v}") < 0, one_by_one(v)).otherwise(
+        F.coalesce(f"differing_{v}", F.lit(0)))
+    return joined.select(*texts.columns, *[F.coalesce(f"print_{v}", F.lit("")).alias(f"print_{v}") for v in versions],
+                         *[_likeness(size(versions[0]), size(v), differing(v)).alias(f"near_{v}") for v in versions[1:]])
 
 
 def following_ids(docs: DataFrame) -> DataFrame:
@@ -130,15 +196,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half))
     rows = (texts.join(following.select(F.col("before").alias("doc_id"), F.col("text").alias("next_text")), "doc_id")
-            .withColumn("n_chars", F.char_length("text")).withColumn("edited", edited)
-            .select("doc_id", F.col("n_chars").cast("long").alias("n_chars"),
-                    F.sha2("edited", 256).alias("edited_sha256"), passage_digests(F.col("text")).alias("own"),
-                    passage_digests(F.col("edited")).alias("changed"), passage_digests(F.col("next_text")).alias("other")))
-    return (rows.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-                        fingerprint(F.col("changed")).alias("edited_fingerprint"),
-                        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                        likeness(F.col("own"), F.col("other")).alias("near_next"))
-            .dropDuplicates(["doc_id"]))
+            .dropDuplicates(["doc_id"]).withColumn("n_chars", F.char_length("text"))
+            .select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.col("text").alias("own"),
+                    edited.alias("edited"), F.col("next_text").alias("next")))
+    return compare_versions(rows, ["own", "edited", "next"]).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.col("print_own").alias("fingerprint"),
+        F.col("print_edited").alias("edited_fingerprint"), "near_edited", "near_next")
 
 
 def fingerprints_job(spark: SparkSession, sf_dir: str) -> DataFrame:
