@@ -7,6 +7,7 @@ groups, and a signature tree finds the true links within each group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,7 +26,7 @@ from lakeworks.session import load_table
 # Shingles of a candidate group that one task compares at once; larger groups are tiled.
 TILE_SHINGLES = 2_000_000
 FILTER_BITS = 1 << 23
-# Times that a set with an empty segment is cut anew by other hashes.
+# Times that a set with too many empty segments is cut by other hashes.
 CUTS = 4
 
 
@@ -38,30 +39,46 @@ def size_classes(percent: int, upto: int) -> np.ndarray:
     return np.array(bounds)
 
 
+@cache
+def segment_count(low: int, high: int, percent: int) -> tuple[int, int]:
+    """Segments for sets of ``low`` to ``high`` shingles, and how many may be empty; (0, 0) if only equal sets are similar.
+
+    Similar sets differ in at most (100 - percent) / percent * high shingles. With one segment more
+    than that, and one more for each that may be empty, they agree in a segment that is not empty.
+    """
+    differ = (100 - percent) * high // percent
+    if not differ:
+        return 0, 0
+    expected = (differ + 1) * math.exp(-low / (differ + 1))
+    spare = math.ceil(2 * expected) if expected > 0.1 else 0
+    return differ + 1 + spare, spare
+
+
 def segment_signatures(found: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of a set's segments; two similar, unequal sets have one in common at least.
 
-    Sets x <= y of one class or neighbouring ones differ in at most (100 - percent) / percent * |x|
-    shingles, so with one segment more than that a segment is equal. Empty segments say
-    nothing: sets that have one are cut again by another hash.
+    Similar sets lie in the same size class or in neighbouring ones, so a set is cut for its own
+    class and for the one below. Empty segments say nothing: a set with more of them than may be
+    is cut again by another hash, and so is any set that depends on it.
     """
     classes = size_classes(percent, 1 << int(len(found)).bit_length())
     own = int(np.searchsorted(classes, len(found), "right")) - 1
     signatures = []
     for size_class in {own, max(0, own - 1)}:
-        differ = (100 - percent) * int(classes[size_class + 1] - 1) // percent
-        if not differ:
+        segments, spare = segment_count(int(classes[size_class]), int(classes[size_class + 1]) - 1, percent)
+        if not segments:
             continue
-        edges = (np.arange(differ + 2, dtype=np.uint64) << np.uint64(32)) // np.uint64(differ + 1)
+        edges = (np.arange(segments + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(segments)
         for cut in range(CUTS):
             keys = found if not cut else np.sort(mixed(found, 50 + cut))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(keys, 7))])
             at = np.searchsorted(keys >> np.uint64(32), edges)
             full = at[1:] > at[:-1]
-            names = mixed(np.arange(differ + 1, dtype=np.uint64), 100 + size_class * CUTS + cut)
+            names = mixed(np.arange(segments, dtype=np.uint64), 100 + size_class * CUTS + cut)
             values = mixed(sums[at[1:]] - sums[at[:-1]] + names)
-            signatures.append(values[full] if cut < CUTS - 1 else values)
-            if full.all():
+            enough = (~full).sum() <= spare
+            signatures.append(values[full] if enough or cut < CUTS - 1 else values)
+            if enough:
                 break
     return np.concatenate(signatures) if signatures else np.empty(0, np.uint64)
 
