@@ -28,7 +28,9 @@ from lakeworks.session import load_table
 
 SPACE = "▁"  # marks a space inside pieces
 # Distinct words that a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
+# Characters that are split into words at once.
+SLICE = 1_000_000
 
 
 class PieceCodec:
@@ -79,15 +81,13 @@ class PieceCodec:
         """Whether two pieces next to each other are the encoding of their joint text."""
         pair = (left, right)
         if pair not in self.apart:
-            if len(self.apart) >= 4 * REMEMBERED:
+            if len(self.apart) >= REMEMBERED:
                 self.apart.clear()
             self.apart[pair] = self.merged(left + right) == [p for p in pair if p]
         return self.apart[pair]
 
     def encode_words(self, words: Iterable[str]) -> None:
         """Encode new words in sorted order, reusing the forward table of shared prefixes."""
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
         apart, stay_apart, found = self.apart, self.stay_apart, self.ending.iter
         before, last = "", [""]
         for word in sorted(words):
@@ -117,10 +117,22 @@ class PieceCodec:
 
     def encode(self, texts: pd.Series) -> pd.Series:
         """Piece ids of each text; an empty text has none."""
+        encoded, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size >= SLICE:
+                encoded += self._encode_slice(waiting)
+                waiting, size = [], 0
+        return pd.Series(encoded + self._encode_slice(waiting), dtype=object)
+
+    def _encode_slice(self, texts: list[str]) -> list[np.ndarray]:
         words = [self.split.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
         self.encode_words({w for found in words for w in found if w not in self.known})
         packed = self.known.__getitem__
-        return pd.Series([np.frombuffer(b"".join(map(packed, found)), np.int32) for found in words], dtype=object)
+        return [np.frombuffer(b"".join(map(packed, found)), np.int32) for found in words]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids; bytes that form no character become the replacement sign."""
