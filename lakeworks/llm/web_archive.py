@@ -152,4 +152,8 @@ def web_archive_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         "response.record_type", F.col("response.refers_to").alias("original"), "capture_id")
     originals = captures.where("record_type = 'response'").select(
         F.col("capture_id").alias("original"), F.col("page_id").alias("refers_to"))
-    return captures.drop("capture_id").join(originals, "original", "left").drop("original")
+    # Responses look themselves up, so that their missing references do not meet in one task.
+    revisit = F.col("record_type") == "revisit"
+    return (captures.withColumn("original", F.coalesce("original", "capture_id")).join(originals, "original", "left")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type",
+                    F.when(revisit, F.col("refers_to")).alias("refers_to")))
