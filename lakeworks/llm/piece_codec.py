@@ -21,14 +21,14 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from lakeworks.llm.shared import whole_text
 from lakeworks.session import load_table
 
 SPACE = "▁"  # marks a space inside pieces
 # Distinct words that a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 # Characters that are split into words at once.
 SLICE = 1_000_000
 
@@ -174,11 +174,20 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """Piece ids of every whole text, and whether decoding them gives the text back.
 
     Null counts as empty. Only texts that hold the space sign itself come back changed.
-    Returns doc_id, n_pieces, pieces and restored.
+    Both steps run in one Python worker. Returns doc_id, n_pieces, pieces and restored.
     """
-    encoded = docs.select("doc_id", whole_text().alias("text")).withColumn("pieces", encode_pieces(F.col("text"), path))
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                          (decode_pieces(F.col("pieces"), path) == F.col("text")).alias("restored"))
+    coded = StructType([StructField("pieces", ArrayType(IntegerType())), StructField("restored", BooleanType())])
+
+    @F.pandas_udf(coded)
+    def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = piece_codec(path)
+        for texts in batches:
+            pieces = codec.encode(texts)
+            yield pd.DataFrame({"pieces": pieces, "restored": [
+                codec.decode(found.tolist()) == text for found, text in zip(pieces, texts)]})
+
+    return docs.select("doc_id", round_trip(whole_text()).alias("coded")).select(
+        "doc_id", F.size("coded.pieces").alias("n_pieces"), "coded.pieces", "coded.restored")
 
 
 def piece_codes_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import pandas as pd
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeworks.llm import piece_codec, token_counts
@@ -44,4 +45,7 @@ def test_odd_documents(odd_docs, no_docs, tokenizers_dir):
     assert counts[3]["n_tokens"] == counts[4]["n_tokens"] == 0 and counts[6]["n_tokens"] == 30001 and counts[6]["over_limit"]
     coded = {r["doc_id"]: r for r in piece_codec.encode_documents(odd_docs, pieces).collect()}
     assert all(r["restored"] for r in coded.values()) and coded[3]["pieces"] == []
+    back = piece_codec.encode_documents(odd_docs, pieces).select(
+        "doc_id", piece_codec.decode_pieces(piece_codec.encode_pieces(F.lit("a b"), pieces), pieces).alias("text"))
+    assert {r["text"] for r in back.collect()} == {"a b"}
     assert token_counts.count_tokens(no_docs, words).count() == piece_codec.encode_documents(no_docs, pieces).count() == 0
