@@ -141,4 +141,4 @@ def source_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     position = position_at(F.col("first_word") / F.greatest("target", F.lit(1.0)), F.col("segments"))
     return (plan.withColumn("position", F.when(F.col("taken") > 0, position))
             .select("doc_id", "source", "size", "source_size", "target", "taken", "position")
-            .repartitionByRange("position").sortWithinPartitions("position"))
+            .repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id"))
