@@ -214,6 +214,15 @@ def store_daily_rentals(rental, inventory, payment) -> DataFrame:
                  F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(15,2)").alias("revenue")))
 
 
+def store_monthly_revenue(payment, rental, inventory) -> DataFrame:
+    """Payments and their revenue per store of the rented copy and month of payment."""
+    return (payment.select("rental_id", "amount", F.date_format("payment_date", "yyyy-MM").alias("month"))
+            .join(rental.select("rental_id", "inventory_id"), "rental_id")
+            .join(inventory.select("inventory_id", "store_id"), "inventory_id")
+            .groupBy("store_id", "month")
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(15,2)").alias("revenue")))
+
+
 def film_rental_counts(film, inventory, rental, payment) -> DataFrame:
     """Rentals and payment revenue of every film, zero for films never rented."""
     return (film.select("film_id", "title")
@@ -393,3 +402,7 @@ approx_rental_duration_quantiles_job = _job(rental_duration_quantiles, "rental",
 def rental_table_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each of the eight rental tables stored in ``root``."""
     return rental_table_counts({n: load_table(spark, root, n) for n in RENTAL_TABLES})
+
+
+def store_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    return store_monthly_revenue(*[load_table(spark, root, t) for t in ("payment", "rental", "inventory")])

@@ -92,6 +92,11 @@ def test_actor_ranks_and_unstocked_films(spark):
     assert rows_of(R.unstocked_films(film, inventory)) == [(12, "C")]
 
 
+def test_monthly_revenue_adds_up_to_daily(spark, sf01):
+    total = lambda job: rows_of(job(spark, sf01).groupBy("store_id").agg(F.sum("revenue")))
+    assert total(R.store_monthly_revenue_job) == total(R.store_daily_rentals_job) != []
+
+
 def test_duplicate_category_name_fails(spark):
     actor, film, category, film_category, film_actor, *_ = _tiny(spark)
     doubled = category.unionByName(spark.createDataFrame([(4, "Children")], "category_id bigint, name string"))
