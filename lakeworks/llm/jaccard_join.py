@@ -1,8 +1,8 @@
 """Join documents whose sets of word shingles are alike, without losing a link.
 
 Each set is cut into segments by hash, more of them than two similar sets can differ in,
-so similar sets agree in a whole segment. Documents that share segments form candidate
-groups, and a signature tree finds the true links within each group.
+so similar sets agree in a whole segment. Documents of about the same size that share segments
+form candidate groups, and a signature tree finds the true links within each group.
 """
 
 from __future__ import annotations
@@ -54,20 +54,26 @@ def segment_count(low: int, high: int, percent: int) -> tuple[int, int]:
     return differ + 1 + spare, spare
 
 
-def segment_signatures(found: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's segments; two similar, unequal sets have one in common at least.
+def size_class_of(size: int, percent: int) -> int:
+    """The size class of a set with ``size`` shingles; -1 for an empty one."""
+    return int(np.searchsorted(size_classes(percent, 1 << int(size).bit_length()), size, "right")) - 1
+
+
+def segment_signatures(found: np.ndarray, percent: int) -> dict[int, np.ndarray]:
+    """Hashes of a set's segments by size class; two similar, unequal sets have one in common at least.
 
     Similar sets lie in the same size class or in neighbouring ones, so a set is cut for its own
     class and for the one below. Empty segments say nothing: a set with more of them than may be
     is cut again by another hash, and so is any set that depends on it.
     """
     classes = size_classes(percent, 1 << int(len(found)).bit_length())
-    own = int(np.searchsorted(classes, len(found), "right")) - 1
-    signatures = []
+    own = size_class_of(len(found), percent)
+    signatures = {}
     for size_class in {own, max(0, own - 1)}:
         segments, spare = segment_count(int(classes[size_class]), int(classes[size_class + 1]) - 1, percent)
         if not segments:
             continue
+        parts = []
         edges = (np.arange(segments + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(segments)
         for cut in range(CUTS):
             keys = found if not cut else np.sort(mixed(found, 50 + cut))
@@ -77,10 +83,11 @@ def segment_signatures(found: np.ndarray, percent: int) -> np.ndarray:
             names = mixed(np.arange(segments, dtype=np.uint64), 100 + size_class * CUTS + cut)
             values = mixed(sums[at[1:]] - sums[at[:-1]] + names)
             enough = (~full).sum() <= spare
-            signatures.append(values[full] if enough or cut < CUTS - 1 else values)
+            parts.append(values[full] if enough or cut < CUTS - 1 else values)
             if enough:
                 break
-    return np.concatenate(signatures) if signatures else np.empty(0, np.uint64)
+        signatures[size_class] = np.concatenate(parts)
+    return signatures
 
 
 def _set_hashes(found: np.ndarray) -> tuple[int, int]:
@@ -89,30 +96,40 @@ def _set_hashes(found: np.ndarray) -> tuple[int, int]:
                 int(mixed(found, 2).sum(dtype=np.uint64).astype(np.int64)))
 
 
-def describe_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Size and 128-bit hash of every document's shingle set: doc_id, n_shingles, set_a, set_b."""
+def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Size, size class and 128-bit hash of every document's shingle set.
+
+    Returns doc_id, n_shingles, size_class, set_a and set_b.
+    """
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), *_set_hashes(s)) for s in shingle_sets(batch.column("text"), words)]
-            columns = np.array(rows, np.int64).reshape(-1, 3).T
+            rows = [(len(s), size_class_of(len(s), percent), *_set_hashes(s))
+                    for s in shingle_sets(batch.column("text"), words)]
+            columns = np.array(rows, np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)],
-                                             ["doc_id", "n_shingles", "set_a", "set_b"])
+                                             ["doc_id", "n_shingles", "size_class", "set_a", "set_b"])
 
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(
-        described, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_a long, set_b long")
+        described, f"doc_id {id_type}, n_shingles long, size_class long, set_a long, set_b long")
 
 
 def shared_segments(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all sets which share a segment, each named by its first hash."""
+    """Links (a, b) that connect all sets which share a segment of one size class.
+
+    A set is one node in each class that it is cut for, named by its first hash XOR the class, so
+    chance agreements don't chain sets of very different sizes into one group.
+    """
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, nodes, seen = [np.empty(0, np.int64)], [np.empty(0, np.int64)], set()
             for found in shingle_sets(batch.column("text"), words):
-                node = _set_hashes(found)[0] if len(found) else None
-                if node is not None and node not in seen:
-                    seen.add(node)
-                    keys.append(segment_signatures(found, percent).view(np.int64))
-                    nodes.append(np.full(len(keys[-1]), node))
+                name = _set_hashes(found)[0] if len(found) else None
+                if name is not None and name not in seen:
+                    seen.add(name)
+                    for size_class, signatures in segment_signatures(found, percent).items():
+                        keys.append(signatures.view(np.int64))
+                        nodes.append(np.full(len(signatures), name ^ size_class))
             keys, nodes = np.concatenate(keys), np.concatenate(nodes)
             order = np.lexsort((nodes, keys))
             keys, nodes = keys[order], nodes[order]
@@ -149,7 +166,7 @@ def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _linked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """True links within candidate groups; texts has doc_id, text, group and the group's number of tiles."""
+    """True links within candidate groups; texts has doc_id, text, group and parts, the group's number of tiles."""
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
         sets = list(shingle_sets(pa.array(rows["text"], pa.string()), words))
@@ -173,17 +190,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     compared once, however many documents have them. Returns doc_id, n_shingles and component_id,
     one row per input row.
     """
-    described = saved(describe_sets(docs, words))
+    described = saved(describe_sets(docs, words, percent))
     same = ["n_shingles", "set_a", "set_b"]
-    sets = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    sets = described.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("first_id"), F.first("size_class").alias("size_class"))
     groups = connected_components(shared_segments(docs, words, percent))
-    candidates = saved(sets.join(groups, F.col("set_a") == F.col("node"))
+    cut_for = F.array_distinct(F.array("size_class", F.greatest(F.lit(0), F.col("size_class") - 1)))
+    candidates = saved(sets.select("first_id", "n_shingles", "set_a", F.explode(cut_for).alias("cut"))
+                       .join(groups, F.col("set_a").bitwiseXOR(F.col("cut")) == F.col("node"))
                        .select(F.col("first_id").alias("doc_id"), "n_shingles", F.col("component").alias("group")))
     parts = candidates.groupBy("group").agg(
         F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("parts"))
+    # A document is in two groups at most.
+    places = candidates.join(parts, "group").groupBy("doc_id").agg(
+        F.collect_set(F.struct("group", "parts")).alias("places"))
     texts = (_only(docs.select("doc_id", whole_text().alias("text")), candidates)
-             .join(candidates.select("doc_id", "group"), "doc_id").join(parts, "group"))
-    linked = connected_components(_linked_sets(texts.dropDuplicates(["doc_id"]), words, percent))
+             .dropDuplicates(["doc_id"]).join(places, "doc_id").select("doc_id", "text", F.inline("places")))
+    linked = connected_components(_linked_sets(texts, words, percent))
     labels = sets.join(linked, F.col("first_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id"))
     return (described.join(labels, same, "left")
