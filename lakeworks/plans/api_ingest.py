@@ -1,7 +1,7 @@
 """Sales API ingestion: land checked days as JSON, stage them as Avro, and report on them.
 
 ``ingest_sales_api`` walks each captured shop-day, lands the passing days in a
-JSON landing area and records them in its manifest. ``stage_sales_avro`` reads
+JSON landing area and records them in its day log. ``stage_sales_avro`` reads
 the landing area back, re-checks every day and replaces each passing day's
 staged Avro output. The reports (failures, daily totals, product revenue) run on
 the same verdicts and records without touching the landing area.
@@ -64,8 +64,7 @@ def ingest_sales_api(pages: DataFrame, out: str, days=None) -> DataFrame:
 def resume_ingest(pages: DataFrame, out: str, days=None) -> DataFrame:
     """Land only the requested days not completely landed under ``out``; return the landing.
 
-    Completely landed days (manifest entry, no unfinished part file) are not
-    read again; every other requested day is judged and landed as in a full
+    Completely landed days (by the landing's day log) are not read again; every other requested day is judged and landed as in a full
     run, so the landing ends as one uninterrupted run would leave it.
     """
     _require(out, "an output path")
@@ -235,7 +234,8 @@ def sales_api_to_avro(spark: SparkSession, pages: DataFrame, landing_root: str,
               .unionByName(stage_v.where(~F.col("passed"))
                            .select(*DAY, F.lit("stage").alias("step"), "reason")))
     report.write.mode("overwrite").parquet(report_root)
-    return landing.read_avro(spark, stage_root).join(landed, DAY, "left_semi")
+    staged = stage_v.where("passed").select(*DAY)
+    return landing.read_avro(spark, stage_root).join(staged, DAY, "left_semi")
 
 
 def sales_api_to_avro_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,15 +6,15 @@ is one JSON array of sale objects. A day is landed as one file per run of
 chunk, so a file, and the task building it, never holds more than that many
 pages), or as a single ``[]`` file when the day has no records. Days are
 written with dynamic partition overwrite: a landed day's directory is replaced
-as a whole and days not in the write keep their files. After the files are in
-place, the days are appended to a ``_landed`` manifest; a day counts as
-completely landed only when it is in the manifest and has no unfinished part
-file, so a run that stopped half way is detected and redone.
+as a whole and days not in the write keep their files. A day is logged as
+started before its directory is touched and as landed once its files are in
+place. It counts as completely landed only while its newest entry says so, so
+a run that stopped at any point is detected and its days are redone.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,11 @@ SALE_AVRO_SCHEMA = """{
     {"name": "price", "type": "int"}
   ]
 }"""
-MANIFEST = "_landed"
+SALE_COLUMNS = "client string, purchase_date string, product string, price int"
+DAY_LOG = "_day_log"
+# Writes each JSON text as it is: the text never holds these control characters.
+PLAIN_JSON_FILES = {"extension": "json", "sep": "\u0001", "quote": "\u0000", "escapeQuotes": "false",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 PAGES_PER_FILE = 64
 _DAY_PATH = r"shop_id=([^/]+)/batch_date=([^/]+)/[^/]*$"
 
@@ -65,44 +69,28 @@ def land_days(records: DataFrame, verdicts: DataFrame, root: str) -> DataFrame:
               .select(*DAY, F.to_json(F.transform("_rs", lambda x: x["r"])).alias("value")))
     empty = passing.where(F.col("records") == 0).select(*DAY, F.lit("[]").alias("value"))
     files = arrays.unionByName(empty)
-    run = uuid.uuid4().hex[:12]
+    _log_days(passing, root, "started")
     # Each (day, chunk) row is one file; rows stay spread by chunk, so a very
     # large day is written by many tasks, not one.
     (files.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
-     .partitionBy(*DAY).text(root))
-    _finish_part_files(spark, root, run)
-    landed = passing.select(*DAY, "records", F.lit(run).alias("run_id"))
-    landed.write.mode("append").parquet(f"{root}/{MANIFEST}")
-    return landed
+     .options(**PLAIN_JSON_FILES).partitionBy(*DAY).csv(root))
+    _log_days(passing, root, "landed")
+    return passing
 
 
-def _finish_part_files(spark: SparkSession, root: str, run: str) -> None:
-    """Give the freshly written part files of ``root`` their ``.json`` names.
-
-    Only file-system metadata is touched (one rename per file written by this
-    run); no data passes through the driver.
-    """
-    jvm, fs = _fs(spark, root)
-    for status in _glob(spark, f"{root}/shop_id=*/batch_date=*/part-*.txt"):
-        src = status.getPath()
-        name = src.getName()[: -len(".txt")]
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(src.getParent(), f"{name}-{run}.json"))
+def _log_days(days: DataFrame, root: str, state: str) -> None:
+    """Append the state that the given days have reached to the day log of ``root``."""
+    (days.select(*DAY, F.lit(time.time_ns()).alias("at"), F.lit(state).alias("state"))
+     .write.mode("append").parquet(f"{root}/{DAY_LOG}"))
 
 
 def complete_days(spark: SparkSession, root: str) -> DataFrame:
-    """Days completely landed under ``root``: in the manifest, with no unfinished part file."""
-    schema = "shop_id bigint, batch_date string"
-    try:
-        manifest = spark.read.parquet(f"{root}/{MANIFEST}").select(*DAY).distinct()
-    except Exception:
-        return spark.createDataFrame([], schema)
-    unfinished = [(int(s.getPath().getParent().getParent().getName().split("=", 1)[1]),
-                   s.getPath().getParent().getName().split("=", 1)[1])
-                  for s in _glob(spark, f"{root}/shop_id=*/batch_date=*/part-*.txt")]
-    if unfinished:
-        manifest = manifest.join(spark.createDataFrame(unfinished, schema), DAY, "left_anti")
-    return manifest
+    """Days completely landed under ``root``: those whose newest log entry is "landed"."""
+    if not _glob(spark, f"{root}/{DAY_LOG}/*.parquet"):
+        return spark.createDataFrame([], "shop_id bigint, batch_date string")
+    return (spark.read.parquet(f"{root}/{DAY_LOG}").groupBy(*DAY)
+            .agg(F.max_by("state", "at").alias("state")).where("state = 'landed'").select(*DAY))
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -110,8 +98,11 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 
     Columns: ``shop_id``, ``batch_date`` (from the directory names), ``file``
     (full path), ``file_name``, ``length`` and ``text``. Zero-byte files are
-    kept (a whole-text scan would silently skip them).
+    kept (a whole-text scan would silently skip them). No landed day gives no rows.
     """
+    if not _glob(spark, f"{root}/shop_id=*"):
+        return spark.createDataFrame([], "shop_id bigint, batch_date string, file string, file_name string, "
+                                         "length bigint, text string")
     raw = (spark.read.format("binaryFile")
            .option("pathGlobFilter", "*.json")
            .load(f"{root}/shop_id=*/batch_date=*/"))
@@ -156,13 +147,15 @@ def write_avro_days(records: DataFrame, root: str) -> None:
 
 def write_empty_avro_day(spark: SparkSession, root: str, shop_id: int, batch_date: str) -> None:
     """Replace one day's staged output with an empty Avro file under the sale record."""
-    empty = spark.createDataFrame([], "client string, purchase_date string, product string, price int")
+    empty = spark.createDataFrame([], SALE_COLUMNS)
     (empty.coalesce(1).write.mode("overwrite").option("avroSchema", SALE_AVRO_SCHEMA)
      .format(AVRO_FORMAT).save(f"{root}/shop_id={shop_id}/batch_date={batch_date}"))
 
 
 def read_avro(spark: SparkSession, root: str) -> DataFrame:
-    """Staged records with their day taken from the directory names."""
+    """Staged records with their day taken from the directory names; no rows if no day is staged."""
+    if not _glob(spark, f"{root}/shop_id=*"):
+        return spark.createDataFrame([], f"shop_id bigint, batch_date string, {SALE_COLUMNS}")
     raw = spark.read.format(AVRO_FORMAT).load(f"{root}/shop_id=*/batch_date=*/")
     path = F.col("_metadata.file_path")
     return raw.select(

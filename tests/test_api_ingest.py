@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -169,6 +170,34 @@ def test_failed_day_keeps_old_landing_and_empty_day_lands_brackets(spark, workdi
         A.ingest_sales_api(_pages(spark, []), out, days=[])
 
 
+def test_no_passing_day_gives_no_rows(spark, workdir):
+    pages = _pages(spark, [("2022-08-01", 1, 500, None)])
+    A.ingest_sales_api(pages, f"{workdir}/land")
+    assert landing.landed_records(spark, f"{workdir}/land").collect() == []
+    assert A.sales_api_to_avro(spark, pages, f"{workdir}/l", f"{workdir}/s", f"{workdir}/r").collect() == []
+
+
+def test_day_that_no_longer_stages_gives_no_rows(spark, workdir):
+    day, out = "2022-08-01", [f"{workdir}/{x}" for x in "lsr"]
+    good, unpriced = ([(day, 1, 200, json.dumps([_sale(day, price=price)])), (day, 2, 204, None)] for price in (1, None))
+    assert A.sales_api_to_avro(spark, _pages(spark, good), *out).count() == 1
+    assert A.sales_api_to_avro(spark, _pages(spark, unpriced), *out).collect() == []
+    assert landing.read_avro(spark, out[1]).count() == 1
+
+
+def test_resume_redoes_a_day_stopped_while_it_was_replaced(spark, workdir):
+    out, days = f"{workdir}/land", ["2022-08-01", "2022-08-02"]
+    # A made-up name with characters that a delimited file would quote or trim.
+    client = ' "a",\\b\n\u0001é '
+    pages = _pages(spark, [row for d in days for row in ((d, 1, 200, json.dumps([_sale(d, client)])), (d, 2, 204, None))])
+    A.ingest_sales_api(pages, out)
+    landing._log_days(spark.createDataFrame([(1, days[0])], "shop_id bigint, batch_date string"), out, "started")
+    shutil.rmtree(f"{out}/shop_id=1/batch_date={days[0]}")
+    assert [r.batch_date for r in landing.complete_days(spark, out).collect()] == days[1:]
+    got = A.resume_ingest(pages, out).collect()
+    assert sorted((r.batch_date, r.client) for r in got) == [(d, client) for d in days]
+
+
 def test_stage_rejects_bad_files(spark, workdir):
     land = f"{workdir}/land"
     good, bad_obj, zero = [f"{land}/shop_id=1/batch_date=2022-08-0{i}" for i in (1, 2, 3)]
