@@ -19,6 +19,16 @@ from lakeworks.session import load_table
 
 # A passage ends with its line, or with its sentence.
 PASSAGE_END = r"(?<=[.!?])[\x20\x09-\x0D]+|[\x0A-\x0D]+"
+# A longer passage is cut after so many words, at one word of eight on average. In a run of
+# characters without a space, as in Chinese, each character from the 33rd on counts as a word.
+WHOLE_WORDS = 32
+CUT_ODDS = 8
+WORD_START = r"(?<=[\x20\x09-\x0D])(?![\x20\x09-\x0D])"
+MANY_WORDS = rf"^(?:[^\x20\x09-\x0D]*+[\x20\x09-\x0D]++){{{WHOLE_WORDS}}}"
+LONG_RUN = r"(?:^|(?<=[\x20\x09-\x0D]))[^\x20\x09-\x0D]{33}"
+RUN_START = WORD_START + r"|(?<=[^\x20\x09-\x0D]{32,64})(?![\x20\x09-\x0D]|\p{Cs})"
+# Repetitive text may have no word to cut at; its pieces end after so many characters.
+PIECE = r"[^\n]{1,1000}"
 # Cells per row of a fingerprint. Tables for comparing have more: at least so many per passage,
 # and eight times as many with each retry.
 ROW_CELLS = 8
@@ -38,9 +48,24 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(F.shiftrightunsigned(digest, CHECK_BITS)).bitwiseAND((1 << CHECK_BITS) - 1)
 
 
+def _pieces(passage: Column) -> Column:
+    """Cut a passage at words chosen by their hash, so that an edit changes only the pieces around it.
+
+    Whether a word ends a piece depends on nothing after it: what precedes an edit stays as it is.
+    """
+    def marked(words: Column) -> Column:
+        ends = lambda word, at: (at >= WHOLE_WORDS) & (F.pmod(F.xxhash64(F.get(words, at - 1), word), F.lit(CUT_ODDS)) == 0)
+        return F.transform(words, lambda word, at: F.when(ends(word, at), F.concat(word, F.lit("\n"))).otherwise(word))
+
+    words = F.when(passage.rlike(LONG_RUN), F.split(passage, RUN_START)).otherwise(F.split(passage, WORD_START))
+    return F.split(F.regexp_replace(F.array_join(_with(words, marked), ""), PIECE, "$0\n"), "\n+")
+
+
 def passages(text: Column) -> Column:
-    """A text's distinct passages."""
-    return F.array_distinct(F.array_remove(F.split(text, PASSAGE_END), ""))
+    """A text's distinct passages, long ones in pieces."""
+    found = F.transform(F.split(text, PASSAGE_END), lambda passage: F.when(
+        passage.rlike(MANY_WORDS) | passage.rlike(LONG_RUN), _pieces(passage)).otherwise(F.array(passage)))
+    return F.array_distinct(F.array_remove(F.flatten(found), ""))
 
 
 def passage_digest(passage: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -84,6 +85,26 @@ def test_fingerprints_of_edited_texts(spark):
     assert got[0]["fingerprint"] == got[30]["fingerprint"] != got[20]["fingerprint"]
 
 
+@pytest.mark.parametrize("space,letters", [(" ", "abcdefgh"), ("", "abcdefgh"), ("", "中文字😀😁好人大")])
+def test_an_edit_changes_only_the_pieces_of_a_long_passage_around_it(spark, space, letters):
+    rng = random.Random(3)
+    words = ["".join(rng.choices(letters, k=4)) for _ in range(1500)]
+    text, edited = space.join(words), space.join([*words[:700], "new", *words[701:]])
+    same, other = "again " * 3000, "again " * 1500 + "new " + "again " * 1499
+    row = spark.createDataFrame([(text, edited, same, other)], "a string, b string, c string, d string").select(
+        *[fingerprints.passages(F.col(c)).alias(c) for c in "abcd"]).first()
+    assert all(piece in text for piece in row["a"]) and all(piece in edited for piece in row["b"])
+    assert len(row["a"]) > 100 and len(set(row["a"]) ^ set(row["b"])) <= 8
+    assert set(row["c"]) & set(row["d"])
+
+
+def test_a_long_passage_with_a_new_second_half_stays_near(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(400)) for name in "ab"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in fingerprints.compare_with_edits(rows).collect():
+        assert 0.2 < row["near_edited"] < 0.5 and row["near_next"] == 0
+
+
 def test_peeling_recovers_entangled_digests_with_larger_tables(spark):
     left = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: fingerprints.passage_digest(i.cast("string")))
     cells = F.lit(8).cast("bigint")
