@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
@@ -96,22 +96,27 @@ def _set_hashes(found: np.ndarray) -> tuple[int, int]:
                 int(mixed(found, 2).sum(dtype=np.uint64).astype(np.int64)))
 
 
+def _row_key() -> Column:
+    """Names a row by its id and text, as ids may be null or repeated."""
+    return F.xxhash64("doc_id", whole_text())
+
+
 def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Size, size class and 128-bit hash of every document's shingle set.
 
-    Returns doc_id, n_shingles, size_class, set_a and set_b.
+    Returns doc_id, key, n_shingles, size_class, set_a and set_b.
     """
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(len(s), size_class_of(len(s), percent), *_set_hashes(s))
                     for s in shingle_sets(batch.column("text"), words)]
             columns = np.array(rows, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)],
-                                             ["doc_id", "n_shingles", "size_class", "set_a", "set_b"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), *map(pa.array, columns)],
+                                             ["doc_id", "key", "n_shingles", "size_class", "set_a", "set_b"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(
-        described, f"doc_id {id_type}, n_shingles long, size_class long, set_a long, set_b long")
+    return docs.select("doc_id", _row_key().alias("key"), whole_text().alias("text")).mapInArrow(
+        described, f"doc_id {id_type}, key long, n_shingles long, size_class long, set_a long, set_b long")
 
 
 def shared_segments(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -156,70 +161,85 @@ def shared_segments(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows whose id may be wanted, by a bitmap of at most a megabyte, so most texts need no shuffle."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    """Rows whose key may be wanted, by a bitmap of at most a megabyte, so most texts need no shuffle."""
+    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
     words = (wanted.select(place.alias("place"))
              .groupBy(F.shiftright("place", 5).cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")))
     return docs.join(F.broadcast(words), (F.shiftright(place, 5).cast("int") == F.col("word")) & (
-        F.expr(f"shiftright(bits, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) & 31 as int)) & 1") == 1), "left_semi")
+        F.expr(f"shiftright(bits, cast(pmod(xxhash64(key), {FILTER_BITS}) & 31 as int)) & 1") == 1), "left_semi")
 
 
 def _linked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """True links within candidate groups; texts has doc_id, text, group and parts, the group's number of tiles."""
+    """True links within candidate groups; texts has key, text, group and parts, the group's number of tiles."""
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id")
+        rows = rows.sort_values("key")
         sets = list(shingle_sets(pa.array(rows["text"], pa.string()), words))
         side = (rows["part"] != rows["part"].min()).to_numpy().astype(int)
         first = connect_similar(sets, side, percent)
-        ids = rows["doc_id"].to_numpy()
-        return pd.DataFrame({"a": ids, "b": ids[first]})
+        keys = rows["key"].to_numpy()
+        return pd.DataFrame({"a": keys, "b": keys[first]})
 
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.least(F.col("part"), other).alias("low"), F.greatest(F.col("part"), other).alias("high")))
     return (texts.withColumn("part", part).withColumn("tile", F.explode(tiles))
             .groupBy("group", "tile").applyInPandas(compared, "a long, b long").where("a != b"))
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Label every document with the smallest doc_id that it reaches through similar documents.
+def _first(doc_id: str) -> Column:
+    """Id and key of the row with the smallest id; rows without an id come last."""
+    return F.min(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "key"))
 
-    Two documents are linked when their shingle sets overlap in at least ``percent`` percent of
-    their union. Ids are integers. Documents without words are linked with nothing. Equal sets are
-    compared once, however many documents have them. Returns doc_id, n_shingles and component_id,
-    one row per input row.
-    """
+
+def _label_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Describe every row and add ``first``, the id and key of the first row that it reaches; null without words."""
     described = saved(describe_sets(docs, words, percent))
     same = ["n_shingles", "set_a", "set_b"]
     sets = described.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("first_id"), F.first("size_class").alias("size_class"))
+        _first("doc_id").alias("own"), F.first("size_class").alias("size_class")).withColumn("key", F.col("own.key"))
     groups = connected_components(shared_segments(docs, words, percent))
     cut_for = F.array_distinct(F.array("size_class", F.greatest(F.lit(0), F.col("size_class") - 1)))
-    candidates = saved(sets.select("first_id", "n_shingles", "set_a", F.explode(cut_for).alias("cut"))
+    candidates = saved(sets.select("key", "n_shingles", "set_a", F.explode(cut_for).alias("cut"))
                        .join(groups, F.col("set_a").bitwiseXOR(F.col("cut")) == F.col("node"))
-                       .select(F.col("first_id").alias("doc_id"), "n_shingles", F.col("component").alias("group")))
+                       .select("key", "n_shingles", F.col("component").alias("group")))
     parts = candidates.groupBy("group").agg(
         F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("parts"))
-    # A document is in two groups at most.
-    places = candidates.join(parts, "group").groupBy("doc_id").agg(
+    # A set is in two groups at most.
+    places = candidates.join(parts, "group").groupBy("key").agg(
         F.collect_set(F.struct("group", "parts")).alias("places"))
-    texts = (_only(docs.select("doc_id", whole_text().alias("text")), candidates)
-             .dropDuplicates(["doc_id"]).join(places, "doc_id").select("doc_id", "text", F.inline("places")))
-    linked = connected_components(_linked_sets(texts, words, percent))
-    labels = sets.join(linked, F.col("first_id") == F.col("node"), "left").select(
-        *same, F.coalesce("component", "first_id").alias("component_id"))
-    return (described.join(labels, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    texts = (_only(docs.select(_row_key().alias("key"), whole_text().alias("text")), candidates)
+             .dropDuplicates(["key"]).join(places, "key").select("key", "text", F.inline("places")))
+    linked = connected_components(_linked_sets(texts, words, percent)).withColumnRenamed("node", "key")
+    firsts = (linked.join(sets.select("key", F.col("own.id").alias("id")), "key")
+              .groupBy("component").agg(_first("id").alias("first")))
+    labels = sets.join(linked.join(firsts, "component").select("key", "first"), "key", "left").select(
+        *same, F.coalesce("first", "own").alias("first"))
+    return described.join(labels, same, "left")
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Label every document with the smallest doc_id that it reaches through similar documents.
+
+    Two documents are linked when their shingle sets overlap in at least ``percent`` percent of
+    their union. Ids are integers; they may be null or repeated, as documents are told apart by
+    their texts. Documents without words are linked with nothing. Equal sets are compared once,
+    however many documents have them. Returns doc_id, n_shingles and component_id, one row per input row.
+    """
+    return _label_rows(docs, words, percent).select(
+        "doc_id", "n_shingles", F.coalesce("first.id", "doc_id").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones; columns stay as they are."""
-    kept = (similar_documents(docs, words, percent)
-            .where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct())
-    one = Window.partitionBy("id").orderBy("id")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    return (rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+    """Keep the document with the smallest id of each group of similar ones; columns stay as they are.
+
+    A document without an id is kept if none in its group has one. Of rows that repeat both id and text one stays.
+    """
+    kept = (_label_rows(docs, words, percent)
+            .where(F.coalesce("first.key", "key") == F.col("key")).select("key").distinct())
+    one = Window.partitionBy("key").orderBy("key")
+    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("key"))
+    return (rows.join(kept, "key", "left_semi")
             .withColumn("copy", F.row_number().over(one)).where("copy = 1").select("row.*"))
 
 

@@ -71,6 +71,15 @@ def test_odd_documents_join(odd_docs, no_docs):
     assert jaccard_join.drop_similar(no_docs).count() == 0
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    text = lambda name, last="": " ".join(f"{name}{i}" for i in range(60)) + last
+    rows = [(None, text("a")), (None, text("b")), (None, text("b", " more")), (7, text("c")), (7, text("d")), (7, text("d")),
+            (8, text("d", " more")), (None, text("c", " more")), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"].split(" ")[0]) for r in jaccard_join.drop_similar(docs).collect()]
+    assert sorted(kept, key=str) == [(7, "c0"), (7, "d0"), (None, ""), (None, "a0"), (None, "b0")]
+
+
 def test_tree_finds_links_between_two_sides_only_where_asked():
     base = np.arange(1, 101, dtype=np.uint64) * np.uint64(2**57 + 12345)
     sets = [np.sort(np.delete(base, i)) for i in range(40)] + [np.sort(base + np.uint64(1))]
