@@ -1,14 +1,14 @@
 """Build reply-ordered conversations from messages that quote each other.
 
 Quoted lines are told by their leading '>' signs, one per level. Each quoted passage is
-normalised, hashed and joined to the first message of the conversation that wrote it, which
-links the quoting message to the one that it answers. Messages then come without quotes,
+normalised, hashed and traced to the latest earlier message of the conversation that wrote it,
+which links the quoting message to the one that it answers. Messages then come without quotes,
 ordered by thread.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.shared import SPACE_RUNS, saved
@@ -35,15 +35,15 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     """Which earlier message each message quotes: conv_id, turn, reply_to.
 
     A message answers the latest of the earlier messages whose own passages it quotes at the first
-    level, or at the outermost level that is found. The first writer of a passage counts as its
-    source, so a passage that thousands share makes one candidate.
+    level, or at the outermost level that is found. The latest writer before the quote counts as a
+    passage's source, so a passage that thousands share makes one candidate per quote.
     """
     passages = (messages.select("conv_id", "turn", F.explode(_lines(F.col("text"))).alias("line"))
                 .select("conv_id", "turn", quote_level(F.col("line")).alias("level"),
                         passage_hash(F.col("line")).alias("passage")).where("passage is not null"))
-    written = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    quoted = passages.where("level > 0").groupBy("conv_id", "turn", "passage").agg(F.min("level").alias("level"))
-    return (quoted.join(written, ["conv_id", "passage"]).where("source < turn")
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    return (passages.withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+            .where("level > 0 and source is not null")
             .groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "source"))["source"].alias("reply_to")))
 
 

@@ -131,6 +131,15 @@ def test_archives_round_trip(spark, workdir):
     assert all(r["request"]["payload"] is not None for r in captures)
 
 
+def test_quotes_of_a_repeated_line_answer_its_latest_writer(spark):
+    # Made-up turns: three people say the same before and after it is quoted.
+    rows = [(1, 0, "a", "ok"), (1, 1, "b", "Shall we?"), (1, 2, "a", "> Shall we?\nok"), (1, 3, "b", "> ok\nGood."),
+            (1, 4, "c", "> ok\nok"), (1, 5, "b", "> OK\nBye.")]
+    got = quotations.order_by_replies(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r["turn"]: (r["reply_to"], r["thread"], r["depth"]) for r in got} == {
+        0: (None, 0, 0), 1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 4: (2, 1, 2), 5: (4, 1, 3)}
+
+
 def test_quotes_link_messages(spark):
     # Made-up mails: turn 2 answers turn 0, turn 3 answers turn 2 and carries its quote along.
     rows = [(1, 0, "user", "When do we meet?\nAnd where?"), (1, 1, "user", "Other topic"),
