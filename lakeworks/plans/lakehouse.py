@@ -10,9 +10,9 @@ datasets and reports later schema changes without applying them.
 
 from __future__ import annotations
 
-import csv
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,21 +146,50 @@ def _empty_partitions(spark: SparkSession, path: str, days: list) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _csv_reader(spark: SparkSession):
+    return (spark.read.option("recursiveFileLookup", "true").option("samplingRatio", "1.0").option("header", "true")
+            .option("inferSchema", "true").option("multiLine", "true").option("escape", '"'))
+
+
 def _infer(spark: SparkSession, path: str, fmt: str):
-    reader = spark.read.option("recursiveFileLookup", "true").option("samplingRatio", "1.0")
     if fmt == "csv":
-        return (reader.option("header", "true").option("inferSchema", "true")
-                .option("multiLine", "true").option("escape", '"').csv(path).schema)
-    return reader.json(path).schema
+        return _csv_reader(spark).csv(path).schema
+    return spark.read.option("recursiveFileLookup", "true").option("samplingRatio", "1.0").json(path).schema
 
 
-def _csv_headers(spark: SparkSession, path: str) -> list[list[str]]:
-    """The distinct header rows of all CSV files below ``path``; only these few reach the driver."""
+def _csv_files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """All CSV files below ``path``, one list for each distinct header row."""
     lines = (spark.read.option("recursiveFileLookup", "true").text(path)
              .select("value", F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line")))
     first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    return [next(csv.reader([r["header"]])) for r in first.select("header").distinct().collect()]
+    # File paths come URL-encoded; a reader takes them plain.
+    return [[unquote(file) for file in r["files"]]
+            for r in first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()]
+
+
+def _widest(types: set[str]) -> str:
+    """The narrowest type that CSV inference gives to a column with values of all ``types``."""
+    for chain in (["int", "bigint", "decimal", "double"], ["date", "timestamp_ntz", "timestamp"]):
+        if types and all(t.split("(")[0] in chain for t in types):
+            return max(types, key=lambda t: (chain.index(t.split("(")[0]), t))
+    return types.pop() if len(types) == 1 else "string"
+
+
+def _infer_by_name(spark: SparkSession, groups: list[list[str]]) -> tuple[dict[str, str], set[str]]:
+    """Column types over files with different headers, and the columns that every header has.
+
+    Each group of files is inferred by itself. A column without values reads as string, so it counts for no type.
+    """
+    types, common = {}, None
+    for paths in groups:
+        rows = _csv_reader(spark).csv(paths)
+        quoted = {c: F.col("`" + c.replace("`", "``") + "`") for c in rows.columns}
+        filled = rows.agg(*[F.count(c) for c in quoted.values()]).first()
+        for field, values in zip(rows.schema.fields, filled):
+            types.setdefault(field.name, set()).update([field.dataType.simpleString()] if values else [])
+        common = set(quoted) if common is None else common & set(quoted)
+    return {c: _widest(found) for c, found in types.items()}, common or set()
 
 
 def register_raw_zone(spark: SparkSession, raw_root: str, datasets: dict[str, str],
@@ -173,8 +202,8 @@ def register_raw_zone(spark: SparkSession, raw_root: str, datasets: dict[str, st
     registered schema; all files are compared with it and differences are
     reported as added, removed or retyped columns, never applied. JSON inference
     merges every record of every file. For CSV the header of every file counts:
-    a column is removed when some file lacks it, and types are compared when all
-    headers agree, as inference reads columns by position.
+    a column is removed when some file lacks it. As inference reads columns by
+    position, files with different headers are inferred apart and merged by name.
     """
     rows = []
     for name, fmt in datasets.items():
@@ -182,10 +211,10 @@ def register_raw_zone(spark: SparkSession, raw_root: str, datasets: dict[str, st
         table = f"{database}.raw_{name}"
         if spark.catalog.tableExists(table):
             old = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
-            headers = _csv_headers(spark, path) if fmt == "csv" else []
-            if len(headers) > 1:
-                new = {c: old.get(c, "string") for header in headers for c in header}
-                lacking = {c for header in headers for c in old if c not in header}
+            groups = _csv_files_by_header(spark, path) if fmt == "csv" else []
+            if len(groups) > 1:
+                new, common = _infer_by_name(spark, groups)
+                lacking = {c for c in old if c not in common}
             else:
                 new = {f.name: f.dataType.simpleString() for f in _infer(spark, path, fmt).fields}
                 lacking = {c for c in old if c not in new}

@@ -79,6 +79,18 @@ def test_raw_zone_reports_changes_without_applying(spark, workdir):
     spark.sql("DROP TABLE default.raw_things")
 
 
+def test_raw_zone_reports_types_when_headers_differ(spark, workdir):
+    raw = f"{workdir}/raw"
+    save = lambda rows, schema, folder: spark.createDataFrame(rows, schema).coalesce(1).write.option(
+        "header", True).csv(f"{raw}/parts/{folder}")
+    save([("1", "2", "3")], "id string, size string, rank string", "first")
+    assert lakehouse.register_raw_zone(spark, raw, {"parts": "csv"}).first().status == "created"
+    save([("5", "x2", "4", None)], "extra string, id string, size string, rank string", "new 100% day")
+    changes = lakehouse.register_raw_zone(spark, raw, {"parts": "csv"}).first().changes
+    spark.sql("DROP TABLE default.raw_parts")
+    assert sorted(changes) == ["added extra int", "retyped id int -> string"]
+
+
 def test_exact_csv_round_trip(spark, sf01, workdir):
     raw = load_table(spark, sf01, "raw_sales").select(*files.RAW_SALES_COLUMNS)
     files.write_csv_exact(raw, f"{workdir}/sales")
