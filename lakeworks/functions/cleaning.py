@@ -17,8 +17,8 @@ _ID_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 _YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # A four-digit year, a two-digit month and a one- or two-digit day.
 _SNAPSHOT_DIR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{1,2}$"
-# 'yyyy', 'yyyy-M' or 'yyyy-M-d', optionally followed by a space or 'T' and anything.
-_LOOSE_DATE_PATTERN = r"(?s)^([0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?)([ T].*)?\z"
+# 'yyyy', 'yyyy-M' or 'yyyy-M-d'; only a whole date may be followed by a space or 'T' and anything.
+_LOOSE_DATE_PATTERN = r"^([0-9]{4}(?:-[0-9]{1,2})?\z|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?=[ T]|\z))"
 
 
 def _col(c: str | Column) -> Column:
@@ -62,14 +62,13 @@ def clean_purchase_date(c: str | Column) -> Column:
 
 
 def clean_loose_date(c: str | Column) -> Column:
-    """Date from trimmed ``yyyy``, ``yyyy-M`` or ``yyyy-M-d`` text with an optional tail.
+    """Date from trimmed ``yyyy``, ``yyyy-M`` or ``yyyy-M-d`` text; only a whole date may have a tail.
 
     ``'2022-08-05 junk'`` gives 2022-08-05 and ``'2022'`` gives 2022-01-01;
-    ``'2022/09/01'``, ``'unknown'`` and impossible dates give NULL.
+    ``'2022 junk'``, ``'2022/09/01'``, ``'unknown'`` and impossible dates give NULL.
     """
     t = F.trim(_col(c))
-    head = F.regexp_extract(t, _LOOSE_DATE_PATTERN, 1)
-    return F.when(t.rlike(_LOOSE_DATE_PATTERN), head.try_cast("date"))
+    return F.regexp_extract(t, _LOOSE_DATE_PATTERN, 1).try_cast("date")
 
 
 def snapshot_date_from_dir(c: str | Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import load_table, run_dir, shared_dir
-from lakeworks.sources import api_pages, landing
+from lakeworks.sources import api_pages, landing, sales_api
 from lakeworks.sources.api_pages import DAY, RECORD_COLUMNS, RECORD_FIELDS
 
 _SALES_FILE = r"^sales_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
@@ -61,6 +61,20 @@ def ingest_sales_api(pages: DataFrame, out: str, days=None) -> DataFrame:
     return verdicts
 
 
+def ingest_live_sales(spark: SparkSession, transport, days, out: str, token: str | None = None) -> DataFrame:
+    """Fetch the given shop-days from the paged API, land the passing ones under ``out``, return the verdicts.
+
+    Days, output path and token are checked before any request; the token may also come from the
+    environment (see ``sales_api.fetch_pages``). The responses are written to the shared
+    folder first, so every page is requested once and all rules see the same answers.
+    """
+    _require(out, "an output path")
+    pages = sales_api.fetch_pages(spark, _require(days, "a list of days"), transport, token)
+    captured = f"{run_dir(spark, 'api_responses')}/pages"
+    pages.write.parquet(captured)
+    return ingest_sales_api(spark.read.parquet(captured), out)
+
+
 def resume_ingest(pages: DataFrame, out: str, days=None) -> DataFrame:
     """Land only the requested days not completely landed under ``out``; return the landing.
 
@@ -88,7 +102,7 @@ def stage_days(spark: SparkSession, landing_root: str, days: DataFrame | None =
     files = landing.read_landing(spark, landing_root)
     if days is not None:
         files = files.join(days, DAY, "left_semi")
-    length = F.json_array_length("text")
+    length = F.when(api_pages.is_one_json_value(F.col("text")), F.json_array_length("text"))
     per_file = files.select(*DAY, "file", "file_name", length.isNull().alias("_bad_file"),
                             F.coalesce(length, F.lit(0)).alias("_len"),
                             api_pages.parse_sales(F.col("text")).alias("_recs"))
@@ -246,22 +260,3 @@ def sales_api_to_avro_job(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = ["RECORD_COLUMNS", "ingest_sales_api", "resume_ingest", "stage_sales_avro", "sales_api_to_avro"]
 
-
-def sales_api_fetch_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch every captured shop-day through the paged-API client, replaying the captured responses.
-
-    One fetch per shop (the API serves one shop), each date its own task;
-    dates the client rejects are reported in ``error`` instead of failing the
-    whole run. Replay needs no real token, so a fixed placeholder is passed.
-    """
-    from lakeworks.sources.sales_api import ReplayTransport, fetch_sales
-
-    pages = _pages(spark, root)
-    path = f"{root.rstrip('/')}/api_sale_pages.parquet"
-    out = None
-    for shop in sorted(r[0] for r in pages.select("shop_id").distinct().collect()):
-        dates = sorted(r[0] for r in pages.where(F.col("shop_id") == shop).select("batch_date").distinct().collect())
-        got = fetch_sales(spark, dates, ReplayTransport(path, shop), token="replay",
-                          report_errors=True).select(F.lit(shop).cast("bigint").alias("shop_id"), "*")
-        out = got if out is None else out.unionByName(got)
-    return out

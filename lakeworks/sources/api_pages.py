@@ -1,10 +1,12 @@
 """Captured responses of the paged sales API: page classification, day verdicts and records.
 
 A day is one ``(shop_id, batch_date)``. Its pages are read from 1 upward: 204
-or 404 ends the day; a 200 body that is ``[]``, ``{}``, ``{"data": null}`` or
-``{"data": []}`` ends it too; a non-empty array (bare or under ``data``) gives
-records and the walk goes on. Any other status, a body that is not JSON, any
-other JSON shape, or a page number never captured before the end fails the day.
+or 404 ends the day; a 200 body without content (``null``, ``false``, ``0``,
+``""``, ``[]``, ``{}``, or an object whose ``data`` is one of these) ends it too;
+another array, bare or under ``data``, gives records and the walk goes on. Any
+other status, a body that is not JSON, any other JSON shape, or a page number
+never captured before the end fails the day. If a page was captured more than
+once, its latest response counts.
 A day that ends cleanly still fails when a record's ``purchase_date`` is missing
 or differs from the batch date.
 
@@ -40,14 +42,27 @@ def parse_sales(text: Column, envelope: bool = False) -> Column:
     return F.from_json(text, SALE_ARRAY)
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether the text holds one JSON value and nothing else.
+
+    The JSON functions stop after the first value, so text behind it is looked for separately.
+    """
+    return F.coalesce((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+                      & (F.size(F.json_object_keys(F.concat(F.lit('{"p":'), text, F.lit("}")))) == 1), F.lit(False))
+
+
+def _no_content(value: Column) -> Column:
+    """Whether a JSON scalar's text is false or a zero."""
+    return F.coalesce((value == "false") | (value.try_cast("double") == 0), F.lit(False))
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct response with ``kind`` and the parsed ``records``.
 
     ``kind`` is ``end``, ``records``, ``status``, ``json`` or ``shape``.
     Identical captured copies (same ``response_id``) count once. Shapes are
     told apart with the cheap JSON functions (array length, object keys, the
-    ``data`` member); the full VARIANT parser only runs to tell invalid JSON
-    from another JSON value, and records are read by the JSON reader.
+    ``data`` member), and records are read by the JSON reader.
     """
     body = F.col("body")
     arr_len = F.json_array_length(body)
@@ -57,28 +72,25 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     data_len = F.json_array_length(data)
     recs = (F.when(arr_len.isNotNull(), parse_sales(body))
             .otherwise(parse_sales(body, envelope=True)))
-    # The JSON functions stop after the first value, so text behind it is looked for separately.
-    one_value = ((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
-                 & (F.size(F.json_object_keys(F.concat(F.lit('{"p":'), body, F.lit("}")))) == 1))
-    valid_json = F.expr("try_parse_json(body)").isNotNull()
     # A text such as "[]" reads like an array; only these rare answers need the full parser.
     quoted = F.expr("schema_of_variant(try_variant_get(try_parse_json(body), '$.data', 'variant'))") == "STRING"
     kind = (F.when(F.col("status").isin(204, 404), "end")
             .when(F.col("status") != 200, "status")
-            .when(~F.coalesce(one_value, F.lit(False)), "json")
+            .when(~is_one_json_value(body), "json")
             .when(arr_len.isNotNull(),
                   F.when(arr_len == 0, "end").when(F.col("_recs").isNull(), "shape").otherwise("records"))
             .when(keys.isNotNull(),
                   F.when(F.size(keys) == 0, "end")
                   .when(~has_data, "shape")
                   .when(data.isNull(), "end")
-                  .when((data_len == 0) | (F.size(F.json_object_keys(data)) == 0),
+                  .when(data == "", "end")
+                  .when((data_len == 0) | (F.size(F.json_object_keys(data)) == 0) | _no_content(data),
                         F.when(quoted, "shape").otherwise("end"))
                   .when(data_len.isNull() | F.get_json_object(body, "$.data[0]").isNull(), "shape")
                   .when(F.col("_recs").isNull(), "shape").otherwise("records"))
-            .when(body.isNull() | ~valid_json, "json")
+            .when(F.trim(body).isin("null", '""') | _no_content(F.trim(body)), "end")
             .otherwise("shape"))
-    parsed = (pages.dropDuplicates(["response_id"])
+    parsed = (pages.dropDuplicates([*DAY, "page", "response_id"])
               .select(*DAY, "page", "status", "response_id", "fetched_at", "body", recs.alias("_recs")))
     return parsed.select(*DAY, "page", "status", "response_id", "fetched_at", kind.alias("kind"),
                          F.when(kind == "records", F.col("_recs")).alias("records"))
@@ -102,12 +114,12 @@ def day_verdicts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
         *DAY, "page", "kind", "response_id", "fetched_at",
         F.coalesce(F.size("records"), F.lit(0)).alias("n"),
         F.coalesce(_bad_dates(F.col("records"), F.col("batch_date")), F.lit(0)).alias("n_bad"))
-    # One response per page: the earliest capture if different responses share a page.
+    # One response per page: the latest capture if different responses share a page.
     # Everything below is an aggregation or a join keyed by (day, page) or by day,
     # with map-side partial aggregation, so a day with very many pages is not
     # sorted by a single task.
     one = (small.groupBy(*DAY, "page")
-           .agg(F.min_by(F.struct("kind", "response_id", "n", "n_bad"),
+           .agg(F.max_by(F.struct("kind", "response_id", "n", "n_bad"),
                          F.struct("fetched_at", "response_id")).alias("w"))
            .select(*DAY, "page", "w.*"))
     ends = (one.where(F.col("kind") != "records").groupBy(*DAY)

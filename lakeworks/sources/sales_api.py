@@ -1,158 +1,94 @@
-"""Paged sales API as a Spark Python data source: one input partition per date.
-
-``GET <base_url>/sales?date=<date>&page=<n>`` is requested from page 1 with the
-bare token in ``Authorization``. A date ends at an empty answer (``[]``,
-``{}``, ``{"data": []}``, ``{"data": null}``), a 204 or a 404. Any other
-status, a body that is not JSON or a JSON value of another shape fails the
-date. Dates are fetched in parallel by executors; pages of one date stay
-sequential, because the end is only known on reaching it.
-
-The token is read once on the driver when the source is registered (a missing
-token fails before any request) and travels inside the pickled source class,
-never in options, plans or logs. The transport is injectable: ``HttpTransport``
-talks to a live API and ``ReplayTransport`` serves captured responses from a
-Parquet table of pages, so the client runs without a network.
+"""The paged sales API as a Spark data source: one row per response, one task per shop and date.
+
+The pages of a shop's date are requested from 1 upward until the date ends or fails, because the
+end is only known on reaching it; shops and dates are fetched in parallel. The rows have the
+columns of captured responses, so ``api_pages`` judges live and captured pages alike. A request
+that fails without an answer gives a row with status 0, which fails its day and no other.
+
+The token is read once on Spark's driver (a missing token fails before any request) and travels
+inside the pickled source, never in options, plans, logs or rows. The transport is any
+object with ``get(shop_id, date, page, token)`` that returns a status and a body.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
-from collections.abc import Iterator
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-SCHEMA = ("batch_date string, page int, client string, purchase_date string, product string, "
-          "price int, error string")
-END_STATUSES = (204, 404)
+SCHEMA = "shop_id long, batch_date string, page int, status int, body string, fetched_at timestamp"
+NO_ANSWER = 0
 
 
 class HttpTransport:
-    """Live HTTP transport (standard library only)."""
+    """Requests pages over HTTP; ``{shop_id}`` in the base address stands for the shop."""
 
     def __init__(self, base_url: str, timeout: float = 30.0):
         self.base_url, self.timeout = base_url.rstrip("/"), timeout
 
-    def get(self, date: str, page: int, token: str) -> tuple[int, str | None]:
-        import urllib.error
-        import urllib.parse
-        import urllib.request
-
+    def get(self, shop_id: int, date: str, page: int, token: str) -> tuple[int, str | None]:
         query = urllib.parse.urlencode({"date": date, "page": page})
-        req = urllib.request.Request(f"{self.base_url}/sales?{query}", headers={"Authorization": token})
+        address = f"{self.base_url.replace('{shop_id}', str(shop_id))}/sales?{query}"
+        request = urllib.request.Request(address, headers={"Authorization": token})
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, None
+            with urllib.request.urlopen(request, timeout=self.timeout) as answer:
+                return answer.status, answer.read().decode("utf-8")
+        except urllib.error.HTTPError as error:
+            return error.code, None
 
 
-class ReplayTransport:
-    """Serves captured responses of one shop from a Parquet table of API pages.
+def has_sales(status: int, body: str | None) -> bool:
+    """Whether a response holds sales, so that the next page has to be requested."""
+    if status != 200 or body is None:
+        return False
+    try:
+        content = json.loads(body)
+    except ValueError:
+        return False
+    if isinstance(content, dict):
+        content = content.get("data")
+    return isinstance(content, list) and content != [] and all(isinstance(sale, dict) for sale in content)
+
+
+def fetch_day(transport, shop_id: int, date: str, token: str) -> Iterator[tuple]:
+    """The responses of one shop's date up to the one that ends or fails it, in the order of ``SCHEMA``."""
+    page, more = 1, True
+    while more:
+        try:
+            status, body = transport.get(shop_id, date, page, token)
+        except OSError:  # no connection, no name, or no answer in time
+            status, body = NO_ANSWER, None
+        yield shop_id, date, page, status, body, dt.datetime.now(dt.timezone.utc)
+        more, page = has_sales(status, body), page + 1
 
-    Each executor reads only the rows of its own date (a filtered Parquet
-    read); a page that was never captured fails like a network error.
-    """
 
-    def __init__(self, pages_path: str, shop_id: int):
-        self.pages_path, self.shop_id = pages_path, shop_id
-        self._cache: dict[str, dict[int, tuple[int, str | None]]] = {}
-
-    def _day(self, date: str) -> dict[int, tuple[int, str | None]]:
-        if date not in self._cache:
-            import pyarrow.parquet as pq
-
-            table = pq.read_table(self.pages_path, columns=["page", "status", "body", "fetched_at", "response_id"],
-                                  filters=[("shop_id", "=", self.shop_id), ("batch_date", "=", date)])
-            rows = sorted(table.to_pylist(), key=lambda r: (r["fetched_at"] is None, r["fetched_at"],
-                                                            r["response_id"]))
-            day: dict[int, tuple[int, str | None]] = {}
-            for r in rows:
-                day.setdefault(r["page"], (r["status"], r["body"]))
-            self._cache[date] = day
-        return self._cache[date]
-
-    def get(self, date: str, page: int, token: str) -> tuple[int, str | None]:
-        day = self._day(date)
-        if page not in day:
-            raise ConnectionError(f"no captured response for {date} page {page}")
-        return day[page]
-
-
-def page_records(body: str | None) -> list[dict] | None:
-    """Sale objects of one 200 body; ``None`` when the body ends the date; raises on a bad body."""
-    try:
-        payload = json.loads(body) if body is not None else None
-    except ValueError as err:
-        raise ValueError(f"response is not valid JSON: {err}") from err
-    if body is None:
-        raise ValueError("response has no body")
-    if isinstance(payload, dict):
-        if not payload:
-            return None
-        if "data" not in payload:
-            raise ValueError("response object has no data list")
-        payload = payload["data"]
-        if payload is None:
-            return None
-    if not isinstance(payload, list) or any(not isinstance(i, dict) for i in payload):
-        raise ValueError("response is neither a list of sales nor a data envelope")
-    return payload or None
-
-
-def fetch_date(transport, date: str, token: str) -> Iterator[tuple]:
-    """Page through one date; yields (batch_date, page, client, purchase_date, product, price, None)."""
-    page = 1
-    while True:
-        status, body = transport.get(date, page, token)
-        if status in END_STATUSES:
-            return
-        if status != 200:
-            raise RuntimeError(f"sales API answered {status} for date {date}, page {page}")
-        items = page_records(body)
-        if items is None:
-            return
-        for i in items:
-            price = i.get("price")
-            yield (date, page, _text(i.get("client")), _text(i.get("purchase_date")), _text(i.get("product")),
-                   price if isinstance(price, int) and not isinstance(price, bool) else None, None)
-        page += 1
-
-
-def _text(v):
-    return v if v is None or isinstance(v, str) else json.dumps(v)
-
-
-class _DatePartition(InputPartition):
-    def __init__(self, date: str):
-        super().__init__(date)
-        self.date = date
+class _DayPartition(InputPartition):
+    def __init__(self, shop_id: int, date: str):
+        super().__init__((shop_id, date))
+        self.shop_id, self.date = shop_id, date
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, dates: list[str], transport, token: str, report_errors: bool):
-        self.dates, self.transport, self.token, self.report_errors = dates, transport, token, report_errors
+    def __init__(self, days: list, transport, token: str):
+        self.days, self.transport, self.token = days, transport, token
 
-    def partitions(self):
-        return [_DatePartition(d) for d in self.dates]
+    def partitions(self) -> list[_DayPartition]:
+        return [_DayPartition(shop_id, date) for shop_id, date in self.days]
 
-    def read(self, partition):
-        if not self.report_errors:
-            yield from fetch_date(self.transport, partition.date, self.token)
-            return
-        rows = []
-        try:
-            for row in fetch_date(self.transport, partition.date, self.token):
-                rows.append(row)
-        except Exception as err:
-            yield (partition.date, None, None, None, None, None, f"{type(err).__name__}: {err}")
-            return
-        yield from rows
+    def read(self, partition: _DayPartition) -> Iterator[tuple]:
+        return fetch_day(self.transport, partition.shop_id, partition.date, self.token)
 
 
 class SalesApiSource(DataSource):
-    """Options: ``dates`` (comma-separated, required) and ``errors`` (``fail`` or ``report``)."""
+    """Takes the option ``days``: a JSON array of [shop_id, date] pairs."""
 
     _token: str | None = None
     _transport = None
@@ -164,33 +100,24 @@ class SalesApiSource(DataSource):
     def schema(self) -> str:
         return SCHEMA
 
-    def reader(self, schema):
-        dates = [d.strip() for d in self.options.get("dates", "").split(",") if d.strip()]
-        if not dates:
-            raise ValueError("the sales API source needs at least one date")
-        return _Reader(dates, self._transport, self._token, self.options.get("errors", "fail") == "report")
+    def reader(self, schema) -> _Reader:
+        return _Reader(json.loads(self.options["days"]), self._transport, self._token)
 
 
-def register_sales_api(spark: SparkSession, transport, token: str | None = None,
-                       token_env: str = "AUTH_TOKEN") -> str:
-    """Register the ``sales_api`` source with a transport and the API token.
+def fetch_pages(spark: SparkSession, days: Iterable[tuple[int, str]], transport, token: str | None = None,
+                token_env: str = "AUTH_TOKEN") -> DataFrame:
+    """The responses for every (shop_id, date), each requested when the frame is read.
 
-    The token comes from ``token`` or the driver's environment variable
-    ``token_env``; without one, registration fails before any request.
+    The token comes from ``token`` or from the environment variable ``token_env`` on Spark's driver.
     """
     token = token or os.environ.get(token_env)
     if not token:
-        raise RuntimeError(f"{token_env} is not set: the sales API needs a token")
+        raise ValueError(f"{token_env} is not set: the sales API needs a token")
+    days = sorted({(int(shop_id), str(date)) for shop_id, date in days})
+    if not days:
+        raise ValueError("at least one day is required")
     source = type("SalesApi", (SalesApiSource,), {"_token": token, "_transport": transport})
     spark.dataSource.register(source)
-    return "sales_api"
-
-
-def fetch_sales(spark: SparkSession, dates: list[str], transport, token: str | None = None,
-                report_errors: bool = False):
-    """Sales of every date, fetched in parallel (one task per date)."""
-    name = register_sales_api(spark, transport, token)
-    reader = spark.read.format(name).option("dates", ",".join(dates))
-    if report_errors:
-        reader = reader.option("errors", "report")
-    return reader.load()
+    pages = spark.read.format(source.name()).option("days", json.dumps(days)).load()
+    # A response is known by its day and page: each is requested once.
+    return pages.select(F.xxhash64("shop_id", "batch_date", "page").alias("response_id"), "*")

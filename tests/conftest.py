@@ -1,19 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB checker."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
-import decimal
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["raw_sales", "customer_snapshots", "user_profiles", "api_sale_pages", "film",
-          "category", "film_category", "actor", "film_actor", "inventory", "rental", "payment"]
-
-
 @pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -51,25 +45,3 @@ def spark():
 @pytest.fixture()
 def workdir() -> str:
     return tempfile.mkdtemp(prefix="lakeworks-run-")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6) if not math.isnan(v) else "nan"
-    if isinstance(v, decimal.Decimal):
-        return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v else v
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(root: str, sql: str) -> list[tuple]:
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)

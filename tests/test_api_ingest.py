@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from row_checks import rows_of
 from lakeworks.plans import api_ingest as A
 from lakeworks.sources import api_pages, landing
 
@@ -21,7 +21,7 @@ def _walk(pages: pd.DataFrame):
     pages = pages.drop_duplicates(subset=["response_id"])
     by_day = defaultdict(dict)
     for r in pages.sort_values(["fetched_at", "response_id"]).itertuples():
-        by_day[(r.shop_id, r.batch_date)].setdefault(r.page, r)
+        by_day[(r.shop_id, r.batch_date)][r.page] = r
     verdicts, records = {}, {}
     for day, pmap in by_day.items():
         recs, verdict, k = [], None, 1
@@ -42,23 +42,12 @@ def _walk(pages: pd.DataFrame):
             except ValueError:
                 verdict = ("json", k, None)
                 break
-            items = None
-            if isinstance(body, list):
-                items = body
-            elif isinstance(body, dict):
-                if not body:
-                    break
-                if "data" not in body:
-                    verdict = ("shape", k, None)
-                    break
-                if body["data"] is None:
-                    break
-                items = body["data"] if isinstance(body["data"], list) else None
-            if items is None or any(not isinstance(i, dict) for i in items):
-                verdict = ("shape", k, None)
-                break
+            items = body["data"] if isinstance(body, dict) and "data" in body else body
             if not items:
                 break
+            if not isinstance(items, list) or any(not isinstance(i, dict) for i in items):
+                verdict = ("shape", k, None)
+                break
             for i in items:
                 price = i.get("price")
                 recs.append((day[0], day[1], i.get("client"), i.get("purchase_date"), i.get("product"),
@@ -231,9 +220,29 @@ def test_rerun_is_stable_counts(spark, sf01, workdir):
 @pytest.mark.parametrize("body,kind", [
     ('[{"client": "a"}] more', "json"), ('{"data": []} {}', "json"), ('{"data": "[]"}', "shape"), ('{"data": "{}"}', "shape"),
     ('{"data": "[{}]"}', "shape"), ('{"data": {}}', "end"), ('{"data": []}', "end"), ("[]", "end"), ("{}", "end"),
-    ('{"data": {"x": 1}}', "shape"), ('{"data": [{"client": "a"}]}', "records"), ("3", "shape"), ("[{", "json")])
+    ('{"data": {"x": 1}}', "shape"), ('{"data": [{"client": "a"}]}', "records"), ("3", "shape"), ("[{", "json"),
+    ("null", "end"), ("false", "end"), (" 0 ", "end"), ("0.0", "end"), ('""', "end"), ("true", "shape"), ('"0"', "shape"),
+    ('{"data": null}', "end"), ('{"data": false}', "end"), ('{"data": 0}', "end"), ('{"data": ""}', "end"),
+    ('{"data": "0"}', "shape"), ('{"data": "false"}', "shape"), ('{"data": true}', "shape"), ("", "json"), ("0x", "json")])
 def test_kind_of_a_body(spark, body, kind):
     # Made-up responses.
     page = spark.createDataFrame([(1, 1, "2023-01-31", 1, 200, body)], "response_id long, shop_id long, batch_date string, "
                                  "page int, status int, body string").withColumn("fetched_at", F.current_timestamp())
     assert api_pages.classify_pages(page).first()["kind"] == kind
+
+
+def test_latest_response_of_a_page_counts(spark):
+    day = "2022-08-01"
+    pages = [(1, 1, day, 1, 200, json.dumps([_sale(day, "old")]), 5), (9, 1, day, 1, 200, json.dumps([_sale(day, "new")]), 6),
+             (3, 1, day, 1, 200, json.dumps([_sale(day, "lower id")]), 6), (4, 1, day, 2, 404, None, 1)]
+    frame = spark.createDataFrame(pages, "response_id bigint, shop_id bigint, batch_date string, page int, status int, "
+                                         "body string, at int").withColumn("fetched_at", F.timestamp_seconds("at"))
+    assert [r.client for r in api_pages.ingest(frame)[1].collect()] == ["new"]
+
+
+def test_text_behind_a_landed_array_fails_its_day(spark, workdir):
+    folder = f"{workdir}/land/shop_id=1/batch_date=2022-08-01"
+    os.makedirs(folder)
+    with open(f"{folder}/a.json", "w") as fh:
+        fh.write(json.dumps([_sale("2022-08-01")]) + " more")
+    assert [r.reason for r in A.stage_days(spark, f"{workdir}/land")[2].collect()] == ["file"]

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import duck_rows, rows_of
+from row_checks import duck_rows, rows_of
 from lakeworks.plans import costar
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_rows, rows_of
+from row_checks import duck_rows, rows_of
 from lakeworks.plans import customer_history as H
 from lakeworks.plans import customer_history_sql as S
 from lakeworks.plans import retail, retail_sql

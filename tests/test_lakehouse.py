@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, rows_of
+from row_checks import duck_rows, rows_of
 from lakeworks.functions import cleaning as C
 from lakeworks.plans import lakehouse, retail, retail_sql
 from lakeworks.session import load_table

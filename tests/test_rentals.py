@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, rows_of
+from row_checks import duck_rows, rows_of
 from lakeworks.plans import rentals as R
 from lakeworks.plans import rentals_sql as S
 

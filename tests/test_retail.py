@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, rows_of
+from row_checks import duck_rows, rows_of
 from lakeworks.functions import cleaning as C
 from lakeworks.plans import retail, retail_sql
 from lakeworks.session import load_table
@@ -53,6 +53,12 @@ def test_cleaning_edge_cases(spark):
     ]
 
 
+def test_only_a_whole_date_may_have_a_tail(spark):
+    texts = ["2022 junk", "2022-8 junk", "2022-8-5Tx", "2022-8-5x", " 2022-08-05 a\nb ", "2022-08-055"]
+    got = spark.createDataFrame([(t,) for t in texts], "r string").select(C.clean_loose_date("r")).collect()
+    assert [r[0] for r in got] == [None, None, dt.date(2022, 8, 5), None, dt.date(2022, 8, 5), None]
+
+
 def test_text_with_a_line_break_is_not_an_id_or_date(spark):
     df = spark.createDataFrame([("12\n", "2022\n", "2022-09-01\n")], "i string, r string, d string")
     assert tuple(df.select(C.clean_id("i"), C.clean_loose_date("r"), C.clean_purchase_date("d")).first()) == (None,) * 3

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, rows_of
+from row_checks import duck_rows, rows_of
 from lakeworks.plans import retail, retail_sql
 from lakeworks.session import load_table
 from lakeworks.plans import sales_reports as SR
