@@ -8,6 +8,8 @@ scan of dated sub-directories without ``recursiveFileLookup`` returns no rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -38,6 +40,11 @@ def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
+def plain_paths(paths: list[str]) -> list[str]:
+    """Paths for a reader, which would take some of their characters for a pattern."""
+    return [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths]
+
+
 def _csv_reader(spark: SparkSession):
     reader = spark.read.option("recursiveFileLookup", "true")
     for k, v in CSV_EXACT.items():
@@ -46,9 +53,9 @@ def _csv_reader(spark: SparkSession):
     return reader
 
 
-def write_csv_exact(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_csv_exact(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write header CSV that ``read_csv_text`` reads back unchanged (NULL and '' kept apart)."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     for k, v in CSV_EXACT.items():
         if v is not None and k != "multiLine":
             writer = writer.option(k, v)
@@ -57,8 +64,8 @@ def write_csv_exact(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Header CSV files below ``path`` as text columns, without inference."""
+def read_csv_text(spark: SparkSession, path: str | list[str], columns: list[str]) -> DataFrame:
+    """Header CSV files below ``path``, or the listed files, as text columns, without inference."""
     return _csv_reader(spark).schema(text_schema(columns)).csv(path)
 
 
@@ -74,18 +81,18 @@ def read_raw_sales(spark: SparkSession, raw_root: str) -> DataFrame:
     return read_csv_text(spark, f"{raw_root}/sales", RAW_SALES_COLUMNS)
 
 
-def read_raw_customers(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Landed customer dumps below ``<raw_root>/customers/<snapshot dir>/``.
+def read_raw_customers(spark: SparkSession, raw_root: str = "", paths: list[str] | None = None) -> DataFrame:
+    """Landed customer dumps below ``<raw_root>/customers/<snapshot dir>/``, or only the files ``paths``.
 
     The snapshot directory name is taken from each row's file path, which
     must be read from the scan itself, before any join or aggregation.
     """
-    df = read_csv_text(spark, f"{raw_root}/customers", RAW_CUSTOMER_COLUMNS)
+    df = read_csv_text(spark, paths or f"{raw_root}/customers", RAW_CUSTOMER_COLUMNS)
     return df.select(F.regexp_extract("_metadata.file_path", _SNAPSHOT_DIR, 1).alias("snapshot_dir"),
                      *RAW_CUSTOMER_COLUMNS)
 
 
-def read_raw_profiles(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Landed profile records (one JSON object per line) below ``<raw_root>/user_profiles``."""
+def read_raw_profiles(spark: SparkSession, raw_root: str = "", paths: list[str] | None = None) -> DataFrame:
+    """Landed profile records (one JSON object per line) below ``<raw_root>/user_profiles``, or only ``paths``."""
     return (spark.read.option("recursiveFileLookup", "true")
-            .schema(text_schema(RAW_PROFILE_COLUMNS)).json(f"{raw_root}/user_profiles"))
+            .schema(text_schema(RAW_PROFILE_COLUMNS)).json(paths or f"{raw_root}/user_profiles"))
