@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.relational import latest_per_key
 from lakeworks.plans import retail
+from lakeworks.session import shared_dir
 from lakeworks.sources import files
 from lakeworks.sources.versioned import Change, VersionedTables
 
@@ -41,7 +42,8 @@ def merge_customers(tables: VersionedTables, change: Change, snapshots: DataFram
 
     Clients are kept with the date of their newest snapshot, so dumps may arrive in any order.
     """
-    newest = retail.customers_latest_dated(snapshots)
+    shared_dir(tables.spark)
+    newest = retail.customers_latest_dated(snapshots).checkpoint()  # used twice; the dumps are read once
     touched = _buckets(tables, newest, "client_id")
     before = tables.read(CUSTOMERS, change, touched)
     merged = newest if before is None else latest_per_key(

@@ -17,6 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.operators.relational import require_columns
 from lakeworks.plans import retail
 from lakeworks.session import load_table, run_dir
 from lakeworks.sources import files
@@ -80,18 +81,63 @@ def write_silver(spark: SparkSession, bronze_sales: DataFrame, snapshots: DataFr
     return paths
 
 
-def lakehouse_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> DataFrame:
+def refresh_lake(spark: SparkSession, raw_sales: DataFrame, snapshots: DataFrame, profiles: DataFrame,
+                 lake_root: str) -> DataFrame:
     """Run raw → bronze → silver → typed tables → gold; return the gold table."""
     bronze_path = f"{lake_root}/bronze/sales"
-    write_parquet(retail.sales_bronze(files.read_raw_sales(spark, raw_root)), bronze_path)
-    paths = write_silver(spark, spark.read.parquet(bronze_path), files.read_raw_customers(spark, raw_root),
-                         files.read_raw_profiles(spark, raw_root), lake_root)
+    write_parquet(retail.sales_bronze(raw_sales), bronze_path)
+    paths = write_silver(spark, spark.read.parquet(bronze_path), snapshots, profiles, lake_root)
     load_typed_tables(spark, paths, lake_root)
     gold = retail.gold_profiles_enriched(spark.table("silver.customers"), spark.table("silver.user_profiles"))
     rebuild_table(gold, GOLD_TABLE, location=_table_dir(lake_root, GOLD_TABLE))
     return spark.table(GOLD_TABLE)
 
 
+def lakehouse_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> DataFrame:
+    """The whole run over the files landed below ``raw_root``."""
+    return refresh_lake(spark, files.read_raw_sales(spark, raw_root), files.read_raw_customers(spark, raw_root),
+                        files.read_raw_profiles(spark, raw_root), lake_root)
+
+
+def register_raw_tables(spark: SparkSession, raw_root: str, database: str,
+                        names: tuple[str, str, str] = ("raw_sales", "raw_customers", "raw_user_profiles")) -> None:
+    """Register the landed sales, customer dumps and profiles as text tables of one catalog database."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    csv = {k: v for k, v in files.CSV_EXACT.items() if k != "quoteAll"}
+    datasets = [("sales", "csv", files.RAW_SALES_COLUMNS, csv), ("customers", "csv", files.RAW_CUSTOMER_COLUMNS, csv),
+                ("user_profiles", "json", files.RAW_PROFILE_COLUMNS, {})]
+    for name, (folder, source, columns, options) in zip(names, datasets):
+        spark.catalog.createTable(f"`{database}`.`{name}`", source=source, schema=files.text_schema(columns),
+                                  path=f"{raw_root}/{folder}", recursiveFileLookup="true", **options)
+
+
+def _raw_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    table = f"`{database}`.`{name}`"
+    if not spark.catalog.databaseExists(f"`{database}`"):
+        raise ValueError(f"the catalog has no database {database}")
+    if not spark.catalog.tableExists(table):
+        raise ValueError(f"the catalog has no table {database}.{name}")
+    return spark.table(table)
+
+
+def catalog_lakehouse_refresh(spark: SparkSession, database: str, sales: str, customers: str, profiles: str,
+                              lake_root: str) -> DataFrame:
+    """The whole run over raw tables that are found by name in the catalog.
+
+    A customer row's snapshot date comes from the directory of its file, which the table scan still
+    tells. An unknown database or table is named before anything is written.
+    """
+    raw = [_raw_table(spark, database, name) for name in (sales, customers, profiles)]
+    return refresh_lake(spark, require_columns(raw[0], files.RAW_SALES_COLUMNS),
+                        files.with_snapshot_dir(raw[1]), raw[2], lake_root)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def rerun_sales_days(spark: SparkSession, bronze_sales: DataFrame, silver_path: str,
                      days: Iterable | None = None) -> DataFrame:
     """Recompute silver sales for the days ``days`` and replace exactly those day partitions.
@@ -124,10 +170,8 @@ def _stored_days(spark: SparkSession, path: str) -> DataFrame:
     The day values come from the partition directory listing (one value per
     stored day), so they are read on the driver like any file listing.
     """
-    try:
-        days = [r[0] for r in spark.read.parquet(path).select("purchase_date").distinct().collect()]
-    except Exception:
-        days = []
+    days = ([r[0] for r in spark.read.parquet(path).select("purchase_date").distinct().collect()]
+            if path_exists(spark, path) else [])
     return spark.createDataFrame([(d,) for d in days], "purchase_date date")
 
 

@@ -9,7 +9,7 @@ size is under the broadcast threshold and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.relational import rows_at_max, top_k_per_group
@@ -406,3 +406,37 @@ def rental_table_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def store_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return store_monthly_revenue(*[load_table(spark, root, t) for t in ("payment", "rental", "inventory")])
+
+
+# ------------------------------------------------------------- peak demand
+
+def film_peak_rentals(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per store and stocked film: its copies, the most rentals out at one moment, and when that was first so.
+
+    A rental is out from its start up to, not including, its return. Starts and returns are netted per
+    moment and added up within each day; the days' sums then tell how many were out when a day
+    began. So the rentals of a busy film are spread over as many groups as it has days.
+    """
+    film = ["store_id", "film_id"]
+    out = rental.where(F.col("return_date").isNull() | (F.col("return_date") > F.col("rental_date"))).join(
+        inventory.select("inventory_id", *film), "inventory_id")
+    moment = lambda at, change: F.struct(F.col(at).cast("timestamp_ntz").alias("at"), F.lit(change).alias("change"))
+    moments = (out.select(*film, F.inline(F.array(moment("rental_date", 1), moment("return_date", -1))))
+               .where("at IS NOT NULL").groupBy(*film, "at").agg(F.sum("change").alias("change"))
+               .withColumn("day", F.to_date("at")))
+    within = Window.partitionBy(*film, "day").orderBy("at")
+    early = F.timestamp_diff("MICROSECOND", F.col("at"), F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")))
+    days = (moments.withColumn("out", F.sum("change").over(within)).groupBy(*film, "day")
+            .agg(F.sum("change").alias("change"), F.max("out").alias("most"), F.max_by("at", F.struct("out", early)).alias("at")))
+    earlier = Window.partitionBy(*film).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = (days.withColumn("out", F.col("most") + F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+             .groupBy(*film).agg(F.max("out").alias("peak_out"), F.max_by("at", F.struct("out", F.datediff(
+                 F.lit("1970-01-01"), "day"))).alias("peak_at")))
+    copies = inventory.groupBy(*film).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.join(peaks, film, "left").select(
+        *film, "copies", F.coalesce("peak_out", F.lit(0)).cast("bigint").alias("peak_out"), "peak_at")
+
+
+def film_peak_rentals_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Rentals(spark, root)
+    return film_peak_rentals(r.inventory, r.rental)

@@ -300,3 +300,32 @@ def sales_stratified_sample_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_segments(_sales(spark, root))
+
+
+# ---------------------------------------------------------------- baskets
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that one client bought on one day, and how much more often than chance.
+
+    Equal baskets are counted before pairs are made of them. Every basket also holds the empty name,
+    which no product has: its pairs count the baskets of each product, and all baskets.
+    """
+    product = F.lower("product_name")
+    baskets = (sales.select("client_id", "purchase_date", product.alias("product")).where("product != ''")
+               .groupBy("client_id", "purchase_date").agg(F.array_sort(F.collect_set("product")).alias("products"))
+               .groupBy("products").agg(F.count(F.lit(1)).alias("baskets"))
+               .select("baskets", F.concat(F.array(F.lit("")), "products").alias("names")))
+    pairs = (baskets.select("baskets", "names", F.posexplode("names").alias("at", "product_a"))
+             .select("baskets", "product_a", F.explode(F.slice("names", F.col("at") + 1, F.size("names"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets")))
+    single = pairs.where("product_a = ''")
+    total = single.where("product_b = ''").select("baskets").scalar()
+    of = lambda side: single.select(F.col("product_b").alias(f"product_{side}"), F.col("baskets").alias(f"baskets_{side}"))
+    return (pairs.where("product_a != '' AND product_a != product_b").join(of("a"), "product_a").join(of("b"), "product_b")
+            .select("product_a", "product_b", "baskets", "baskets_a", "baskets_b",
+                    (F.col("baskets").cast("double") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b")))
+                    .alias("lift")))
+
+
+def products_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    return products_bought_together(retail.silver_sales_from(spark, root))

@@ -87,9 +87,13 @@ def read_raw_customers(spark: SparkSession, raw_root: str = "", paths: list[str]
     The snapshot directory name is taken from each row's file path, which
     must be read from the scan itself, before any join or aggregation.
     """
-    df = read_csv_text(spark, paths or f"{raw_root}/customers", RAW_CUSTOMER_COLUMNS)
-    return df.select(F.regexp_extract("_metadata.file_path", _SNAPSHOT_DIR, 1).alias("snapshot_dir"),
-                     *RAW_CUSTOMER_COLUMNS)
+    return with_snapshot_dir(read_csv_text(spark, paths or f"{raw_root}/customers", RAW_CUSTOMER_COLUMNS))
+
+
+def with_snapshot_dir(customers: DataFrame) -> DataFrame:
+    """Scanned customer dumps with the name of each row's snapshot directory."""
+    return customers.select(F.regexp_extract("_metadata.file_path", _SNAPSHOT_DIR, 1).alias("snapshot_dir"),
+                            *RAW_CUSTOMER_COLUMNS)
 
 
 def read_raw_profiles(spark: SparkSession, raw_root: str = "", paths: list[str] | None = None) -> DataFrame:
