@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIRST_BITS = 11
-NEXT_BITS = 8
+# Cells that a pass may add: many crowded ones are split in two, a single one much finer.
+NEW_CELLS = 4096
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ def refine_cells(df: DataFrame, key: str, size: Column, key_bits: int,
     """Count ``df`` by key interval until no divisible cell has over 1/``share`` of rows or size.
 
     ``key`` holds integers of ``key_bits`` bits, never negative. Returns the column
-    that gives a row's cell (its start) and the non-empty cells in key order. At most
-    ``2 * share`` cells are split per pass, so the driver sees a bounded list at any input size.
+    that gives a row's cell (its start) and the non-empty cells in key order. A pass adds a bounded
+    number of cells, so the driver sees a short list at any input size.
     """
     shift = max(0, key_bits - FIRST_BITS)
     cell = F.shiftleft(F.shiftright(F.col(key), shift), shift)
@@ -51,6 +52,6 @@ def refine_cells(df: DataFrame, key: str, size: Column, key_bits: int,
             return cell, sorted(done, key=lambda c: c.start)
         crowded = cell.isin(sorted(split))
         pending = df.where(crowded)
-        shift = max(0, shift - NEXT_BITS)
+        shift = max(0, shift - min(FIRST_BITS, max(1, (NEW_CELLS // len(split)).bit_length() - 1)))
         finer = F.shiftleft(F.shiftright(F.col(key), shift), shift)
         cell = F.when(crowded, finer).otherwise(cell)

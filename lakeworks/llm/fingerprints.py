@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.cells import refine_cells
-from lakeworks.llm.shared import bounded_rows, saved, whole_text
+from lakeworks.llm.shared import bounded_rows, whole_text
 from lakeworks.session import load_table
 
 # A passage ends with its line, or with its sentence.
@@ -143,69 +143,77 @@ def _likeness(left: Column, right: Column, differing: Column) -> Column:
     return F.when(left + right == 0, F.lit(1.0)).otherwise((left + right - differing) / (left + right + differing))
 
 
-def compare_versions(texts: DataFrame, versions: list[str]) -> DataFrame:
-    """Fingerprint the text columns ``versions`` and compare the first with each other one.
+def _compared(rows: DataFrame, group: list[str], versions: list[str]) -> DataFrame:
+    """Fingerprints of the first two digest arrays, and the likeness of the first to each other one.
 
-    ``texts`` has one row per doc_id and texts that are not null; partitioned by doc_id, it is not
-    shuffled again. All tables are filled and subtracted in grouped aggregations; the first round of
-    peeling recovers nearly all of them, and only rows whose digests stay entangled are peeled one
-    by one, retrying larger. Adds print_<version> for each and near_<version> for each but the first.
+    ``rows`` lies partitioned by columns of ``group``, so nothing is shuffled. All tables are filled in
+    one aggregation. Two texts are compared in tables of the larger one's size: for texts of about one length
+    these are their fingerprints. A first round of peeling recovers nearly all differences;
+    where digests stay entangled, they are peeled on, then with larger tables, and in the end compared one by one.
     """
-    sides = range(len(versions))
-    found = [passages(F.col(v)) for v in versions]
-    digests = (texts.select("doc_id", F.array(*found).alias("found"))
-               .withColumn("row_cells", _row_cells(F.greatest(*[F.size(F.col("found")[i]) for i in sides])))
-               .select("doc_id", "row_cells", F.posexplode("found").alias("side", "passages"))
-               .select("doc_id", "row_cells", "side", F.explode("passages").alias("passage"))
-               .select("doc_id", "row_cells", "side", passage_digest(F.col("passage")).alias("digest")))
-    slots = [(row, cell) for row in range(3) for cell in range(ROW_CELLS)]
-    place = lambda row, cells: F.xxhash64("digest", F.lit(row)).bitwiseAND(cells - 1)
-    prints = digests.groupBy("doc_id", "side").agg(
-        F.count(F.lit(1)).alias("size"),
-        *[F.bit_xor(F.when(place(row, ROW_CELLS) == cell, F.col("digest")).otherwise(F.lit(0).cast("bigint")))
-          .alias(f"cell_{row}_{cell}") for row, cell in slots])
-    line = F.concat_ws(".", *[F.hex(f"cell_{row}_{cell}") for row, cell in slots])
-    of_side = lambda value, side: F.max(F.when(F.col("side") == side, value))
-    prints = prints.select("doc_id", "side", "size", line.alias("print")).groupBy("doc_id").agg(
-        *[of_side(F.col(c), i).alias(f"{c}_{versions[i]}") for i in sides for c in ("size", "print")])
-    # The first version's digests go into every difference, the others' into their own.
-    pairs = F.when(F.col("side") == 0, F.array(*map(F.lit, sides[1:]))).otherwise(F.array("side"))
-    row = F.explode(F.array(*[(F.lit(r) * F.col("row_cells") + place(r, F.col("row_cells"))) for r in range(3)]))
-    cells = (digests.withColumn("pair", F.explode(pairs)).select("doc_id", "pair", "row_cells", "digest", row.alias("at"))
-             .groupBy("doc_id", "pair", "row_cells", "at").agg(F.bit_xor("digest").alias("digests")).where("digests != 0"))
-    single = _check(F.col("digests")) == F.col("digests").bitwiseAND((1 << CHECK_BITS) - 1)
-    peeled = (cells.groupBy("doc_id", "pair", F.when(single, F.col("digests")).alias("single"))
-              .agg(F.bit_xor(F.when(F.col("at") < F.col("row_cells"), F.col("digests"))).alias("first_row"))
-              .groupBy("doc_id", "pair").agg(F.count("single").alias("count"), F.bit_xor("single").alias("recovered"),
-                                             F.bit_xor("first_row").alias("all")))
-    # The first row holds every digest once: what was recovered is complete if it adds up to the same.
-    peeled = peeled.select("doc_id", "pair", F.when(F.col("recovered") == F.col("all"), F.col("count")).otherwise(-1)
-                           .alias("differing")).groupBy("doc_id").agg(
-        *[F.max(F.when(F.col("pair") == i, F.col("differing"))).alias(f"differing_{versions[i]}") for i in sides[1:]])
-    joined = texts.join(prints, "doc_id", "left").join(peeled, "doc_id", "left")
-    size = lambda v: F.coalesce(f"size_{v}", F.lit(0))
-    one_by_one = lambda v: F.size(differing_passages(passage_digests(F.col(versions[0])), passage_digests(F.col(v))))
-    differing = lambda v: F.when(F.col(f"differing_{v}") < 0, one_by_one(v)).otherwise(
-        F.coalesce(f"differing_{v}", F.lit(0)))
-    return joined.select(*texts.columns, *[F.coalesce(f"print_{v}", F.lit("")).alias(f"print_{v}") for v in versions],
-                         *[_likeness(size(versions[0]), size(v), differing(v)).alias(f"near_{v}") for v in versions[1:]])
-
-
-def following_ids(docs: DataFrame) -> DataFrame:
-    """For every distinct doc_id the next larger one, and for the largest the smallest."""
-    ids = saved(docs.select("doc_id").where("doc_id is not null").distinct())
-    low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
-    if low is None:
-        return ids.select("doc_id", F.col("doc_id").alias("next_id"))
-    placed = ids.withColumn("offset", F.col("doc_id") - low)
-    cell, cells = refine_cells(placed, "offset", F.lit(1), max(1, (high - low).bit_length()))
-    placed = placed.withColumn("cell", cell)
-    firsts = {r["cell"]: r["first"] for r in placed.groupBy("cell").agg(F.min("doc_id").alias("first")).collect()}
+    cells = {v: _row_cells(F.size(v)) for v in versions}
+    first, others = versions[0], versions[1:]
+    table = lambda name, digests, size: F.struct(F.lit(name).alias("table"), digests.alias("found"), size.alias("row_cells"))
+    tables = ([table(f"print_{v}", F.col(v), cells[v]) for v in versions[:2]]
+              + [table(f"pair_{v}", F.concat(first, v), F.greatest(cells[first], cells[v])) for v in others]
+              + [table(v, F.col(v), F.lit(0).cast("bigint")) for v in versions])
+    placed = F.when(F.col("row_cells") == 0, F.array(F.struct(F.col("digest").alias("at"), F.col("digest").alias("digests"))))
+    filled = (rows.select(*group, F.inline(F.array(*tables)))
+              .select(*group, "table", "row_cells", F.explode_outer("found").alias("digest"))
+              .select(*group, "table", "row_cells", F.inline(placed.otherwise(_entries(F.col("digest"), F.col("row_cells")))))
+              .groupBy(*group, "table", "row_cells", "at").agg(F.bit_xor("digests").alias("digests"))
+              .where("digests != 0 OR digests IS NULL"))  # null: a text without passages
+    of = lambda name, value: F.sort_array(F.collect_list(F.when((F.col("table") == name) & F.col("digests").isNotNull(), value)))
+    cell = F.struct("at", "digests")
+    found = filled.groupBy(*group).agg(
+        *[of(f"print_{v}", cell).alias(f"print_{v}") for v in versions[:2]],
+        *[of(f"pair_{v}", cell).alias(f"pair_{v}") for v in others],
+        *[F.max(F.when(F.col("table") == f"pair_{v}", F.col("row_cells"))).alias(f"cells_{v}") for v in others],
+        *[of(v, F.col("digests")).alias(v) for v in versions])
+
+    def differing(v: str) -> Column:
+        pair, size = F.col(f"pair_{v}"), F.col(f"cells_{v}")
+        single = F.array_distinct(F.transform(F.filter(
+            pair, lambda c: _check(c.digests) == c.digests.bitwiseAND((1 << CHECK_BITS) - 1)), lambda c: c.digests))
+        total = lambda values: F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+        # The first row holds every digest once: what was recovered is complete if it adds up to the same.
+        first_row = F.transform(F.filter(pair, lambda c: c.at < size), lambda c: c.digests)
+        one_by_one = F.concat(F.array_except(first, v), F.array_except(v, first))
+        return _with(single, lambda s: F.when(total(s) == total(first_row), F.size(s)).otherwise(
+            F.size(F.coalesce(peel(pair, size), differing_passages(F.col(first), F.col(v)), one_by_one))))
+
+    line = lambda cells: F.array_join(F.transform(cells, lambda c: F.concat_ws(":", F.hex(c.at), F.hex(c.digests))), " ")
+    return found.select(*group, *[line(F.col(f"print_{v}")).alias(f"print_{v}") for v in versions[:2]],
+                        *[_likeness(F.size(first), F.size(v), differing(v)).alias(f"near_{v}") for v in others])
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """Every text with its passages' digests and those of the document with the next larger id; the last has the first.
+
+    Texts are shuffled once, into ranges of ids; the first text of each range also goes to the range
+    before it. Rows without an id are left out; of rows that share one the smallest text counts.
+    Partitioned by ``cell``, a range's number.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text")).where("doc_id is not null")
+    low, high = texts.agg(F.min("doc_id"), F.max("doc_id")).first()
+    low, high = low or 0, high or 0
+    placed = texts.select("doc_id", (F.col("doc_id") - low).alias("offset"))
+    cell, cells = refine_cells(placed, "offset", F.lit(1), max(1, (high - low).bit_length()), share=512)
+    firsts = {r["cell"]: r["first"] for r in placed.groupBy(cell.alias("cell")).agg(F.min("doc_id").alias("first")).collect()}
     starts = [c.start for c in cells]
-    after = [{"cell": a, "first_after": firsts[b]} for a, b in zip(starts, starts[1:] + starts[:1])]
-    return (placed.join(F.broadcast(bounded_rows(docs.sparkSession, after, "cell: bigint, first_after: bigint")), "cell")
-            .select("doc_id", F.coalesce(F.lead("doc_id").over(Window.partitionBy("cell").orderBy("doc_id")),
-                                         "first_after").alias("next_id")))
+    lent = [{"first": firsts[b], "before": a} for a, b in zip(starts, starts[1:] + starts[:1])]
+    lent = F.broadcast(bounded_rows(docs.sparkSession, lent, "first: bigint, before: bigint"))  # one row per range
+    target = lambda cell, borrowed: F.struct(cell.alias("cell"), F.lit(borrowed).alias("borrowed"))
+    own = (texts.withColumn("offset", F.col("doc_id") - low).withColumn("own_cell", cell)
+           .join(lent, F.col("doc_id") == F.col("first"), "left")
+           .withColumn("digests", passage_digests(F.col("text")))
+           .select("doc_id", "text", "digests", F.inline(F.filter(
+               F.array(target(F.col("own_cell"), False), target(F.col("before"), True)), lambda t: t.cell.isNotNull()))))
+    order = Window.partitionBy("cell").orderBy("borrowed", "doc_id", "text")
+    row = F.struct("borrowed", "doc_id")
+    return (own.withColumn("repeated", row.eqNullSafe(F.lag(row).over(order))).where("NOT repeated")
+            .withColumn("next_text", F.lead("text").over(order)).withColumn("next", F.lead("digests").over(order))
+            .where("NOT borrowed").select("cell", "doc_id", "text", "next_text", F.col("digests").alias("own"), "next"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -215,18 +223,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     with the next larger id. Null texts count as empty. Rows without an id are left out, and
     rows that repeat an id count once.
     """
-    texts = docs.select("doc_id", whole_text().alias("text")).where("doc_id is not null")
-    order = following_ids(docs)
-    following = texts.join(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before")), "doc_id")
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half))
-    rows = (texts.join(following.select(F.col("before").alias("doc_id"), F.col("text").alias("next_text")), "doc_id")
-            .dropDuplicates(["doc_id"]).withColumn("n_chars", F.char_length("text"))
-            .select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.col("text").alias("own"),
-                    edited.alias("edited"), F.col("next_text").alias("next")))
-    return compare_versions(rows, ["own", "edited", "next"]).select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.col("print_own").alias("fingerprint"),
-        F.col("print_edited").alias("edited_fingerprint"), "near_edited", "near_next")
+    n_chars = F.char_length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half))
+    rows = with_next_text(docs).withColumn("edited_text", edited).select(
+        "cell", "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
+        "own", passage_digests(F.col("edited_text")).alias("edited"), "next")
+    compared = _compared(rows, ["cell", "doc_id", "n_chars", "edited_sha256"], ["own", "edited", "next"])
+    return compared.select("doc_id", "n_chars", "edited_sha256", F.col("print_own").alias("fingerprint"),
+                           F.col("print_edited").alias("edited_fingerprint"), "near_edited", "near_next")
 
 
 def fingerprints_job(spark: SparkSession, sf_dir: str) -> DataFrame:

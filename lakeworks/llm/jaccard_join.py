@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
-from lakeworks.llm.shared import saved, whole_text
+from lakeworks.llm.shared import release_memory, saved, whole_text
 from lakeworks.llm.shingles import mixed, shingle_sets
 from lakeworks.llm.signature_tree import connect_similar
 from lakeworks.session import load_table
@@ -26,6 +26,8 @@ from lakeworks.session import load_table
 # Shingles of a candidate group that one task compares at once; larger groups are tiled.
 TILE_SHINGLES = 2_000_000
 FILTER_BITS = 1 << 23
+# Signatures that a task sorts at once.
+HELD_SIGNATURES = 1_000_000
 # Times that a set with too many empty segments is cut by other hashes.
 CUTS = 4
 
@@ -125,9 +127,21 @@ def shared_segments(docs: DataFrame, words: int, percent: int) -> DataFrame:
     A set is one node in each class that it is cut for, named by its first hash XOR the class, so
     chance agreements don't chain sets of very different sizes into one group.
     """
+    def passed_on(keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((nodes, keys))
+        keys, nodes = keys[order], nodes[order]
+        # Of sets that share a segment here only the first passes it on; the others hang on that set.
+        first = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+        centre = nodes[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(keys) else nodes
+        hung = np.unique(np.stack([centre, nodes], axis=1)[~first], axis=0)
+        centres = np.unique(hung[:, 0])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([keys[first], hung[:, 0], centres])),
+             pa.array(np.concatenate([nodes[first], hung[:, 1], centres]))], ["key", "node"])
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, nodes, seen, held = [], [], set(), 0
         for batch in batches:
-            keys, nodes, seen = [np.empty(0, np.int64)], [np.empty(0, np.int64)], set()
             for found in shingle_sets(batch.column("text"), words):
                 name = _set_hashes(found)[0] if len(found) else None
                 if name is not None and name not in seen:
@@ -135,17 +149,14 @@ def shared_segments(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     for size_class, signatures in segment_signatures(found, percent).items():
                         keys.append(signatures.view(np.int64))
                         nodes.append(np.full(len(signatures), name ^ size_class))
-            keys, nodes = np.concatenate(keys), np.concatenate(nodes)
-            order = np.lexsort((nodes, keys))
-            keys, nodes = keys[order], nodes[order]
-            # Of sets that share a segment here only the first passes it on; the others hang on that set.
-            first = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
-            centre = nodes[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(keys) else nodes
-            hung = np.unique(np.stack([centre, nodes], axis=1)[~first], axis=0)
-            centres = np.unique(hung[:, 0])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([keys[first], hung[:, 0], centres])),
-                 pa.array(np.concatenate([nodes[first], hung[:, 1], centres]))], ["key", "node"])
+                        held += len(signatures)
+                if held >= HELD_SIGNATURES:
+                    yield passed_on(np.concatenate(keys), np.concatenate(nodes))
+                    keys, nodes, seen, held = [], [], set(), 0
+        if held:
+            yield passed_on(np.concatenate(keys), np.concatenate(nodes))
+        keys, nodes = [], []
+        release_memory()
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.empty((2, 0), np.int64)
@@ -178,6 +189,8 @@ def _linked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
         side = (rows["part"] != rows["part"].min()).to_numpy().astype(int)
         first = connect_similar(sets, side, percent)
         keys = rows["key"].to_numpy()
+        del sets
+        release_memory()
         return pd.DataFrame({"a": keys, "b": keys[first]})
 
     part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")

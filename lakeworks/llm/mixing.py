@@ -79,17 +79,22 @@ def source_targets(sources: DataFrame, curriculum=CURRICULUM, max_repeats: int =
             .select("source_key", "source_size", "target", "segments"))
 
 
+def _row_key() -> Column:
+    """Names a row by its content, as ids may be null or repeated; rows with equal keys are interchangeable."""
+    return F.xxhash64("doc_id", whole_text(), "source")
+
+
 def plan_mix(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Decide for every document how many of its words the mix takes, and when.
 
     Size is the number of words; null and empty texts have none and are never taken.
     A source is read in whole passes and then up to the word that meets its target, so at
     most one document per source is taken in part. The order within a source follows a
-    hash of the id, so reruns agree. Returns doc_id, source, size, source_size, target,
-    taken, first_word (words of its source before it) and segments.
+    hash of the id, so reruns agree. Returns row_key (see below), doc_id, source, size, source_size,
+    target, taken, first_word (words of its source before it) and segments.
     """
     rows = saved(docs.select(
-        "doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+        _row_key().alias("row_key"), "doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
         F.coalesce(F.concat(F.lit("a"), F.col("source").cast("string")), F.lit("b")).alias("source_key"),
         F.xxhash64("doc_id").alias("draw")))
     # About as many runs as rows in a run: neither a source's rows nor its runs gather in one task.
@@ -100,7 +105,7 @@ def plan_mix(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = MAX_REPE
     per_run = per_run.withColumn("run_start", F.sum("run_size").over(earlier) - F.col("run_size"))
     targets = source_targets(per_run.groupBy("source_key").agg(F.sum("run_size").alias("source_size")),
                              curriculum, max_repeats)
-    within = Window.partitionBy("source_key", "run").orderBy("draw", "doc_id", "size").rowsBetween(
+    within = Window.partitionBy("source_key", "run").orderBy("draw", "doc_id", "row_key").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     last = F.floor(F.col("target") - passes * F.col("source_size"))
@@ -108,31 +113,28 @@ def plan_mix(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = MAX_REPE
             .withColumn("first_word", F.col("run_start") + F.sum("size").over(within) - F.col("size"))
             .withColumn("taken", (F.col("size") * passes + F.greatest(
                 F.lit(0), F.least("size", last - F.col("first_word")))).cast("long"))
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "first_word", "segments"))
+            .select("row_key", "doc_id", "source", "size", "source_size", "target", "taken", "first_word", "segments"))
 
 
 def mix_documents(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The documents in training order, repeated as often as the mix reads them.
 
     A document that the mix takes in part appears whole. Documents beyond their source's
-    target are left out; those without words stay once, at their place in the order.
-    Adds no column. Rows that repeat an id are planned one by one.
+    target are left out; those without words stay once, at their place in the order. Rows that
+    repeat an id are planned one by one. Adds the column ``position``, the training time from 0 to 1 at
+    which a row is read, as stored tables don't keep an order; a column of that name is replaced.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
-    copy = F.row_number().over(Window.partitionBy("doc_key").orderBy("size"))
-    plan = (plan_mix(docs, curriculum, max_repeats).withColumn("doc_key", key).withColumn("copy", copy)
+    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    plan = (plan_mix(docs, curriculum, max_repeats).withColumn("copy", copy)
             .where((F.col("taken") > 0) | (F.col("size") == 0)))
     reads = F.greatest(F.lit(1), F.ceil(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int")
-    plan = plan.select("doc_key", "copy", F.transform(
+    plan = plan.select("row_key", "copy", F.transform(
         F.sequence(F.lit(0), reads - 1),
         lambda n: position_at((F.col("first_word") + n * F.col("source_size")) / F.greatest("target", F.lit(1.0)),
                               F.col("segments"))).alias("positions"))
-    rows = (docs.select(F.struct("*").alias("row"))
-            .withColumn("doc_key", F.coalesce(F.col("row.doc_id").cast("string"), F.lit("none")))
-            .withColumn("size", F.length("row.text"))
-            .withColumn("copy", copy).drop("size"))
-    return (rows.join(plan, ["doc_key", "copy"]).select("row", F.explode("positions").alias("position"))
-            .repartitionByRange("position").sortWithinPartitions("position").select("row.*"))
+    rows = docs.drop("position").select(F.struct("*").alias("row"), _row_key().alias("row_key")).withColumn("copy", copy)
+    return (rows.join(plan, ["row_key", "copy"]).select("row", F.explode("positions").alias("position"))
+            .repartitionByRange("position").sortWithinPartitions("position").select("row.*", "position"))
 
 
 def source_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:

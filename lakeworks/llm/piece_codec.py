@@ -12,25 +12,40 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from lakeworks.llm.shared import whole_text
+from lakeworks.llm.shared import release_memory, whole_text
 from lakeworks.session import load_table
 
 SPACE = "▁"  # marks a space inside pieces
-# Distinct words that a Python worker remembers.
-REMEMBERED = 400_000
+# Distinct words, and pairs of pieces, that a task remembers.
+REMEMBERED = 150_000
+REMEMBERED_PAIRS = 400_000
 # Characters that are split into words at once.
-SLICE = 1_000_000
+SLICE = 500_000
+
+
+def slices(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Neighbouring texts in lists of about ``SLICE`` characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= SLICE:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 class PieceCodec:
@@ -81,7 +96,7 @@ class PieceCodec:
         """Whether two pieces next to each other are the encoding of their joint text."""
         pair = (left, right)
         if pair not in self.apart:
-            if len(self.apart) >= REMEMBERED:
+            if len(self.apart) >= REMEMBERED_PAIRS:
                 self.apart.clear()
             self.apart[pair] = self.merged(left + right) == [p for p in pair if p]
         return self.apart[pair]
@@ -115,24 +130,22 @@ class PieceCodec:
         """A piece's id, or the ids of a missing character's bytes."""
         return [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
 
-    def encode(self, texts: pd.Series) -> pd.Series:
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Piece ids of each text; an empty text has none."""
-        encoded, waiting, size = [], [], 0
-        for text in texts:
-            waiting.append(text)
-            size += len(text)
-            if size >= SLICE:
-                encoded += self._encode_slice(waiting)
-                waiting, size = [], 0
-        return pd.Series(encoded + self._encode_slice(waiting), dtype=object)
-
-    def _encode_slice(self, texts: list[str]) -> list[np.ndarray]:
-        words = [self.split.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.encode_words({w for found in words for w in found if w not in self.known})
-        packed = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(packed, found)), np.int32) for found in words]
+        encoded: list[np.ndarray] = []
+        for part in slices(texts):
+            words = [self.split.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in part]
+            distinct = {w for found in words for w in found}
+            self.encode_words(distinct - self.known.keys())
+            packed = self.known.__getitem__
+            encoded += [np.frombuffer(b"".join(map(packed, found)), np.int32) for found in words]
+            if len(self.known) > REMEMBERED:  # words of this slice are the likeliest to come again
+                self.known = {w: self.known[w] for w in distinct}
+        return encoded
+
+    def forget(self) -> None:
+        """Drop the words and joints remembered."""
+        self.known, self.apart = {}, {}
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids; bytes that form no character become the replacement sign."""
@@ -153,7 +166,7 @@ def encode_pieces(text: Column, path: str) -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = piece_codec(path)
         for texts in batches:
-            yield codec.encode(texts)
+            yield pd.Series(codec.encode(texts), dtype=object)
 
     return encoded(text)
 
@@ -170,24 +183,35 @@ def decode_pieces(ids: Column, path: str) -> Column:
     return decoded(ids)
 
 
-def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Piece ids of every whole text, and whether decoding them gives the text back.
 
     Null counts as empty. Only texts that hold the space sign itself come back changed.
-    Both steps run in one Python worker. Returns doc_id, n_pieces, pieces and restored.
+    Texts are encoded and passed on in small batches, and a task gives its memory back when it
+    ends. Returns the columns ``keep``, n_pieces, pieces and restored.
     """
-    coded = StructType([StructField("pieces", ArrayType(IntegerType())), StructField("restored", BooleanType())])
+    kept = [docs.schema[name] for name in keep]
+    schema = StructType([*kept, StructField("n_pieces", IntegerType()), StructField("pieces", ArrayType(IntegerType())),
+                         StructField("restored", BooleanType())])
 
-    @F.pandas_udf(coded)
-    def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(path)
-        for texts in batches:
-            pieces = codec.encode(texts)
-            yield pd.DataFrame({"pieces": pieces, "restored": [
-                codec.decode(found.tolist()) == text for found, text in zip(pieces, texts)]})
-
-    return docs.select("doc_id", round_trip(whole_text()).alias("coded")).select(
-        "doc_id", F.size("coded.pieces").alias("n_pieces"), "coded.pieces", "coded.restored")
+        for batch in batches:
+            done = 0
+            for texts in slices(text.as_py() for text in batch.column(len(kept))):
+                found = codec.encode(texts)
+                sizes = np.array([len(ids) for ids in found])
+                pieces = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                                  pa.array(np.concatenate(found)))
+                restored = [codec.decode(ids.tolist()) == text for ids, text in zip(found, texts)]
+                same = [column.slice(done, len(texts)) for column in batch.columns[:len(kept)]]
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays([*same, pa.array(sizes, pa.int32()), pieces, pa.array(restored)],
+                                                 names=schema.names)
+        codec.forget()
+        release_memory()
+
+    return docs.select(*keep, whole_text().alias("whole_text")).mapInArrow(round_trip, schema)
 
 
 def piece_codes_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import json
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +43,11 @@ def bounded_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFram
     """A frame of a few driver-made rows (splitters, cells), built inside the JVM."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
     return spark.range(1).select(F.inline(parsed))
+
+
+def release_memory() -> None:
+    """Give a Python worker's free memory back to the machine, as Spark keeps idle workers for later tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

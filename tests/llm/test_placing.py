@@ -37,11 +37,22 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
         assert abs(sum(r["taken"] for r in rows if r["source"] == source) - target) <= 1
     assert all(r["taken"] <= 3 * r["size"] for r in rows)
     mixed = mixing.mix_documents(docs)
-    assert mixed.columns == docs.columns and mixed.where("source = 'a'").count() == 300
-    assert mixing.mix_documents(odd_docs).columns == odd_docs.columns
+    assert mixed.columns == [*docs.columns, "position"] and mixed.where("source = 'a'").count() == 300
+    assert mixing.mix_documents(odd_docs).columns == [*odd_docs.columns, "position"]
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_order_and_repeats_survive_writing(spark, workdir):
+    # Two rows share an id: the mix reads one source three times and the other in part.
+    docs = spark.createDataFrame([(1, "a a", "small"), (1, "b " * 9, "big"), (2, "c " * 400, "big"), (3, "d " * 300, "other")],
+                                 "doc_id long, text string, source string")
+    plan = {(r.doc_id, r.source): -(-r.taken // r["size"]) for r in mixing.plan_mix(docs).collect()}
+    mixing.mix_documents(docs).write.parquet(f"{workdir}/mix")
+    rows = spark.read.parquet(f"{workdir}/mix").orderBy("position").collect()
+    assert {key: sum((r.doc_id, r.source) == key for r in rows) for key in plan} == plan
+    assert len({(r.text, r.position) for r in rows}) == len(rows) and all(0 <= r.position <= 1 for r in rows)
+
+
 def test_positions_invert_the_schedule(spark):
     knots = ((0.0, 1.0), (0.5, 2.0), (1.0, 3.0))
     shares = [i / 20 for i in range(21)]
