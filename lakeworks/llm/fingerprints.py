@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.cells import refine_cells
-from lakeworks.llm.shared import bounded_rows, whole_text
+from lakeworks.llm.shared import bounded_rows, saved, whole_text
 from lakeworks.session import load_table
 
 # A passage ends with its line, or with its sentence.
@@ -29,9 +29,7 @@ LONG_RUN = r"(?:^|(?<=[\x20\x09-\x0D]))[^\x20\x09-\x0D]{33}"
 RUN_START = WORD_START + r"|(?<=[^\x20\x09-\x0D]{32,64})(?![\x20\x09-\x0D]|\p{Cs})"
 # Repetitive text may have no word to cut at; its pieces end after so many characters.
 PIECE = r"[^\n]{1,1000}"
-# Cells per row of a fingerprint. Tables for comparing have more: at least so many per passage,
-# and eight times as many with each retry.
-ROW_CELLS = 8
+# Cells in each row of a table: at least so many per passage, and eight times as many with each retry.
 CELLS_PER_PASSAGE = 64
 RETRIES = 5
 PEEL_ROUNDS = 10
@@ -143,48 +141,44 @@ def _likeness(left: Column, right: Column, differing: Column) -> Column:
     return F.when(left + right == 0, F.lit(1.0)).otherwise((left + right - differing) / (left + right + differing))
 
 
-def _compared(rows: DataFrame, group: list[str], versions: list[str]) -> DataFrame:
-    """Fingerprints of the first two digest arrays, and the likeness of the first to each other one.
+def fingerprint(digests: Column) -> Column:
+    """A text's lookup table in short: the digests in it, from which their cells follow for any table size."""
+    return F.array_join(F.transform(F.sort_array(digests), F.hex), ".")
 
-    ``rows`` lies partitioned by columns of ``group``, so nothing is shuffled. All tables are filled in
-    one aggregation. Two texts are compared in tables of the larger one's size: for texts of about one length
-    these are their fingerprints. A first round of peeling recovers nearly all differences;
-    where digests stay entangled, they are peeled on, then with larger tables, and in the end compared one by one.
+
+def add_likeness(rows: DataFrame, versions: list[str]) -> DataFrame:
+    """Compare the first of several digest arrays with each other one, through tables of both; adds near_<version>.
+
+    ``rows`` has one row per doc_id. All tables are filled and subtracted in one aggregation of numbers.
+    A first round of peeling recovers nearly all differences; where digests stay entangled, their
+    tables are built anew with more cells, and in the end the digests are compared one by one.
     """
-    cells = {v: _row_cells(F.size(v)) for v in versions}
     first, others = versions[0], versions[1:]
-    table = lambda name, digests, size: F.struct(F.lit(name).alias("table"), digests.alias("found"), size.alias("row_cells"))
-    tables = ([table(f"print_{v}", F.col(v), cells[v]) for v in versions[:2]]
-              + [table(f"pair_{v}", F.concat(first, v), F.greatest(cells[first], cells[v])) for v in others]
-              + [table(v, F.col(v), F.lit(0).cast("bigint")) for v in versions])
-    placed = F.when(F.col("row_cells") == 0, F.array(F.struct(F.col("digest").alias("at"), F.col("digest").alias("digests"))))
-    filled = (rows.select(*group, F.inline(F.array(*tables)))
-              .select(*group, "table", "row_cells", F.explode_outer("found").alias("digest"))
-              .select(*group, "table", "row_cells", F.inline(placed.otherwise(_entries(F.col("digest"), F.col("row_cells")))))
-              .groupBy(*group, "table", "row_cells", "at").agg(F.bit_xor("digests").alias("digests"))
-              .where("digests != 0 OR digests IS NULL"))  # null: a text without passages
-    of = lambda name, value: F.sort_array(F.collect_list(F.when((F.col("table") == name) & F.col("digests").isNotNull(), value)))
-    cell = F.struct("at", "digests")
-    found = filled.groupBy(*group).agg(
-        *[of(f"print_{v}", cell).alias(f"print_{v}") for v in versions[:2]],
-        *[of(f"pair_{v}", cell).alias(f"pair_{v}") for v in others],
-        *[F.max(F.when(F.col("table") == f"pair_{v}", F.col("row_cells"))).alias(f"cells_{v}") for v in others],
-        *[of(v, F.col("digests")).alias(v) for v in versions])
-
-    def differing(v: str) -> Column:
-        pair, size = F.col(f"pair_{v}"), F.col(f"cells_{v}")
-        single = F.array_distinct(F.transform(F.filter(
-            pair, lambda c: _check(c.digests) == c.digests.bitwiseAND((1 << CHECK_BITS) - 1)), lambda c: c.digests))
-        total = lambda values: F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
-        # The first row holds every digest once: what was recovered is complete if it adds up to the same.
-        first_row = F.transform(F.filter(pair, lambda c: c.at < size), lambda c: c.digests)
+    rows = rows.repartition("doc_id")  # everything below keeps this partitioning
+    pairs = F.array(*[F.struct(F.lit(i).alias("pair"), F.concat(first, v).alias("digests"), _row_cells(
+        F.greatest(F.size(first), F.size(v))).alias("row_cells")) for i, v in enumerate(others)])
+    place = lambda row: F.lit(row) * F.col("row_cells") + F.xxhash64("digest", F.lit(row)).bitwiseAND(F.col("row_cells") - 1)
+    cells = (rows.select("doc_id", F.inline(pairs))
+             .select("doc_id", "pair", "row_cells", F.explode("digests").alias("digest"))
+             .select("doc_id", "pair", "row_cells", "digest", F.explode(F.array(*map(place, range(3)))).alias("at"))
+             .groupBy("doc_id", "pair", "row_cells", "at").agg(F.bit_xor("digest").alias("digests")).where("digests != 0"))
+    single = _check(F.col("digests")) == F.col("digests").bitwiseAND((1 << CHECK_BITS) - 1)
+    peeled = (cells.groupBy("doc_id", "pair", F.when(single, F.col("digests")).alias("single"))
+              .agg(F.bit_xor(F.when(F.col("at") < F.col("row_cells"), F.col("digests"))).alias("first_row"))
+              .groupBy("doc_id", "pair").agg(F.count("single").alias("count"), F.bit_xor("single").alias("recovered"),
+                                             F.bit_xor("first_row").alias("all")))
+    # The first row holds every digest once: what was recovered is complete if it adds up to the same.
+    complete = F.when(F.col("recovered") == F.col("all"), F.col("count")).otherwise(-1)
+    found = peeled.withColumn("differing", complete).groupBy("doc_id").agg(
+        *[F.max(F.when(F.col("pair") == i, F.col("differing"))).alias(f"differing_{v}") for i, v in enumerate(others)])
+
+    def near(v: str) -> Column:
         one_by_one = F.concat(F.array_except(first, v), F.array_except(v, first))
-        return _with(single, lambda s: F.when(total(s) == total(first_row), F.size(s)).otherwise(
-            F.size(F.coalesce(peel(pair, size), differing_passages(F.col(first), F.col(v)), one_by_one))))
+        anew = F.size(F.coalesce(differing_passages(F.col(first), F.col(v)), one_by_one))
+        count = F.coalesce(f"differing_{v}", F.lit(0))
+        return _likeness(F.size(first), F.size(v), F.when(count < 0, anew).otherwise(count)).alias(f"near_{v}")
 
-    line = lambda cells: F.array_join(F.transform(cells, lambda c: F.concat_ws(":", F.hex(c.at), F.hex(c.digests))), " ")
-    return found.select(*group, *[line(F.col(f"print_{v}")).alias(f"print_{v}") for v in versions[:2]],
-                        *[_likeness(F.size(first), F.size(v), differing(v)).alias(f"near_{v}") for v in others])
+    return rows.join(found, "doc_id", "left").select(*rows.columns, *map(near, others))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -226,12 +220,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     n_chars = F.char_length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half))
-    rows = with_next_text(docs).withColumn("edited_text", edited).select(
-        "cell", "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
-        "own", passage_digests(F.col("edited_text")).alias("edited"), "next")
-    compared = _compared(rows, ["cell", "doc_id", "n_chars", "edited_sha256"], ["own", "edited", "next"])
-    return compared.select("doc_id", "n_chars", "edited_sha256", F.col("print_own").alias("fingerprint"),
-                           F.col("print_edited").alias("edited_fingerprint"), "near_edited", "near_next")
+    rows = saved(with_next_text(docs).withColumn("edited_text", edited).select(
+        "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
+        "own", passage_digests(F.col("edited_text")).alias("edited"), "next"))
+    return add_likeness(rows, ["own", "edited", "next"]).select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"), "near_edited", "near_next")
 
 
 def fingerprints_job(spark: SparkSession, sf_dir: str) -> DataFrame:
