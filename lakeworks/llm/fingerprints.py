@@ -1,6 +1,6 @@
 """Fingerprints that tell which passages differ between two versions of a text.
 
-A fingerprint is an invertible Bloom lookup table: the digest of every passage is XORed
+A fingerprint stands for an invertible Bloom lookup table: the digest of every passage is XORed
 into one cell in each of three rows. Subtracting two tables cancels what both versions have;
 peeling recovers the differing digests from cells that hold a single one, which a check
 inside each digest tells. If digests remain entangled, both tables are built anew with more cells.
