@@ -25,6 +25,8 @@ from lakeworks.session import load_table
 
 # Shingles of a candidate group that one task compares at once; larger groups are tiled.
 TILE_SHINGLES = 2_000_000
+# Shingles from which a compared group's memory is given back at once; that takes as long as comparing many small groups.
+LARGE_GROUP = 200_000
 FILTER_BITS = 1 << 23
 # Signatures that a task sorts at once.
 HELD_SIGNATURES = 1_000_000
@@ -189,8 +191,10 @@ def _linked_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
         side = (rows["part"] != rows["part"].min()).to_numpy().astype(int)
         first = connect_similar(sets, side, percent)
         keys = rows["key"].to_numpy()
+        large = sum(map(len, sets)) >= LARGE_GROUP
         del sets
-        release_memory()
+        if large:
+            release_memory()
         return pd.DataFrame({"a": keys, "b": keys[first]})
 
     part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
