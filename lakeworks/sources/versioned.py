@@ -27,12 +27,14 @@ PART, BUCKET = "part", "bucket"
 class Change:
     """The next version while it is being written: by table, the parts that hold each bucket's rows.
 
-    Each run that appends to a bucket adds a part; replacing a bucket leaves one.
+    Each run that appends to a bucket adds a part; replacing a bucket leaves one. ``label`` is free
+    text kept with the version.
     """
 
     number: int
     schemas: dict[str, str] = field(default_factory=dict)
     parts: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    label: str | None = None
 
 
 class VersionedTables:
@@ -50,6 +52,20 @@ class VersionedTables:
         found = self._files.globStatus(self._path(f"{self.root}/{VERSIONS}/*.json")) or []
         return sorted(int(status.getPath().getName().removesuffix(".json")) for status in found)
 
+    def labels(self) -> dict[int, str | None]:
+        """The label of every version by its number."""
+        if not self.versions():
+            return {}
+        content = self.spark.read.text(f"{self.root}/{VERSIONS}/*.json", wholetext=True)
+        number = F.regexp_extract("_metadata.file_name", "^[0-9]+", 0).cast("int")
+        return dict(sorted(map(tuple, content.select(number, F.get_json_object("value", "$.label")).collect())))
+
+    def restore(self, version: int) -> int:
+        """Make the tables of an earlier version current again, as a new version of the same files."""
+        change = self.begin(version)
+        change.label = self.labels()[version]
+        return self.publish(change)
+
     def begin(self, version: int | None = None) -> Change:
         """What follows the latest version, starting from its tables or from those of ``version``."""
         numbers = self.versions()
@@ -94,6 +110,10 @@ class VersionedTables:
         """Give the listed buckets of a keyed table these rows, all of which belong there; returns them as written."""
         return self._write(change, name, rows, self.bucket(*keys), replaced=list(map(str, buckets)))
 
+    def replace_groups(self, change: Change, name: str, rows: DataFrame, by: Column, groups: list[str]) -> DataFrame:
+        """Like ``replace`` where the buckets are the values of ``by``: the listed ones lose their old rows."""
+        return self._write(change, name, rows, by, replaced=groups)
+
     def _write(self, change: Change, name: str, rows: DataFrame, bucket: Column, replaced: Sequence[str] = ()) -> DataFrame:
         part = uuid.uuid4().hex
         folder = f"{self.root}/{name}/{PART}={part}"
@@ -107,7 +127,7 @@ class VersionedTables:
 
     def publish(self, change: Change) -> int:
         """Make the change the latest version; fails if another run has published since it began."""
-        content = json.dumps({"schemas": change.schemas, "parts": change.parts})
+        content = json.dumps({"schemas": change.schemas, "parts": change.parts, "label": change.label})
         draft = self._path(f"{self.root}/{VERSIONS}/.{uuid.uuid4().hex}")
         target = self._path(f"{self.root}/{VERSIONS}/{change.number:012d}.json")
         out = self._files.create(draft)
