@@ -42,6 +42,7 @@ class VersionedTables:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+        self._made: set[str] = set()  # parts and versions written through this object
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         folder = self._path(f"{self.root}/{VERSIONS}")
@@ -116,6 +117,7 @@ class VersionedTables:
 
     def _write(self, change: Change, name: str, rows: DataFrame, bucket: Column, replaced: Sequence[str] = ()) -> DataFrame:
         part = uuid.uuid4().hex
+        self._made.add(part)
         folder = f"{self.root}/{name}/{PART}={part}"
         (rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder))
         written = [status.getPath().getName().split("=", 1)[1]
@@ -136,4 +138,18 @@ class VersionedTables:
         if self._files.exists(target) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise RuntimeError(f"version {change.number} of {self.root} has been published by another run")
+        self._made.add(target.getName())
         return change.number
+
+    def drop_version(self, number: int, name: str, files: set[tuple[str, str]]) -> None:
+        """Delete a version and those (bucket, part) files of table ``name`` that no later one has.
+
+        Only what this object has written is deleted; everything else stays.
+        """
+        version = f"{number:012d}.json"
+        if version not in self._made:
+            return
+        self._files.delete(self._path(f"{self.root}/{VERSIONS}/{version}"), False)
+        for bucket, part in files:
+            if part in self._made:
+                self._files.delete(self._path(f"{self.root}/{name}/{PART}={part}/{BUCKET}={bucket}"), True)
