@@ -1,7 +1,8 @@
-"""The paged sales API as a Spark data source: one row per response, one task per shop and date.
+"""The paged sales API as a Spark data source: one row per response.
 
 The pages of a shop's date are requested from 1 upward until the date ends or fails, because the
-end is only known on reaching it; shops and dates are fetched in parallel. The rows have the
+end is only known on reaching it; shops and dates are fetched in parallel, by a bounded number of
+tasks that each take neighbouring days. The rows have the
 columns of captured responses, so ``api_pages`` judges live and captured pages alike. A request
 that fails without an answer gives a row with status 0, which fails its day and no other.
 
@@ -26,6 +27,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "shop_id long, batch_date string, page int, status int, body string, fetched_at timestamp"
 NO_ANSWER = 0
+# More tasks than this would mostly wait to be started.
+MOST_TASKS = 256
 
 
 class HttpTransport:
@@ -70,21 +73,23 @@ def fetch_day(transport, shop_id: int, date: str, token: str) -> Iterator[tuple]
         more, page = has_sales(status, body), page + 1
 
 
-class _DayPartition(InputPartition):
-    def __init__(self, shop_id: int, date: str):
-        super().__init__((shop_id, date))
-        self.shop_id, self.date = shop_id, date
+class _Days(InputPartition):
+    def __init__(self, days: list):
+        super().__init__(days)
+        self.days = days
 
 
 class _Reader(DataSourceReader):
     def __init__(self, days: list, transport, token: str):
         self.days, self.transport, self.token = days, transport, token
 
-    def partitions(self) -> list[_DayPartition]:
-        return [_DayPartition(shop_id, date) for shop_id, date in self.days]
+    def partitions(self) -> list[_Days]:
+        size = -(-len(self.days) // MOST_TASKS)
+        return [_Days(self.days[i:i + size]) for i in range(0, len(self.days), size)]
 
-    def read(self, partition: _DayPartition) -> Iterator[tuple]:
-        return fetch_day(self.transport, partition.shop_id, partition.date, self.token)
+    def read(self, partition: _Days) -> Iterator[tuple]:
+        for shop_id, date in partition.days:
+            yield from fetch_day(self.transport, shop_id, date, self.token)
 
 
 class SalesApiSource(DataSource):

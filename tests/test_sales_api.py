@@ -88,3 +88,11 @@ def test_days_are_fetched_in_parallel(spark, workdir):
     pages = sales_api.fetch_pages(spark, [(1, DAY), (1, DAY), (2, DAY)], MemoryTransport({}, f"{workdir}/log"), "t0ken")
     assert pages.rdd.getNumPartitions() == 2
     assert "t0ken" not in pages._jdf.queryExecution().toString()
+
+
+def test_many_days_share_tasks(spark, workdir):
+    transport = MemoryTransport({}, f"{workdir}/log")
+    days = [(shop, DAY) for shop in range(1000)]
+    pages = sales_api.fetch_pages(spark, days, transport, "t")
+    assert pages.rdd.getNumPartitions() <= sales_api.MOST_TASKS
+    assert sorted(row.shop_id for row in pages.select("shop_id").collect()) == list(range(1000))
