@@ -1,8 +1,8 @@
 """One silver sales dataset for CSV sales and sales from the API.
 
-It is a versioned table whose folders are purchase dates for CSV sales and purchase date and
-shop for API sales. So a shop-day that is loaded again replaces its own rows only, and the files
-of CSV sales stay as they are when API days are loaded.
+It is a versioned table whose folders are purchase dates for CSV sales, and purchase date and a
+group of shops for API sales. A shop-day that is loaded again replaces its own rows and keeps those
+of its group's other shops. The files of CSV sales stay as they are when API days are loaded.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from lakeworks.sources.versioned import VersionedTables
 
 SALES = "silver_sales"
 COLUMNS = ["channel", "shop_id", *retail.SALES_COLUMNS]
+# Groups that the shops of one date are dealt into; a folder for each shop would make millions of them.
+SHOP_GROUPS = 8
 
 
 def api_sales_silver(records: DataFrame) -> DataFrame:
@@ -33,8 +35,8 @@ def api_sales_silver(records: DataFrame) -> DataFrame:
     ).where(F.col("client_id").isNotNull() & F.col("purchase_date").isNotNull())
 
 
-def _group(date: str | Column) -> Column:
-    return F.concat_ws(".", F.col(date) if isinstance(date, str) else date, "shop_id")
+def _group() -> Column:
+    return F.concat_ws(".", "purchase_date", F.pmod("shop_id", F.lit(SHOP_GROUPS)))
 
 
 def load_csv_sales(tables: VersionedTables, sales: DataFrame) -> None:
@@ -42,7 +44,7 @@ def load_csv_sales(tables: VersionedTables, sales: DataFrame) -> None:
     change = tables.begin()
     old = [group for group in change.parts.get(SALES, {}) if "." not in group]
     rows = sales.select(F.lit("csv").alias("channel"), F.lit(None).cast("bigint").alias("shop_id"), *retail.SALES_COLUMNS)
-    tables.replace_groups(change, SALES, rows, _group("purchase_date"), old)
+    tables.replace_groups(change, SALES, rows, _group(), old)
     tables.publish(change)
 
 
@@ -54,9 +56,14 @@ def load_api_sales(tables: VersionedTables, pages: DataFrame, landing_root: str,
     verdicts = api_ingest.ingest_sales_api(pages, landing_root, days)
     passed = verdicts.where("passed").select(*DAY)
     rows = api_sales_silver(landing.landed_records(tables.spark, landing_root).join(passed, DAY, "left_semi"))
-    groups = [row[0] for row in passed.select(_group(C.clean_purchase_date("batch_date"))).collect()]
+    loaded = passed.select("shop_id", C.clean_purchase_date("batch_date").alias("purchase_date"))
+    groups = [row[0] for row in loaded.select(_group()).distinct().collect()]
     change = tables.begin()
-    tables.replace_groups(change, SALES, rows, _group("purchase_date"), groups)
+    held = tables.read(SALES, change, groups)
+    if held is not None:
+        others = held.join(loaded, ["shop_id", "purchase_date"], "left_anti")
+        rows = others.select(*COLUMNS).unionByName(rows)
+    tables.replace_groups(change, SALES, rows, _group(), groups)
     tables.publish(change)
     return verdicts
 

@@ -122,7 +122,8 @@ class VersionedTables:
         (rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder))
         written = [status.getPath().getName().split("=", 1)[1]
                    for status in self._files.globStatus(self._path(f"{folder}/{BUCKET}=*")) or []]
-        parts = {b: p for b, p in change.parts.get(name, {}).items() if b not in replaced}
+        gone = set(replaced)
+        parts = {b: p for b, p in change.parts.get(name, {}).items() if b not in gone}
         change.parts[name] = parts | {b: [*parts.get(b, []), part] for b in written}
         change.schemas[name] = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
         return self.read(name, Change(0, change.schemas, {name: {b: [part] for b in written}}))

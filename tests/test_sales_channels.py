@@ -63,3 +63,12 @@ def test_loading_again_replaces_only_that_shop_day(spark, workdir, tables):
     kept = {part for group, parts in tables.begin().parts["silver_sales"].items() if "." not in group for part in parts}
     assert len(kept) == 1 and all(next(iter(kept)) in path for path in files)
     assert sales_channels.read_sales(tables, first=dt.date(2022, 8, 2)).count() == 1
+
+
+def test_folders_do_not_grow_with_the_shops(spark, workdir, tables):
+    shops = range(1, 4 * sales_channels.SHOP_GROUPS)
+    load = lambda days, first: sales_channels.load_api_sales(tables, answers(spark, days, first), f"{workdir}/landing")
+    load({(shop, "2022-08-01"): [sale(f"user_{shop}")] for shop in shops}, 0)
+    load({(1, "2022-08-01"): [sale("user_100")]}, 1000)
+    assert [row[:2] for row in api_rows(tables)] == sorted([(1, 100), *((shop, shop) for shop in shops[1:])], key=repr)
+    assert len([g for g in tables.begin().parts["silver_sales"] if "." in g]) == sales_channels.SHOP_GROUPS
