@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
-from lakeworks.llm.shared import release_memory, saved, whole_text
+from lakeworks.llm.shared import release_memory, release_shuffles, saved, whole_text
 from lakeworks.llm.shingles import mixed, shingle_sets
 from lakeworks.llm.signature_tree import connect_similar
 from lakeworks.session import load_table
@@ -215,7 +215,9 @@ def _label_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     same = ["n_shingles", "set_a", "set_b"]
     sets = described.where("n_shingles > 0").groupBy(*same).agg(
         _first("doc_id").alias("own"), F.first("size_class").alias("size_class")).withColumn("key", F.col("own.key"))
-    groups = connected_components(shared_segments(docs, words, percent))
+    links = saved(shared_segments(docs, words, percent))
+    release_shuffles(docs.sparkSession)  # the segments take more room than the texts
+    groups = connected_components(links)
     cut_for = F.array_distinct(F.array("size_class", F.greatest(F.lit(0), F.col("size_class") - 1)))
     candidates = saved(sets.select("key", "n_shingles", "set_a", F.explode(cut_for).alias("cut"))
                        .join(groups, F.col("set_a").bitwiseXOR(F.col("cut")) == F.col("node"))
@@ -227,7 +229,10 @@ def _label_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
         F.collect_set(F.struct("group", "parts")).alias("places"))
     texts = (_only(docs.select(_row_key().alias("key"), whole_text().alias("text")), candidates)
              .dropDuplicates(["key"]).join(places, "key").select("key", "text", F.inline("places")))
-    linked = connected_components(_linked_sets(texts, words, percent)).withColumnRenamed("node", "key")
+    links = saved(_linked_sets(texts, words, percent))
+    del texts
+    release_shuffles(docs.sparkSession)
+    linked = connected_components(links).withColumnRenamed("node", "key")
     firsts = (linked.join(sets.select("key", F.col("own.id").alias("id")), "key")
               .groupBy("component").agg(_first("id").alias("first")))
     labels = sets.join(linked.join(firsts, "component").select("key", "first"), "key", "left").select(

@@ -45,6 +45,16 @@ def bounded_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFram
     return spark.range(1).select(F.inline(parsed))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of frames that are no longer in use.
+
+    Spark finds out only when its driver's JVM collects garbage. A driver with memory to spare rarely
+    does, and the shuffled texts of all earlier steps would stay on the executors' disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def release_memory() -> None:
     """Give a Python worker's free memory back to the machine, as Spark keeps idle workers for later tasks."""
     gc.collect()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 from lakeworks.llm import exact_dedup, jaccard_join
 from lakeworks.llm.components import connected_components
+from lakeworks.llm.shared import release_shuffles
 from lakeworks.llm.signature_tree import connect_similar
 
 
@@ -91,3 +93,21 @@ def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([*((i, i - 1) for i in range(1, 300)), (900, 901)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(chain).collect()}
     assert got == {**dict.fromkeys(range(300), 0), 900: 900, 901: 900}
+
+
+def test_shuffles_are_deleted_when_no_longer_needed(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(0, 40), i -> hash(i, id div 3))) as text")
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    known = lambda: tracker.shuffleStatuses().size()
+    release_shuffles(spark)
+    time.sleep(2)
+    before = known()
+    links = jaccard_join.shared_segments(docs, 5, 80)
+    links.collect()
+    assert known() > before
+    del links
+    release_shuffles(spark)
+    deadline = time.time() + 20
+    while known() > before and time.time() < deadline:
+        time.sleep(0.2)
+    assert known() <= before
