@@ -18,14 +18,17 @@ from pyspark.sql.types import StructType
 
 from lakeworks.plans import retail
 from lakeworks.plans import sales_reports
-from lakeworks.sources import api_pages, landing
+from lakeworks.sources import api_pages, landing, sinks
 from lakeworks.sources.api_pages import DAY
 from lakeworks.streaming.keyed_table import KeyedTable
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``path`` as a stream, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Parquet files arriving in ``path`` as a stream, each micro-batch with files of about ``bytes_per_batch``.
+
+    Every micro-batch has a fixed cost, so their number follows the amount of data, not the number of files.
+    """
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(path))
 
 
@@ -52,27 +55,30 @@ def sales_daily_totals_stream(raw_sales: DataFrame, out: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Running per-day totals from streaming raw sales rows; late rows update their day.
 
-    State: per (purchase_date, client) totals. Each micro-batch upserts the
-    changed pairs into ``<out>/day_client`` (partitioned by day) and recomputes
-    the totals of the days it touched, reading only those day partitions, into
-    ``<out>/daily`` (distinct buyers stay exact).
+    Each micro-batch writes its totals per (purchase_date, client) to a folder of its own
+    in ``<out>/day_client``, which a repeated micro-batch replaces. Earlier ones are never
+    rewritten. The totals of the days it touched are then summed up from the folders so far,
+    reading only those day partitions, into ``<out>/daily`` (distinct buyers stay exact).
     """
     spark = raw_sales.sparkSession
-    pairs = (retail.sales_silver(retail.sales_bronze(raw_sales))
-             .groupBy("purchase_date", "client_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"),
-                  F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced")))
-    pair_table = KeyedTable(spark, f"{out}/day_client", ["purchase_date", "client_id"],
-                            partition_by="purchase_date")
     daily = KeyedTable(spark, f"{out}/daily", ["purchase_date"], buckets=4)
+    totals = [F.sum(c).alias(c) for c in ("n", "spent", "unpriced")]
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        pair_table.upsert(df)
-        days = [r[0] for r in df.select("purchase_date").distinct().collect()]
+        pairs = df.groupBy("purchase_date", "client_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"),
+            F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced"))
+        written = f"{out}/day_client/batch={epoch_id}"
+        sinks.write_day_partitioned(pairs, written, "purchase_date")
+        fresh = spark.read.schema(pairs.schema).parquet(written)
+        days = [r[0] for r in fresh.select("purchase_date").distinct().collect()]
         if days:
-            daily.upsert(sales_reports.daily_summary_from_pairs(pair_table.read_partitions(days)))
+            folders = [f"{out}/day_client/batch={number}" for number in range(epoch_id + 1)]
+            received = spark.read.schema(pairs.schema).option("basePath", f"{out}/day_client").parquet(*folders)
+            merged = received.where(F.col("purchase_date").isin(days)).groupBy("purchase_date", "client_id").agg(*totals)
+            daily.upsert(sales_reports.daily_summary_from_pairs(merged))
 
-    return _start(pairs, _persisted(batch), checkpoint, "sales_daily_totals", available_now)
+    return _start(retail.sales_silver(retail.sales_bronze(raw_sales)), batch, checkpoint, "sales_daily_totals", available_now)
 
 
 def read_daily_totals(spark: SparkSession, out: str) -> DataFrame:
