@@ -182,12 +182,13 @@ def api_ingest_stream(pages: DataFrame, landing_root: str, state_root: str, chec
         if landing_exists(spark, decided):
             touched = touched.join(spark.read.parquet(decided).select(*DAY), DAY, "left_anti")
         open_pages = spark.read.parquet(received).join(touched, DAY, "left_semi")
-        verdicts, records = api_pages.ingest(open_pages)
+        classified = api_pages.classify_pages(open_pages).persist()  # each body is parsed once
+        verdicts, chosen = api_pages.day_verdicts(classified)
         final = verdicts.where(F.col("passed") | (F.col("reason") != "missing_page")).cache()
-        landing.land_days(records.join(final.where("passed").select(*DAY), DAY, "left_semi"), final,
-                          landing_root)
+        landing.land_days(api_pages.day_records(classified, chosen), final, landing_root)
         final.select(*DAY, "passed", "reason").write.mode("append").parquet(decided)
         final.unpersist()
+        classified.unpersist()
 
     return (pages.writeStream.foreachBatch(_persisted(batch)).option("checkpointLocation", checkpoint)
             .queryName("api_ingest")
