@@ -42,3 +42,9 @@ def test_sales_are_reduced_before_joining_customers(spark, sf01):
     plan = _plan(sales_reports.customer_purchase_summary_job(spark, sf01))
     # Sales are counted per client with a map-side partial aggregation before the join.
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_repeats_are_counted_after_the_shuffle(spark, sf001):
+    plan = _plan(sales_reports.raw_sales_repeats_job(spark, sf001))
+    # Read from the bottom: no input split is held in memory before its rows are dealt out.
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange hashpartitioning")
