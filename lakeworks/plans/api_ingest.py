@@ -113,6 +113,10 @@ def stage_days(spark: SparkSession, landing_root: str, days: DataFrame | None =
                                                  F.lit(0).alias("_len"),
                                                  F.lit(None).cast(per_file.schema["_recs"].dataType)
                                                  .alias("_recs")))
+    # The landing has a small file for every day, so it is read once and the checks below share the result.
+    parsed = f"{run_dir(spark, 'staging_checks')}/files"
+    per_file.write.parquet(parsed)
+    per_file = spark.read.parquet(parsed)
     dir_date = F.regexp_extract(F.col("_first"), _SALES_FILE, 1)
     per_day = per_file.groupBy(*DAY).agg(
         F.min("file_name").alias("_first"),
@@ -154,7 +158,7 @@ def stage_sales_avro(spark: SparkSession, landing_root: str, stage_root: str, da
     """Stage every passing landed day as Avro under ``stage_root``; return the day verdicts.
 
     Passing days with records replace their staged output in one partitioned
-    write; passing days without records get an empty Avro file. Failing days
+    write; passing days without records get an empty Avro file each in another. Failing days
     are not written, so their earlier staged output stays.
     """
     _require(landing_root, "an input path")
@@ -165,10 +169,9 @@ def stage_sales_avro(spark: SparkSession, landing_root: str, stage_root: str, da
     verdicts = cached.checkpoint(eager=True)
     cached.unpersist()
     landing.write_avro_days(good, stage_root)
-    # Days that pass with no records: their number is bounded by the number of
-    # landed days, and each needs only an empty file.
-    for row in verdicts.where(F.col("passed") & (F.col("records") == 0)).select(*DAY).collect():
-        landing.write_empty_avro_day(spark, stage_root, row.shop_id, row.batch_date)
+    empty = verdicts.where(F.col("passed") & (F.col("records") == 0))
+    if not empty.isEmpty():
+        landing.write_empty_avro_days(empty, stage_root)
     return verdicts
 
 

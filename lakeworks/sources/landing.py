@@ -19,6 +19,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.session import run_dir
 from lakeworks.sources.api_pages import DAY, RECORD_FIELDS, parse_sales
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -145,11 +146,22 @@ def write_avro_days(records: DataFrame, root: str) -> None:
      .partitionBy(*DAY).format(AVRO_FORMAT).save(root))
 
 
-def write_empty_avro_day(spark: SparkSession, root: str, shop_id: int, batch_date: str) -> None:
-    """Replace one day's staged output with an empty Avro file under the sale record."""
-    empty = spark.createDataFrame([], SALE_COLUMNS)
-    (empty.coalesce(1).write.mode("overwrite").option("avroSchema", SALE_AVRO_SCHEMA)
-     .format(AVRO_FORMAT).save(f"{root}/shop_id={shop_id}/batch_date={batch_date}"))
+def write_empty_avro_days(days: DataFrame, root: str) -> None:
+    """Replace the staged output of each given day with an empty Avro file under the sale record.
+
+    An Avro write makes no file for a day without rows. So one empty file is made first, and a single
+    write of its bytes as text gives every day a copy.
+    """
+    spark = days.sparkSession
+    sample = run_dir(spark, "empty_avro")
+    (spark.createDataFrame([], SALE_COLUMNS).coalesce(1).write.option("avroSchema", SALE_AVRO_SCHEMA)
+     .format(AVRO_FORMAT).save(sample))
+    content = bytes(spark.read.format("binaryFile").load(f"{sample}/part-*").first()["content"])
+    # A text line is followed by its separator, for which the file's own last byte is taken.
+    (days.select(*DAY, F.lit(content[:-1]).cast("string").alias("value")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
+     .option("encoding", "ISO-8859-1").option("lineSep", content[-1:].decode("ISO-8859-1"))
+     .partitionBy(*DAY).text(root))
 
 
 def read_avro(spark: SparkSession, root: str) -> DataFrame:

@@ -246,3 +246,26 @@ def test_text_behind_a_landed_array_fails_its_day(spark, workdir):
     with open(f"{folder}/a.json", "w") as fh:
         fh.write(json.dumps([_sale("2022-08-01")]) + " more")
     assert [r.reason for r in A.stage_days(spark, f"{workdir}/land")[2].collect()] == ["file"]
+
+
+def test_empty_days_are_staged_in_one_write(spark, workdir):
+    context = spark.sparkContext
+    days = [f"2022-08-{number:02d}" for number in range(1, 21)]
+
+    def stage(group: str) -> int:
+        """Stage the landing and count the Spark jobs that it takes."""
+        context.setJobGroup(group, "staging")
+        A.stage_sales_avro(spark, f"{workdir}/land", f"{workdir}/avro")
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    A.ingest_sales_api(_pages(spark, [row for d in days for row in ((d, 1, 200, json.dumps([_sale(d)])), (d, 2, 204, None))]),
+                       f"{workdir}/land")
+    jobs = stage("days with sales")
+    assert landing.read_avro(spark, f"{workdir}/avro").count() == 20
+    A.ingest_sales_api(_pages(spark, [(d, 1, 204, None) for d in days[1:]]), f"{workdir}/land")
+    assert stage("empty days") < jobs + len(days) // 2
+    assert [row.batch_date for row in landing.read_avro(spark, f"{workdir}/avro").collect()] == days[:1]
+    for day in days[1:]:
+        files = spark.read.format(landing.AVRO_FORMAT).load(f"{workdir}/avro/shop_id=1/batch_date={day}")
+        assert files.columns == A.RECORD_FIELDS and files.count() == 0
