@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from lakeworks.operators.relational import latest_per_key, top_k_per_group
 from lakeworks.plans.rentals import Rentals, film_category_names
 
+# Candidate rows that one task sorts, and the longest ranking that every task gets whole.
+ROWS_PER_TASK = 500_000
+MOST_SENT = 100_000
+
 
 def film_recommendations(film: DataFrame, film_category: DataFrame, category: DataFrame,
                          inventory: DataFrame, rental: DataFrame, k: int = 10) -> DataFrame:
@@ -42,23 +46,33 @@ def film_recommendations(film: DataFrame, film_category: DataFrame, category: Da
     popularity = taken.groupBy("film_id").agg(F.sum("n").alias("rentals"))
     # The deepest slot any customer asks for; ranking stops there, so a pool's
     # films are cut to that many per task before the shuffle (a WindowGroupLimit).
-    deepest = (tastes.agg(F.max("films_rented")).first()[0] or 0) + k
+    sizes = tastes.agg(F.max("films_rented").alias("deepest"), F.sum(F.col("films_rented") + k).alias("slots"),
+                       F.count_distinct("pool").alias("pools")).first()
+    deepest, asked = (sizes["deepest"] or 0) + k, sizes["slots"] or 0
     by_appeal = Window.partitionBy("pool").orderBy(F.col("rentals").desc(), F.col("film_id").asc())
     ranked = (pools.join(film.select("film_id", "title"), "film_id")
               .join(popularity, "film_id", "left")
               .withColumn("rentals", F.coalesce("rentals", F.lit(0)))
               .withColumn("slot", F.row_number().over(by_appeal))
               .where(F.col("slot") <= deepest))
+    # Every customer asks for the first slots. A short ranking is sent to the customers, so that they needn't meet there.
+    if sizes["pools"] * deepest <= MOST_SENT:
+        ranked = F.broadcast(ranked)
     totals = pools.join(popularity, "film_id").groupBy("pool").agg(F.sum("rentals").alias("total"))
     slots = tastes.join(totals, "pool").select(
         "customer_id", "pool", "n", "total",
         F.explode(F.sequence(F.lit(1), F.col("films_rented") + F.lit(k))).alias("slot"))
     # A customer's rentals are the same in all its scores, so they needn't be divided by.
-    candidates = (slots.join(ranked, ["pool", "slot"])
-                  .join(taken.select("customer_id", "film_id"), ["customer_id", "film_id"], "left_anti")
-                  .withColumn("score", F.col("n") * F.col("rentals") / F.col("total")))
-    films = latest_per_key(candidates, ["customer_id", "film_id"],
-                           [F.col("score").desc(), F.col("pool.scored").desc(), F.col("name").asc()])
+    candidates = slots.join(ranked, ["pool", "slot"]).select(
+        "customer_id", "film_id", "title", "name", "rentals", F.col("pool.scored").alias("scored"),
+        (F.col("n") * F.col("rentals") / F.col("total")).alias("score"), F.lit(False).alias("rented"))
+    # A film that the customer has rented comes before its candidates, and is then left out with them.
+    # Candidates compress well, so tasks are sized by rows: sized by bytes, one would hold far too many.
+    films = latest_per_key(
+        candidates.unionByName(taken.select("customer_id", "film_id", F.lit(True).alias("rented")), allowMissingColumns=True)
+        .repartition(asked // ROWS_PER_TASK + 1, "customer_id"),
+        ["customer_id", "film_id"],
+        [F.col("rented").desc(), F.col("score").desc(), F.col("scored").desc(), F.col("name").asc()]).where(~F.col("rented"))
     best = top_k_per_group(films, ["customer_id"], [F.col("score").desc(), F.col("rentals").desc(), F.col("film_id").asc()], k)
     return best.select("customer_id", "rank", "film_id", "title", F.col("name").alias("category"),
                        F.col("rentals").cast("bigint").alias("film_rentals"))

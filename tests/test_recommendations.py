@@ -49,3 +49,18 @@ def test_lists_are_filled_from_other_categories(spark):
     rental = spark.createDataFrame([(1, 1), (1, 1), (1, 3), (2, 2), (2, 4), (2, 5), (2, 5)], "customer_id long, inventory_id long")
     got = recommendations.film_recommendations(films, film_category, category, inventory, rental, 4).where("customer_id = 1")
     assert [(r["film_id"], r["category"]) for r in got.orderBy("rank").collect()] == [(2, "A"), (4, "B"), (5, "C"), (6, None)]
+
+
+def test_tasks_are_sized_by_candidates(spark, monkeypatch):
+    films = spark.range(1, 9).selectExpr("id as film_id", "concat('film ', id) as title")
+    links = spark.range(1, 9).selectExpr("id as film_id", "id % 2 as category_id")
+    category = spark.createDataFrame([(0, "A"), (1, "B")], "category_id long, name string")
+    inventory = films.selectExpr("film_id as inventory_id", "film_id")
+    rental = spark.range(60).selectExpr("id % 20 as customer_id", "id % 7 + 1 as inventory_id")
+    run = lambda: recommendations.film_recommendations(films, links, category, inventory, rental, 3)
+    expected = sorted(run().collect())
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(recommendations, "MOST_SENT", 0)  # a long ranking is joined, not sent
+    got = run()
+    assert got.rdd.getNumPartitions() > 5
+    assert sorted(got.collect()) == expected and len(expected) == 60
