@@ -92,20 +92,22 @@ def tv_purchases_stream(raw_sales: DataFrame, gold: DataFrame, out: str, checkpo
                         available_now: bool = True) -> StreamingQuery:
     """Running flagship counts per gold state as raw sales stream in.
 
-    The gold table stays fixed: each micro-batch joins its qualifying sales to
-    it (a stream-static join) and the per-state counts are kept as state.
+    The gold table stays fixed. Each micro-batch counts its own sales as the flagship does: per
+    client before they meet the gold rows, so a very busy client is one row there. The counts
+    go to a folder of the micro-batch in ``<out>/batches``, which a repeated one replaces, and
+    the sums over all folders are the result.
     """
     spark = raw_sales.sparkSession
-    sales = (retail.sales_silver(retail.sales_bronze(raw_sales))
-             .where(F.col("purchase_date").between(F.lit(retail.TV_START), F.lit(retail.TV_END))
-                    & F.lower("product_name").contains(retail.TV_PATTERN)))
-    buyers = gold.where(F.col("birth_date").isNotNull()).select("client_id", "state", "birth_date")
-    age = F.year("purchase_date") - F.year("birth_date")
-    counts = (sales.join(buyers, "client_id").where(age.between(20, 30))
-              .groupBy("state").agg(F.count(F.lit(1)).alias("tv_purchases")))
     table = KeyedTable(spark, out, ["state"], buckets=4)
-    return _start(counts, _persisted(lambda df, e: table.upsert(df)), checkpoint, "tv_purchases",
-                  available_now)
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        counts = retail.tv_purchases_by_state(df, gold)
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{out}/batches/batch={epoch_id}")
+        folders = [f"{out}/batches/batch={number}" for number in range(epoch_id + 1)]
+        received = spark.read.schema(counts.schema).parquet(*folders)
+        table.upsert(received.groupBy("state").agg(F.sum("tv_purchases").alias("tv_purchases")))
+
+    return _start(retail.sales_silver(retail.sales_bronze(raw_sales)), batch, checkpoint, "tv_purchases", available_now)
 
 
 def read_keyed(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
