@@ -104,7 +104,7 @@ def refresh_from_new_files(spark: SparkSession, raw_root: str, lake_root: str) -
         clients = changed[0] if len(changed) == 1 else changed[0].unionByName(changed[1]).distinct()
         update_gold(tables, change, clients)
     tables.append(change, FILES, spark.createDataFrame(
-        [(path,) for paths in found.values() for path in paths], "path string"))
+        [(path,) for paths in found.values() for path in paths], "path string").coalesce(1))
     tables.publish(change)
     return tables
 

@@ -54,8 +54,12 @@ def _csv_reader(spark: SparkSession):
 
 
 def write_csv_exact(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write header CSV that ``read_csv_text`` reads back unchanged (NULL and '' kept apart)."""
-    writer = df.write.mode(mode)
+    """Write header CSV that ``read_csv_text`` reads back unchanged (NULL and '' kept apart).
+
+    The files are compressed, as quoted text is several times as large as its tables. They could not be
+    split for reading anyway, because values may hold line breaks.
+    """
+    writer = df.write.mode(mode).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
     for k, v in CSV_EXACT.items():
         if v is not None and k != "multiLine":
             writer = writer.option(k, v)

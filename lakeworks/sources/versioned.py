@@ -101,7 +101,7 @@ class VersionedTables:
         Buckets that have come to consist of many parts are rewritten as one.
         """
         bucket = F.lit(0) if by is None else F.col(by)
-        written = self._write(change, name, rows, bucket)
+        written = self._write(change, name, rows, bucket, spread=by is not None)
         crowded = [b for b, parts in change.parts[name].items() if len(parts) > MOST_PARTS]
         if crowded:
             self._write(change, name, self.read(name, change, crowded), bucket, replaced=crowded)
@@ -115,11 +115,16 @@ class VersionedTables:
         """Like ``replace`` where the buckets are the values of ``by``: the listed ones lose their old rows."""
         return self._write(change, name, rows, by, replaced=groups)
 
-    def _write(self, change: Change, name: str, rows: DataFrame, bucket: Column, replaced: Sequence[str] = ()) -> DataFrame:
+    def _write(self, change: Change, name: str, rows: DataFrame, bucket: Column, replaced: Sequence[str] = (),
+               spread: bool = True) -> DataFrame:
+        """Write a part; ``spread`` brings the rows of a bucket together first, for which they are shuffled."""
         part = uuid.uuid4().hex
         self._made.add(part)
         folder = f"{self.root}/{name}/{PART}={part}"
-        (rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder))
+        placed = rows.withColumn(BUCKET, bucket)
+        if spread:
+            placed = placed.hint("rebalance", BUCKET)
+        placed.write.partitionBy(BUCKET).parquet(folder)
         written = [status.getPath().getName().split("=", 1)[1]
                    for status in self._files.globStatus(self._path(f"{folder}/{BUCKET}=*")) or []]
         gone = set(replaced)

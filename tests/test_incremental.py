@@ -95,3 +95,19 @@ def test_crowded_buckets_are_rewritten_and_old_versions_stay(spark, workdir, mon
     assert sorted(r.n for r in tables.read("t").collect()) == [0, 1, 2, 3]
     assert len(tables.begin().parts["t"]["x"]) == 2
     assert sorted(r.n for r in tables.read("t", tables.begin(2)).collect()) == [0, 1]
+
+
+def test_rows_without_buckets_are_appended_where_they_are(spark, workdir):
+    tables = VersionedTables(spark, workdir)
+    change = tables.begin()
+    tables.append(change, "t", spark.range(0, 40, 1, 4).toDF("n"))
+    tables.publish(change)
+    assert len({r[0] for r in tables.read("t").select("_metadata.file_path").distinct().collect()}) == 4
+
+
+def test_raw_text_is_landed_compressed_and_unchanged(spark, workdir):
+    rows = [("1", " 2022 ", "", None), ("a\nb", '"q"', "\\", ",")]
+    frame = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in files.RAW_SALES_COLUMNS))
+    files.write_csv_exact(frame, f"{workdir}/raw")
+    assert rows_of(files.read_csv_text(spark, f"{workdir}/raw", files.RAW_SALES_COLUMNS)) == rows_of(frame)
+    assert all(name.endswith(".csv.gz") for name in os.listdir(f"{workdir}/raw") if name.startswith("part-"))
