@@ -39,6 +39,11 @@ DAY_LOG = "_day_log"
 PLAIN_JSON_FILES = {"extension": "json", "sep": "\u0001", "quote": "\u0000", "escapeQuotes": "false",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 PAGES_PER_FILE = 64
+# For writes of a small file per day. On local storage, a checksum file beside each would take several times
+# as long as the file. Tasks move their finished files into the write's staging folder themselves, instead of
+# Spark's driver one by one; days are replaced from there only once all tasks are done.
+SMALL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true",
+               "mapreduce.fileoutputcommitter.algorithm.version": "2"}
 _DAY_PATH = r"shop_id=([^/]+)/batch_date=([^/]+)/[^/]*$"
 
 
@@ -75,7 +80,7 @@ def land_days(records: DataFrame, verdicts: DataFrame, root: str) -> DataFrame:
     # large day is written by many tasks, not one.
     (files.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
-     .options(**PLAIN_JSON_FILES).partitionBy(*DAY).csv(root))
+     .options(**PLAIN_JSON_FILES, **SMALL_FILES).partitionBy(*DAY).csv(root))
     _log_days(passing, root, "landed")
     return passing
 

@@ -269,3 +269,12 @@ def test_empty_days_are_staged_in_one_write(spark, workdir):
     for day in days[1:]:
         files = spark.read.format(landing.AVRO_FORMAT).load(f"{workdir}/avro/shop_id=1/batch_date={day}")
         assert files.columns == A.RECORD_FIELDS and files.count() == 0
+
+
+def _checksums(folder: str) -> list[str]:
+    return [name for path, _, names in os.walk(folder) if "batch_date=" in path for name in names if name.endswith(".crc")]
+
+
+def test_landed_days_have_no_checksum_files(spark, sf001, workdir):
+    A.ingest_sales_api_job(spark, sf001, out=f"{workdir}/landing")
+    assert _checksums(f"{workdir}/landing") == []
