@@ -21,6 +21,8 @@ LAKE_TABLES = {"bronze_sales": "bronze/sales", "silver_sales": "silver/sales", "
                "silver_user_profiles": "silver/user_profiles",
                "gold_user_profiles_enriched": "tables/gold/user_profiles_enriched"}
 COPIED, DONE = "copied", "done"
+# The longest list of client ids that every task gets whole.
+MOST_SENT = 2_000_000
 
 
 def read_raw(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
@@ -33,9 +35,12 @@ def read_raw(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
 
 
 def write_raw(datasets: dict[str, DataFrame], raw_root: str) -> None:
-    """Replace the raw datasets; each dated directory keeps its name behind ``directory=``."""
+    """Replace the raw datasets; each dated directory keeps its name behind ``directory=``.
+
+    Rows read from landed files still lie together by directory, so they are written without a shuffle.
+    """
     for name, folder in (("raw_sales", "sales"), ("customer_snapshots", "customers")):
-        files.write_csv_exact(datasets[name].hint("rebalance", DIRECTORY), f"{raw_root}/{folder}", [DIRECTORY])
+        files.write_csv_exact(datasets[name], f"{raw_root}/{folder}", [DIRECTORY])
     datasets["user_profiles"].write.mode("overwrite").json(f"{raw_root}/user_profiles")
 
 
@@ -46,6 +51,8 @@ def without_clients(raw: dict[str, DataFrame], clients: DataFrame) -> dict[str,
     in an erased snapshot row and in no remaining one. Rows without id or e-mail stay.
     """
     ids = clients.select(F.col("client_id").alias("erased_id")).distinct()
+    if ids.count() <= MOST_SENT:
+        ids = F.broadcast(ids)  # the raw rows stay where they are, in the order of their files
     kept = lambda name, column: raw[name].join(ids, C.clean_id(column) == F.col("erased_id"), "left_anti")
     snapshots = kept("customer_snapshots", "id")
     email = C.normalize_email("email").alias("erased_email")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -48,9 +49,19 @@ def test_erased_clients_do_not_come_back(spark, landed, monkeypatch):
         "silver_customers": 1, "silver_user_profiles": 1, "gold_user_profiles_enriched": 1}.items()}
     assert [r.client_id for r in lakehouse.lakehouse_refresh(spark, raw, lake).collect()] == [3]
     left = [os.path.join(folder, name) for root in landed for folder, _, names in os.walk(root) for name in names]
-    assert not any(b"Bo" in open(path, "rb").read() or b"own@x" in open(path, "rb").read() for path in left)
+    content = lambda path: (gzip.open if path.endswith(".gz") else open)(path, "rb").read()
+    assert not any(b"Bo" in content(path) or b"own@x" in content(path) for path in left)
 
 
 def test_counts_before_and_after(spark, landed):
     report = counts(erasure.erase_clients(spark, *landed, spark.createDataFrame([(2,)], "client_id long")))
     assert report["raw_sales"] == (4, 3) and report["user_profiles"] == (3, 2) and report["silver_customers"] == (3, 2)
+
+
+def test_raw_rows_are_rewritten_without_a_shuffle(spark, landed, workdir):
+    raw = erasure.read_raw(spark, landed[0])
+    twice = raw["raw_sales"].unionByName(raw["raw_sales"])
+    erasure.write_raw({**raw, "raw_sales": twice}, f"{workdir}/again")
+    for directory in ("d1", "d2"):
+        written = os.listdir(f"{workdir}/again/sales/directory={directory}")
+        assert len([name for name in written if name.startswith("part-")]) >= 2
