@@ -147,7 +147,7 @@ def write_avro_days(records: DataFrame, root: str) -> None:
     """Replace the staged Avro output of each day present in ``records``."""
     # Rebalanced on the day: few files per day, and adaptive execution splits a very large day.
     (records.select(*DAY, *RECORD_FIELDS).hint("rebalance", *DAY).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("avroSchema", SALE_AVRO_SCHEMA)
+     .option("partitionOverwriteMode", "dynamic").option("avroSchema", SALE_AVRO_SCHEMA).options(**SMALL_FILES)
      .partitionBy(*DAY).format(AVRO_FORMAT).save(root))
 
 
@@ -165,7 +165,7 @@ def write_empty_avro_days(days: DataFrame, root: str) -> None:
     # A text line is followed by its separator, for which the file's own last byte is taken.
     (days.select(*DAY, F.lit(content[:-1]).cast("string").alias("value")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
-     .option("encoding", "ISO-8859-1").option("lineSep", content[-1:].decode("ISO-8859-1"))
+     .option("encoding", "ISO-8859-1").option("lineSep", content[-1:].decode("ISO-8859-1")).options(**SMALL_FILES)
      .partitionBy(*DAY).text(root))
 
 

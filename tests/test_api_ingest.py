@@ -278,3 +278,8 @@ def _checksums(folder: str) -> list[str]:
 def test_landed_days_have_no_checksum_files(spark, sf001, workdir):
     A.ingest_sales_api_job(spark, sf001, out=f"{workdir}/landing")
     assert _checksums(f"{workdir}/landing") == []
+
+
+def test_staged_days_have_no_checksum_files(spark, sf001, workdir):
+    A.stage_sales_avro_job(spark, sf001, stage_root=f"{workdir}/staging")
+    assert os.listdir(f"{workdir}/staging") and _checksums(f"{workdir}/staging") == []
