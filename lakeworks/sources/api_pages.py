@@ -64,14 +64,15 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     told apart with the cheap JSON functions (array length, object keys, the
     ``data`` member), and records are read by the JSON reader.
     """
-    body = F.col("body")
-    arr_len = F.json_array_length(body)
-    keys = F.json_object_keys(body)
-    data = F.get_json_object(body, "$.data")
+    body, arr_len, keys, data, data_len = map(F.col, ["body", "_len", "_keys", "_data", "_data_len"])
+    # Each of these is asked for several times below; as columns they are read from the text once.
+    read = (pages.dropDuplicates([*DAY, "page", "response_id"])
+            .select(*DAY, "page", "status", "response_id", "fetched_at", "body",
+                    F.json_array_length("body").alias("_len"), F.json_object_keys("body").alias("_keys"),
+                    F.get_json_object("body", "$.data").alias("_data")))
+    recs = F.when(arr_len.isNotNull(), parse_sales(body)).otherwise(parse_sales(body, envelope=True))
+    parsed = read.select("*", F.json_array_length("_data").alias("_data_len"), recs.alias("_recs"))
     has_data = F.array_contains(keys, "data")
-    data_len = F.json_array_length(data)
-    recs = (F.when(arr_len.isNotNull(), parse_sales(body))
-            .otherwise(parse_sales(body, envelope=True)))
     # A text such as "[]" reads like an array; only these rare answers need the full parser.
     quoted = F.expr("schema_of_variant(try_variant_get(try_parse_json(body), '$.data', 'variant'))") == "STRING"
     kind = (F.when(F.col("status").isin(204, 404), "end")
@@ -90,10 +91,19 @@ def classify_pages(pages: DataFrame) -> DataFrame:
                   .when(F.col("_recs").isNull(), "shape").otherwise("records"))
             .when(F.trim(body).isin("null", '""') | _no_content(F.trim(body)), "end")
             .otherwise("shape"))
-    parsed = (pages.dropDuplicates([*DAY, "page", "response_id"])
-              .select(*DAY, "page", "status", "response_id", "fetched_at", "body", recs.alias("_recs")))
-    return parsed.select(*DAY, "page", "status", "response_id", "fetched_at", kind.alias("kind"),
-                         F.when(kind == "records", F.col("_recs")).alias("records"))
+    return (parsed.select(*DAY, "page", "status", "response_id", "fetched_at", kind.alias("kind"), "_recs")
+            .select(*DAY, "page", "status", "response_id", "fetched_at", "kind",
+                    F.when(F.col("kind") == "records", F.col("_recs")).alias("records")))
+
+
+def page_sales(classified: DataFrame) -> DataFrame:
+    """One row per sale of every page that holds sales: its day, ``page``, ``pos`` and the sale's fields.
+
+    An inner explode would first filter on the parsed records, and so judge and parse every page twice.
+    """
+    return (classified.select(*DAY, "page", F.posexplode_outer("records").alias("pos", "r"))
+            .where(F.col("pos").isNotNull())
+            .select(*DAY, "page", "pos", *[F.col("r")[f].alias(f) for f in RECORD_FIELDS]))
 
 
 def _bad_dates(records: Column, batch_date: Column) -> Column:
@@ -159,10 +169,7 @@ def day_verdicts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def day_records(classified: DataFrame, chosen: DataFrame) -> DataFrame:
     """Records of the chosen pages, with ``page`` and ``pos`` (position in the page)."""
-    recs = (classified.where(F.col("kind") == "records")
-            .join(chosen, ["response_id", *DAY, "page"], "left_semi")
-            .select(*DAY, "page", F.posexplode("records").alias("pos", "r")))
-    return recs.select(*DAY, "page", "pos", *[F.col("r")[f].alias(f) for f in RECORD_FIELDS])
+    return page_sales(classified.join(chosen, ["response_id", *DAY, "page"], "left_semi"))
 
 
 def ingest(pages: DataFrame, days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

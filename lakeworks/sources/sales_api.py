@@ -83,6 +83,10 @@ class _Reader(DataSourceReader):
     def __init__(self, days: list, transport, token: str):
         self.days, self.transport, self.token = days, transport, token
 
+    def __getstate__(self) -> dict:
+        """Every task gets a copy of the reader, but its days come with its partition."""
+        return {**self.__dict__, "days": []}
+
     def partitions(self) -> list[_Days]:
         size = -(-len(self.days) // MOST_TASKS)
         return [_Days(self.days[i:i + size]) for i in range(0, len(self.days), size)]

@@ -283,3 +283,18 @@ def test_landed_days_have_no_checksum_files(spark, sf001, workdir):
 def test_staged_days_have_no_checksum_files(spark, sf001, workdir):
     A.stage_sales_avro_job(spark, sf001, stage_root=f"{workdir}/staging")
     assert os.listdir(f"{workdir}/staging") and _checksums(f"{workdir}/staging") == []
+
+
+def test_pages_are_parsed_once_for_their_sales(spark):
+    sale = {"client": "c", "purchase_date": "2023-01-31", "product": "lamp", "price": 3}
+    bodies = [json.dumps([sale, {}]), json.dumps({"data": [sale]}), json.dumps([None, sale]), "[]", "[1]", "x", None]
+    pages = spark.createDataFrame([(n, 1, "2023-01-31", n, 200, body, None) for n, body in enumerate(bodies)],
+                                  "response_id long, shop_id long, batch_date string, page int, status int, "
+                                  "body string, fetched_at timestamp")
+    classified = api_pages.classify_pages(pages)
+    sales = api_pages.day_records(classified, classified.select("response_id", "shop_id", "batch_date", "page"))
+    assert sorted((row.page, row.pos, row.price) for row in sales.collect() if row.price) == [(0, 0, 3), (1, 0, 3), (2, 1, 3)]
+    assert sales.count() == 5
+    # One parser for a bare array and one for an array under "data"; a page goes through one of them.
+    plan = sales.select("page", "price")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2

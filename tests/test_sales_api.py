@@ -96,3 +96,10 @@ def test_many_days_share_tasks(spark, workdir):
     pages = sales_api.fetch_pages(spark, days, transport, "t")
     assert pages.rdd.getNumPartitions() <= sales_api.MOST_TASKS
     assert sorted(row.shop_id for row in pages.select("shop_id").collect()) == list(range(1000))
+
+
+def test_tasks_do_not_carry_the_days_of_others(spark, workdir):
+    transport = MemoryTransport({}, f"{workdir}/log")
+    few, many = (cloudpickle.dumps(sales_api._Reader([(shop, DAY) for shop in range(n)], transport, "t"))
+                 for n in (10, 10_000))
+    assert len(few) == len(many)
