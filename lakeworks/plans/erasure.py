@@ -16,7 +16,7 @@ from lakeworks.plans import lakehouse, retail
 from lakeworks.session import shared_dir
 from lakeworks.sources import files
 
-DIRECTORY = "directory"
+DIRECTORY, ERASED = "directory", "erased"
 LAKE_TABLES = {"bronze_sales": "bronze/sales", "silver_sales": "silver/sales", "silver_customers": "silver/customers",
                "silver_user_profiles": "silver/user_profiles",
                "gold_user_profiles_enriched": "tables/gold/user_profiles_enriched"}
@@ -44,30 +44,39 @@ def write_raw(datasets: dict[str, DataFrame], raw_root: str) -> None:
     datasets["user_profiles"].write.mode("overwrite").json(f"{raw_root}/user_profiles")
 
 
-def without_clients(raw: dict[str, DataFrame], clients: DataFrame) -> dict[str, DataFrame]:
-    """The raw rows left when the clients with these ids are erased.
-
-    Sales and snapshot rows go by their cleaned client id. A profile goes when its e-mail occurs
-    in an erased snapshot row and in no remaining one. Rows without id or e-mail stay.
-    """
+def mark_clients(raw: dict[str, DataFrame], clients: DataFrame) -> dict[str, DataFrame]:
+    """The raw datasets, sales and snapshot rows with whether their cleaned client id is one of these."""
     ids = clients.select(F.col("client_id").alias("erased_id")).distinct()
     if ids.count() <= MOST_SENT:
         ids = F.broadcast(ids)  # the raw rows stay where they are, in the order of their files
-    kept = lambda name, column: raw[name].join(ids, C.clean_id(column) == F.col("erased_id"), "left_anti")
-    snapshots = kept("customer_snapshots", "id")
-    email = C.normalize_email("email").alias("erased_email")
-    erased = raw["customer_snapshots"].join(ids, C.clean_id("id") == F.col("erased_id"), "left_semi")
-    emails = erased.select(email).distinct().join(snapshots.select(email).distinct(), "erased_email", "left_anti")
-    profiles = raw["user_profiles"].join(emails, C.normalize_email("email") == F.col("erased_email"), "left_anti")
-    return {"raw_sales": kept("raw_sales", "CustomerId"), "customer_snapshots": snapshots, "user_profiles": profiles}
+    marked = lambda name, column: (raw[name].join(ids, C.clean_id(column) == F.col("erased_id"), "left")
+                                   .select(*raw[name].columns, F.col("erased_id").isNotNull().alias(ERASED)))
+    return raw | {"raw_sales": marked("raw_sales", "CustomerId"), "customer_snapshots": marked("customer_snapshots", "id")}
+
 
+def without_clients(marked: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The raw rows left when the clients of the marked rows are erased.
 
-def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows") for name, df in tables.items()]
+    A profile goes when its e-mail occurs in an erased snapshot row and in no remaining one. Rows
+    without id or e-mail stay.
+    """
+    kept = {name: marked[name].where(~F.col(ERASED)).drop(ERASED) for name in ("raw_sales", "customer_snapshots")}
+    emails = (marked["customer_snapshots"].select(C.normalize_email("email").alias("erased_email"), ERASED)
+              .where(F.col("erased_email").isNotNull())
+              .groupBy("erased_email").agg(F.every(ERASED).alias(ERASED)).where(ERASED))
+    profiles = marked["user_profiles"].join(emails, C.normalize_email("email") == F.col("erased_email"), "left_anti")
+    return kept | {"user_profiles": profiles}
+
+
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """By table, the number of its rows and of those that are marked as erased."""
+    erased = lambda df: F.count_if(ERASED) if ERASED in df.columns else F.lit(0).cast("bigint")
+    counts = [df.agg(F.count(F.lit(1)).alias("rows"), erased(df).alias(ERASED)).select(F.lit(name).alias("name"), "rows", ERASED)
+              for name, df in tables.items()]
     merged = counts[0]
     for count in counts[1:]:
         merged = merged.unionByName(count)
-    return {row["name"]: row["rows"] for row in merged.collect()}
+    return {row["name"]: (row["rows"], row[ERASED]) for row in merged.collect()}
 
 
 class Journal:
@@ -92,10 +101,13 @@ class Journal:
         counts = {row["state"]: row["count"] for row in states.collect()}
         return counts.get(COPIED, 0) > counts.get(DONE, 0)
 
+    def copies(self) -> dict[str, DataFrame]:
+        return {name: self.spark.read.parquet(f"{self.folder}/{name}") for name in
+                ("raw_sales", "customer_snapshots", "user_profiles")}
+
     def finish(self, raw_root: str, lake_root: str) -> None:
         """Replace the raw datasets by their copies, rebuild the lake and empty the copies."""
-        copies = {name: self.spark.read.parquet(f"{self.folder}/{name}") for name in
-                  ("raw_sales", "customer_snapshots", "user_profiles")}
+        copies = self.copies()
         write_raw(copies, raw_root)
         lakehouse.lakehouse_refresh(self.spark, raw_root, lake_root)
         self._state(DONE)
@@ -115,12 +127,14 @@ def erase_clients(spark: SparkSession, raw_root: str, lake_root: str, clients: D
     shared_dir(spark)
     clients = clients.select(F.col("client_id").cast("bigint")).distinct().checkpoint()
     lake = lambda: {name: spark.read.parquet(f"{lake_root}/{path}") for name, path in LAKE_TABLES.items()}
-    before = _row_counts(read_raw(spark, raw_root) | lake())
-    remaining = without_clients(read_raw(spark, raw_root), clients)
-    after = before | _row_counts(remaining)
-    if after != before:
-        journal.write(remaining)
+    marked = mark_clients(read_raw(spark, raw_root), clients)
+    before = _row_counts(marked | lake())
+    after = before
+    if any(erased for _, erased in before.values()):
+        journal.write(without_clients(marked))
+        # The raw datasets get the rows of their copies, which are quicker to count than text files.
+        raw_after = _row_counts(journal.copies())
         journal.finish(raw_root, lake_root)
-        after = _row_counts(read_raw(spark, raw_root) | lake())
-    return spark.createDataFrame([(name, before[name], after[name]) for name in before],
+        after = raw_after | _row_counts(lake())
+    return spark.createDataFrame([(name, before[name][0], after[name][0]) for name in before],
                                  "table_name string, rows_before bigint, rows_after bigint")

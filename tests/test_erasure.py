@@ -65,3 +65,31 @@ def test_raw_rows_are_rewritten_without_a_shuffle(spark, landed, workdir):
     for directory in ("d1", "d2"):
         written = os.listdir(f"{workdir}/again/sales/directory={directory}")
         assert len([name for name in written if name.startswith("part-")]) >= 2
+
+
+def test_one_scan_of_the_snapshots_finds_the_erased_emails(spark, landed):
+    marked = erasure.mark_clients(erasure.read_raw(spark, landed[0]), spark.createDataFrame([(1,)], "client_id long"))
+    profiles = erasure.without_clients(marked)["user_profiles"]
+    assert profiles._jdf.queryExecution().optimizedPlan().toString().count(" csv") == 1
+
+
+def test_raw_text_is_read_once_to_count_and_once_to_copy(spark, landed, monkeypatch):
+    counted = []
+    row_counts = erasure._row_counts
+    monkeypatch.setattr(erasure, "_row_counts", lambda tables: counted.append(tables) or row_counts(tables))
+    erasure.erase_clients(spark, *landed, spark.createDataFrame([(2,)], "client_id long"))
+    text = [name for tables in counted for name, rows in tables.items() if rows.inputFiles()[0].endswith((".csv.gz", ".json"))]
+    assert sorted(text) == ["customer_snapshots", "raw_sales", "user_profiles"]
+
+
+def test_missing_and_blank_emails_erase_no_profile(spark):
+    # Made-up rows: client 1 has no e-mail, a blank one and, twice, one of its own.
+    snapshots = [("d", "1", None), ("d", "1", " "), ("d", "1", "own@x"), ("d", "1", "own@x"), ("d", None, None)]
+    raw = {"raw_sales": spark.createDataFrame([("1",), (None,), ("1",), ("2",), ("2",)], "CustomerId string"),
+           "customer_snapshots": spark.createDataFrame(snapshots, "directory string, id string, email string"),
+           "user_profiles": spark.createDataFrame([(None,), ("",), ("Own@x ",), ("other@x",), ("other@x",)], "email string")}
+    clients = spark.createDataFrame([(1,), (None,)], "client_id long")
+    left = erasure.without_clients(erasure.mark_clients(raw, clients))
+    assert [r[0] for r in left["raw_sales"].collect()] == [None, "2", "2"]
+    assert [tuple(r) for r in left["customer_snapshots"].collect()] == [("d", None, None)]
+    assert sorted(str(r[0]) for r in left["user_profiles"].collect()) == ["", "None", "other@x", "other@x"]
