@@ -111,39 +111,38 @@ def _bad_dates(records: Column, batch_date: Column) -> Column:
                            | (r["purchase_date"] != batch_date)))
 
 
-def day_verdicts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-day verdicts and the chosen response of each page before a passing day's end.
-
-    Returns ``(verdicts, chosen)``. ``verdicts`` has one row per day with
-    ``passed``, ``reason``, ``page`` (the failing page), ``bad_records``,
-    ``end_page`` and ``records`` (record count of a passing day). ``chosen`` lists
-    the ``response_id`` of every record page of passing days. Only small rows
-    (no bodies) are shuffled here.
-    """
+def latest_responses(classified: DataFrame) -> DataFrame:
+    """One small row (no body) per page: the latest capture if different responses share the page."""
     small = classified.where(F.col("page") >= 1).select(
         *DAY, "page", "kind", "response_id", "fetched_at",
         F.coalesce(F.size("records"), F.lit(0)).alias("n"),
         F.coalesce(_bad_dates(F.col("records"), F.col("batch_date")), F.lit(0)).alias("n_bad"))
-    # One response per page: the latest capture if different responses share a page.
-    # Everything below is an aggregation or a join keyed by (day, page) or by day,
-    # with map-side partial aggregation, so a day with very many pages is not
-    # sorted by a single task.
-    one = (small.groupBy(*DAY, "page")
-           .agg(F.max_by(F.struct("kind", "response_id", "n", "n_bad"),
-                         F.struct("fetched_at", "response_id")).alias("w"))
-           .select(*DAY, "page", "w.*"))
-    ends = (one.where(F.col("kind") != "records").groupBy(*DAY)
+    return (small.groupBy(*DAY, "page")
+            .agg(F.max_by(F.struct("kind", "response_id", "n", "n_bad"),
+                          F.struct("fetched_at", "response_id")).alias("w"))
+            .select(*DAY, "page", "w.*"))
+
+
+def day_verdicts(latest: DataFrame) -> DataFrame:
+    """Per-day verdicts over the latest responses, which are read several times here.
+
+    One row per day with ``passed``, ``reason``, ``page`` (the failing page), ``bad_records``,
+    ``end_page`` and ``records`` (record count of a passing day). Every step is an aggregation or a
+    join keyed by (day, page) or by day, with map-side partial aggregation, so a day with very many
+    pages is not sorted by a single task.
+    """
+    ends = (latest.where(F.col("kind") != "records").groupBy(*DAY)
             .agg(F.min(F.struct("page", "kind")).alias("s"))
             .select(*DAY, F.col("s.page").alias("_stop"), F.col("s.kind").alias("_stop_kind")))
     # The first page never captured: 1 when page 1 is missing, else the smallest
     # p + 1 that is missing for a captured page p (the end of the first run).
-    present = one.select(*DAY, "page")
+    present = latest.select(*DAY, "page")
     after = (present.select(*DAY, (F.col("page") + 1).alias("page"))
              .join(present, [*DAY, "page"], "left_anti"))
     first_missing = (present.groupBy(*DAY).agg(F.min("page").alias("_low"))
                      .where(F.col("_low") > 1).select(*DAY, F.lit(1).alias("page")))
     gaps = after.unionByName(first_missing).groupBy(*DAY).agg(F.min("page").alias("_gap"))
-    sums = (one.join(ends.select(*DAY, "_stop"), DAY).where(F.col("page") < F.col("_stop"))
+    sums = (latest.join(ends.select(*DAY, "_stop"), DAY).where(F.col("page") < F.col("_stop"))
             .groupBy(*DAY).agg(F.sum("n_bad").alias("_bad"), F.sum("n").alias("_n")))
     per_day = gaps.join(ends, DAY, "left").join(sums, DAY, "left")
     gap = F.col("_gap")
@@ -152,7 +151,7 @@ def day_verdicts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(missing, "missing_page")
               .when(F.col("_stop_kind") != "end", F.col("_stop_kind"))
               .when(F.coalesce(F.col("_bad"), F.lit(0)) > 0, "date"))
-    verdicts = per_day.select(
+    return per_day.select(
         *DAY,
         reason.isNull().alias("passed"),
         reason.alias("reason"),
@@ -161,10 +160,13 @@ def day_verdicts(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(reason.isNull(), stop).cast("int").alias("end_page"),
         F.when(reason.isNull(), F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("records"),
     )
+
+
+def chosen_pages(latest: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The ``response_id`` of every page of passing days that holds sales and comes before the day's end."""
     passing = verdicts.where("passed").select(*DAY, "end_page")
-    chosen = (one.where(F.col("kind") == "records").join(passing, DAY)
-              .where(F.col("page") < F.col("end_page")).select("response_id", *DAY, "page"))
-    return verdicts, chosen
+    return (latest.where(F.col("kind") == "records").join(passing, DAY)
+            .where(F.col("page") < F.col("end_page")).select("response_id", *DAY, "page"))
 
 
 def day_records(classified: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -177,5 +179,6 @@ def ingest(pages: DataFrame, days: DataFrame | None = None) -> tuple[DataFrame,
     if days is not None:
         pages = pages.join(days.select(*DAY).distinct(), DAY, "left_semi")
     classified = classify_pages(pages)
-    verdicts, chosen = day_verdicts(classified)
-    return verdicts, day_records(classified, chosen)
+    latest = latest_responses(classified)
+    verdicts = day_verdicts(latest)
+    return verdicts, day_records(classified, chosen_pages(latest, verdicts))

@@ -185,9 +185,10 @@ def api_ingest_stream(pages: DataFrame, landing_root: str, state_root: str, chec
             touched = touched.join(spark.read.parquet(decided).select(*DAY), DAY, "left_anti")
         open_pages = spark.read.parquet(received).join(touched, DAY, "left_semi")
         classified = api_pages.classify_pages(open_pages).persist()  # each body is parsed once
-        verdicts, chosen = api_pages.day_verdicts(classified)
-        final = verdicts.where(F.col("passed") | (F.col("reason") != "missing_page")).cache()
-        landing.land_days(api_pages.day_records(classified, chosen), final, landing_root)
+        latest = api_pages.latest_responses(classified)
+        final = api_pages.day_verdicts(latest).where(F.col("passed") | (F.col("reason") != "missing_page")).cache()
+        records = api_pages.day_records(classified, api_pages.chosen_pages(latest, final))
+        landing.land_days(records, final, landing_root)
         final.select(*DAY, "passed", "reason").write.mode("append").parquet(decided)
         final.unpersist()
         classified.unpersist()
