api_sales_to_silver: parse each landed file once

Symptom: Loading checked API sales parsed the JSON text of landed files in a filter and again for their records.
Evidence: The inner explode made Spark add a filter on the parsed records, so the plan of the landed records called the JSON parser in four places.
Fix: Records are listed with an outer explode and empty results are dropped afterwards, which leaves one call.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1738 -> 1308 s, shuffle 1.84 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 1.98 GB, longest task 60 -> 41 s, peak JVM execution memory of a task 311 -> 302 MB; at 6 GB of input CPU 5691 -> 5281 s, shuffle 10.78 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 35.93 -> 12.03 GB, longest task 250 -> 214 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1541 -> 1365 s, shuffle 1.82 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 1.95 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 311 -> 302 MB.

@@ -137,9 +137,12 @@ def empty_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_records(spark: SparkSession, root: str) -> DataFrame:
-    """All records of the landing area, as (shop_id, batch_date, client, purchase_date, product, price)."""
+    """All records of the landing area, as (shop_id, batch_date, client, purchase_date, product, price).
+
+    An inner explode would first filter on the parsed records, and so parse every file twice.
+    """
     files = read_landing(spark, root).select(*DAY, parse_sales(F.col("text")).alias("_recs"))
-    recs = files.select(*DAY, F.explode("_recs").alias("r"))
+    recs = files.select(*DAY, F.posexplode_outer("_recs").alias("pos", "r")).where(F.col("pos").isNotNull())
     return recs.select(*DAY, *[F.col("r")[f].alias(f) for f in RECORD_FIELDS])
 
 

@@ -202,6 +202,18 @@ def test_days_without_shop_or_date_fail_and_copies_count_once(spark, workdir):
     assert landing.landed_records(spark, f"{workdir}/land").count() == 2
 
 
+def test_landed_files_are_parsed_once_for_their_records(spark, workdir):
+    folder = f"{workdir}/land/shop_id=1/batch_date=2022-08-01"
+    os.makedirs(folder)
+    # Made-up files: a record that is null, an empty array and a text that is no array.
+    for name, text in (("a", json.dumps([_sale("2022-08-01"), None])), ("b", "[]"), ("c", "x")):
+        with open(f"{folder}/{name}.json", "w") as fh:
+            fh.write(text)
+    records = landing.landed_records(spark, f"{workdir}/land")
+    assert sorted(str(r.client) for r in records.collect()) == ["A", "None"]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_days_to_resume_do_not_follow_the_day_log(spark, workdir, monkeypatch):
     days, out = ["2022-08-01", "2022-08-02"], f"{workdir}/land"
     pages = _pages(spark, [row for d in days for row in ((d, 1, 200, json.dumps([_sale(d)])), (d, 2, 204, None))])
